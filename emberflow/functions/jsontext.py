@@ -116,13 +116,14 @@ def float_of_text(text: Column) -> Column:
     )
 
 
-def float_of_value(value: Column) -> Column:
+def float_of_value(value: Column, kind: Column | None = None) -> Column:
     """Convert a JSON value to a double the way ``float()`` would.
 
     Numbers and booleans (1.0 / 0.0) convert directly, strings by
     :func:`float_of_text`; null, objects, arrays and unreadable strings give null.
+    ``kind`` may pass an already computed :func:`value_kind` of ``value``.
     """
-    kind = value_kind(value)
+    kind = value_kind(value) if kind is None else kind
     return (
         F.when(kind.isin("number", "boolean"), F.try_variant_get(value, "$", "double"))
         .when(kind == "string", float_of_text(F.try_variant_get(value, "$", "string")))

@@ -28,18 +28,13 @@ READING_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 def parse_reading_time(text: Column) -> Column:
     """TIMESTAMP_NTZ of a reading time text, null when it is not one."""
-    part = [F.regexp_extract(text, READING_TIME_PATTERN, i) for i in range(1, 7)]
-    matched = text.rlike(READING_TIME_PATTERN)
-    year = part[0].try_cast("int")
+    # Once the shape is checked, the six fields are the runs between separators.
+    parts = F.split(text, "(?:-|:|" + _SPACE + ")+")
+    year = F.element_at(parts, 1).try_cast("int")
     made = F.try_make_timestamp_ntz(
-        year,
-        part[1].try_cast("int"),
-        F.trim(part[2]).try_cast("int"),
-        part[3].try_cast("int"),
-        part[4].try_cast("int"),
-        part[5].try_cast("int"),
+        year, *[F.element_at(parts, i).try_cast("int") for i in range(2, 7)]
     )
-    return F.when(matched & (year >= 1), made)
+    return F.when(text.rlike(READING_TIME_PATTERN) & (year >= 1), made)
 
 
 def site_now(zone: str = "+08:00") -> Column:

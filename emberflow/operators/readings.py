@@ -77,9 +77,15 @@ def alert_level(is_risk: Column) -> Column:
     return F.when(is_risk, F.lit("HIGH")).otherwise(F.lit("NORMAL"))
 
 
-def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per landed record; copies of a record are identical, any one is kept."""
-    return messages.dropDuplicates(MESSAGE_KEY)
+def distinct_messages(rows: DataFrame) -> DataFrame:
+    """One row per landed record.
+
+    Copies of a record are byte-for-byte identical, so every column derived from a
+    copy is identical too and a plain ``distinct()`` keeps exactly one row per
+    (topic_partition, msg_offset). Unlike ``dropDuplicates`` on the key, it plans as
+    a hash aggregate with map-side combining and no sort of wide rows.
+    """
+    return rows.distinct()
 
 
 def with_parsed_message(messages: DataFrame, raw: str = "raw") -> DataFrame:
@@ -97,16 +103,17 @@ def with_parsed_message(messages: DataFrame, raw: str = "raw") -> DataFrame:
     v = F.col("m_json")
     df = df.withColumn("m_kind", json_kind_of_text(text, v))
     is_obj = F.col("m_kind") == "object"
+    keys = {"timestamp": "timestamp", "device_id": "device", **{m: m for m in MEASURES}}
+    # One projection extracts each member once; the next ones read the members.
+    df = df.withColumns({f"m_{short}_value": F.when(is_obj, field(v, key)) for key, short in keys.items()})
+    df = df.withColumns({f"m_{short}_kind": value_kind(F.col(f"m_{short}_value")) for short in keys.values()})
     cols = {}
-    for key, short in (("timestamp", "timestamp"), ("device_id", "device")):
-        value = F.when(is_obj, field(v, key))
-        cols[f"m_{short}_present"] = is_obj & value.isNotNull()
-        cols[f"m_{short}_kind"] = value_kind(value)
-        cols[f"m_{short}_text"] = text_of_value(value)
+    for short in keys.values():
+        cols[f"m_{short}_present"] = F.col(f"m_{short}_value").isNotNull()
+    for short in ("timestamp", "device"):
+        cols[f"m_{short}_text"] = text_of_value(F.col(f"m_{short}_value"))
     for m in MEASURES:
-        value = F.when(is_obj, field(v, m))
-        cols[f"m_{m}_present"] = is_obj & value.isNotNull()
-        cols[f"m_{m}"] = float_of_value(value)
+        cols[f"m_{m}"] = float_of_value(F.col(f"m_{m}_value"), F.col(f"m_{m}_kind"))
     return df.withColumns(cols)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberflow.operators import readings as R
+from emberflow.operators.fence import filter_computed
 from emberflow.operators.encode import rule_message
 from emberflow.sources.tables import read_table
 
@@ -25,8 +26,8 @@ def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages rule detection cannot read, with their text, for inspection and replay."""
     msgs = messages(spark, data_dir).select(*R.MESSAGE_KEY, "raw")
     parsed = R.with_parsed_message(msgs).withColumn("error", R.detection_error())
-    dead = parsed.filter(F.col("error").isNotNull()).select(
-        *R.MESSAGE_KEY, "error", F.col("raw").alias("original_data"))
+    dead = filter_computed(parsed.select(*R.MESSAGE_KEY, "error", F.col("raw").alias("original_data")),
+                           F.col("error").isNotNull())
     return R.distinct_messages(dead)
 
 
@@ -35,10 +36,10 @@ def abnormal_readings(spark: SparkSession, data_dir: str, gate: R.AbnormalGate =
     msgs = messages(spark, data_dir).select(*R.MESSAGE_KEY, "raw")
     parsed = R.with_parsed_message(msgs).withColumn("error", R.detection_error())
     v = R.reading_values()
-    out = parsed.filter(F.col("error").isNull()).select(
-        *R.MESSAGE_KEY, v["device_id"].alias("device_id"),
-        *[v[m].alias(m) for m in R.MEASURES], "raw",
-    ).filter(R.abnormal(F.col("temperature"), F.col("smoke"), gate))
+    rows = parsed.select(*R.MESSAGE_KEY, v["device_id"].alias("device_id"),
+                         *[v[m].alias(m) for m in R.MEASURES], "raw", "error")
+    keep = F.col("error").isNull() & R.abnormal(F.col("temperature"), F.col("smoke"), gate)
+    out = filter_computed(rows, keep).drop("error")
     return R.distinct_messages(out)
 
 
@@ -70,8 +71,8 @@ def device_risk_summary(spark: SparkSession, data_dir: str, gate: R.AbnormalGate
     large share of readings does not concentrate raw text in one task.
     """
     msgs = messages(spark, data_dir).select(*R.MESSAGE_KEY, "raw", "broker_ts")
-    res = R.classify_messages(msgs, keep=("broker_ts",)).filter(F.col("error").isNull())
-    slim = res.select(
+    res = R.classify_messages(msgs, keep=("broker_ts",))
+    slim = filter_computed(res, F.col("error").isNull()).select(
         *R.MESSAGE_KEY, "device_id", "temperature", "is_fire_risk",
         R.abnormal(F.col("temperature"), F.col("smoke"), gate).alias("is_abnormal"),
         "broker_ts",
