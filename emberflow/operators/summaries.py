@@ -13,11 +13,15 @@ from emberflow.functions.jsontext import is_empty_like, json_kind_of_text, parse
 
 
 def stream_throughput(messages: DataFrame, window: str = "1 minute") -> DataFrame:
-    """Records and UTF-8 bytes per tumbling window of broker time and partition."""
+    """Records and UTF-8 bytes per tumbling window of broker time and partition.
+
+    ``messages`` has ``broker_ts``, ``topic_partition`` and ``raw_bytes`` (the UTF-8
+    length of the text, null for a null text).
+    """
     seconds = _window_seconds(window)
     grouped = messages.groupBy(F.window("broker_ts", window).alias("w"), "topic_partition").agg(
         F.count(F.lit(1)).alias("records"),
-        F.coalesce(F.sum(F.octet_length("raw")), F.lit(0)).cast("bigint").alias("bytes"),
+        F.coalesce(F.sum("raw_bytes"), F.lit(0)).cast("bigint").alias("bytes"),
     )
     return grouped.select(
         F.col("w.start").alias("window_start"), "topic_partition", "records", "bytes",
