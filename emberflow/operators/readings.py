@@ -77,6 +77,16 @@ def alert_level(is_risk: Column) -> Column:
     return F.when(is_risk, F.lit("HIGH")).otherwise(F.lit("NORMAL"))
 
 
+def by_record(messages: DataFrame) -> DataFrame:
+    """Hash-partition landed records by their identity before parsing.
+
+    Copies of a record meet in one partition, so the de-duplication after parsing
+    needs no further shuffle, and the parse runs across all tasks however few files
+    (or row groups) the landed table has.
+    """
+    return messages.repartition(*MESSAGE_KEY)
+
+
 def distinct_messages(rows: DataFrame) -> DataFrame:
     """One row per landed record.
 

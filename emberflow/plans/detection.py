@@ -11,20 +11,22 @@ from emberflow.operators.encode import rule_message
 from emberflow.sources.tables import read_table
 
 
-def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "sensor_messages")
+def messages(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
+    """Landed records (key, raw text and ``extra`` columns), partitioned by record."""
+    table = read_table(spark, data_dir, "sensor_messages")
+    return R.by_record(table.select(*R.MESSAGE_KEY, "raw", *extra))
 
 
 def detect_fire_risk(spark: SparkSession, data_dir: str, rule: R.RiskRule = R.RiskRule()) -> DataFrame:
     """Classify every landed message as fire risk or normal; unreadable ones become
     error records. One row per distinct (topic_partition, msg_offset)."""
-    msgs = messages(spark, data_dir).select(*R.MESSAGE_KEY, "raw")
+    msgs = messages(spark, data_dir)
     return R.distinct_messages(R.classify_messages(msgs, rule))
 
 
 def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages rule detection cannot read, with their text, for inspection and replay."""
-    msgs = messages(spark, data_dir).select(*R.MESSAGE_KEY, "raw")
+    msgs = messages(spark, data_dir)
     parsed = R.with_parsed_message(msgs).withColumn("error", R.detection_error())
     dead = filter_computed(parsed.select(*R.MESSAGE_KEY, "error", F.col("raw").alias("original_data")),
                            F.col("error").isNotNull())
@@ -33,7 +35,7 @@ def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def abnormal_readings(spark: SparkSession, data_dir: str, gate: R.AbnormalGate = R.AbnormalGate()) -> DataFrame:
     """Readable readings that pass the abnormal gate, with the raw text a scorer gets."""
-    msgs = messages(spark, data_dir).select(*R.MESSAGE_KEY, "raw")
+    msgs = messages(spark, data_dir)
     parsed = R.with_parsed_message(msgs).withColumn("error", R.detection_error())
     v = R.reading_values()
     rows = parsed.select(*R.MESSAGE_KEY, v["device_id"].alias("device_id"),
@@ -70,7 +72,7 @@ def device_risk_summary(spark: SparkSession, data_dir: str, gate: R.AbnormalGate
     shuffle, and the per-device aggregate combines map-side, so a device holding a
     large share of readings does not concentrate raw text in one task.
     """
-    msgs = messages(spark, data_dir).select(*R.MESSAGE_KEY, "raw", "broker_ts")
+    msgs = messages(spark, data_dir, "broker_ts")
     res = R.classify_messages(msgs, keep=("broker_ts",))
     slim = filter_computed(res, F.col("error").isNull()).select(
         *R.MESSAGE_KEY, "device_id", "temperature", "is_fire_risk",
@@ -90,7 +92,7 @@ def device_risk_summary(spark: SparkSession, data_dir: str, gate: R.AbnormalGate
 
 def detection_counts_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, error records and fire risks per hour of broker time."""
-    msgs = messages(spark, data_dir).select(*R.MESSAGE_KEY, "raw", "broker_ts")
+    msgs = messages(spark, data_dir, "broker_ts")
     from emberflow.operators.summaries import detection_counts
     return detection_counts(R.distinct_messages(
         R.classify_messages(msgs, keep=("broker_ts",)).select(

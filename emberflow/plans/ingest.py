@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from emberflow.operators import ingest as I
 from emberflow.operators.fence import filter_computed
-from emberflow.operators.readings import MESSAGE_KEY, distinct_messages
+from emberflow.operators.readings import MESSAGE_KEY, by_record, distinct_messages
 from emberflow.sources.tables import read_table
 
 
@@ -18,7 +18,7 @@ def _now(now: datetime | None) -> Column | None:
 
 
 def _validated(spark: SparkSession, data_dir: str, now: datetime | None, extra: tuple[str, ...] = ()) -> DataFrame:
-    msgs = read_table(spark, data_dir, "sensor_messages").select(*MESSAGE_KEY, "raw", *extra)
+    msgs = by_record(read_table(spark, data_dir, "sensor_messages").select(*MESSAGE_KEY, "raw", *extra))
     return I.validate_messages(msgs, _now(now))
 
 

@@ -23,7 +23,8 @@ def triage_readings(messages: DataFrame, scorer: S.Scorer, gate: R.AbnormalGate
                     concurrency: int = 1) -> DataFrame:
     """Triage over landed messages: abnormal readings are scored, error records kept,
     normal readings dropped. Records are de-duplicated before any call."""
-    parsed = R.with_parsed_message(messages.select(*R.MESSAGE_KEY, "raw")).withColumn("error", R.detection_error())
+    records = R.by_record(messages.select(*R.MESSAGE_KEY, "raw"))
+    parsed = R.with_parsed_message(records).withColumn("error", R.detection_error())
     v = R.reading_values()
     rows = parsed.select(
         *R.MESSAGE_KEY, *[v[c].alias(c) for c in ("timestamp", "device_id", *R.MEASURES)],
@@ -117,7 +118,7 @@ def chain_results(messages: DataFrame, scorer: S.Scorer, now=None, concurrency:
     Rule detection reads the forwarded original message, so a reading stored with
     the run time as its timestamp keeps '' as its rule timestamp.
     """
-    validated = I.validate_messages(messages.select(*R.MESSAGE_KEY, "raw"), now)
+    validated = I.validate_messages(R.by_record(messages.select(*R.MESSAGE_KEY, "raw")), now)
     v = R.reading_values()
     risk = R.fire_risk(v["temperature"], v["humidity"], v["smoke"])
     rows = validated.select(

@@ -85,3 +85,14 @@ def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
     others = [c for c in rows.columns if c not in keys and c != "batch_id"]
     newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col("batch_id")).alias("r"))
     return newest.select(*keys, *[F.col(f"r.{c}").alias(c) for c in others])
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
+                batch_size: int = 10_000) -> None:
+    """Append rows to a database table, creating it when missing.
+
+    Rows are validated before they get here: one constraint failure aborts a whole
+    JDBC batch.
+    """
+    (df.write.mode("append").option("batchsize", batch_size)
+       .jdbc(url, table, properties=properties or {}))
