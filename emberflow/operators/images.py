@@ -10,13 +10,19 @@ from __future__ import annotations
 import base64
 import hashlib
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberflow.functions.jsontext import parse_exact, text_of_value, value_kind
 
+# The UDFs below travel to executors by value, so Python workers need not have this
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DEFAULT_EXTENSIONS = ("jpg", "jpeg")
 DEFAULT_THRESHOLD = 0.25
 BOX_FIELDS = ("xmin", "ymin", "xmax", "ymax", "score", "cls")

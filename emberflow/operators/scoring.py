@@ -23,12 +23,14 @@ Reply handling follows the two callers:
 from __future__ import annotations
 
 import json
+import sys
 import urllib.error
 import urllib.request
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +43,10 @@ from emberflow.functions.jsontext import (
     text_of_value,
 )
 
+# The UDFs below travel to executors by value, so Python workers need not have this
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 Scorer = Callable[[str], "str | None"]
 
 ERROR_BAD_REPLY = "bad_reply"

@@ -2,7 +2,9 @@
 
 import datetime
 import json
+import sys
 
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from emberflow.operators import scoring as S
@@ -58,6 +60,10 @@ def test_triage_messages_shapes(spark, small_dir):
                       frozenset(reading | {"model_failed"})}
 
 
+# The test scorer below runs in Python workers; send it by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 class EchoScorer:
     """Replies with the payload itself, so every call is visible in the output."""
 
