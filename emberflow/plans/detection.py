@@ -97,3 +97,30 @@ def detection_counts_per_window(spark: SparkSession, data_dir: str) -> DataFrame
     return detection_counts(R.distinct_messages(
         R.classify_messages(msgs, keep=("broker_ts",)).select(
             *R.MESSAGE_KEY, "broker_ts", "error", "is_fire_risk")))
+
+
+def late_reading_lag(spark: SparkSession, data_dir: str, site_zone: str = "+08:00",
+                     late_after_s: int = 3600) -> DataFrame:
+    """How late readings arrive, per device and UTC day of arrival.
+
+    The lag of a record is its broker time minus its reading time, which devices write
+    in site wall clock (``site_zone``). Only records ingest would store with their own
+    reading time count. Columns: device_id, day, readings, mean_lag_s, max_lag_s,
+    late_readings (lag above ``late_after_s``).
+    """
+    from emberflow.operators import ingest as I
+
+    msgs = messages(spark, data_dir, "broker_ts")
+    v = I.validate_messages(msgs).select(*R.MESSAGE_KEY, "reason", "device_id", "broker_ts",
+                                         "m_timestamp_present", F.col("timestamp").alias("reading_time"))
+    timed = filter_computed(v, F.col("reason").isNull() & F.col("m_timestamp_present"))
+    one = R.distinct_messages(timed.select(*R.MESSAGE_KEY, "device_id", "broker_ts", "reading_time"))
+    reading_utc = F.convert_timezone(F.lit(site_zone), F.lit("UTC"), F.col("reading_time"))
+    lag_s = (F.unix_micros(F.col("broker_ts")) - F.unix_micros(reading_utc.cast("timestamp"))) / F.lit(1e6)
+    lagged = one.select("device_id", F.to_date("broker_ts").alias("day"), lag_s.alias("lag_s"))
+    return lagged.groupBy("device_id", "day").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.avg("lag_s").alias("mean_lag_s"),
+        F.max("lag_s").alias("max_lag_s"),
+        F.count_if(F.col("lag_s") > late_after_s).alias("late_readings"),
+    )

@@ -156,3 +156,22 @@ def reply_shape_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recorded replies per model, status and JSON shape."""
     calls = read_table(spark, data_dir, "inference_calls").select("model", "status", "reply")
     return _shape_counts(calls)
+
+
+def inference_latency_percentiles(spark: SparkSession, data_dir: str,
+                                  percentages: tuple[float, ...] = (0.5, 0.95, 0.99),
+                                  accuracy: int = 10_000) -> DataFrame:
+    """Approximate latency percentiles per model and hour of request time.
+
+    Percentiles come from a bounded-memory sketch (relative rank error about
+    1 / ``accuracy``), so a model with most of the calls never gathers its values in
+    one task. Columns: model, hour, calls, p50_us, p95_us, p99_us.
+    """
+    calls = read_table(spark, data_dir, "inference_calls").select("model", "request_ts", "latency_us")
+    timed = calls.filter(F.col("latency_us").isNotNull())
+    grouped = timed.groupBy("model", F.date_trunc("hour", "request_ts").alias("hour")).agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.percentile_approx("latency_us", list(percentages), accuracy).alias("p"),
+    )
+    names = [f"p{round(p * 100)}_us" for p in percentages]
+    return grouped.select("model", "hour", "calls", *[F.col("p")[i].alias(n) for i, n in enumerate(names)])
