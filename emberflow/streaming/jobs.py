@@ -116,3 +116,63 @@ def start_windowed_counts(messages: DataFrame, out_path: str, kind: str = "throu
     writer = (counts.writeStream.outputMode("update").foreachBatch(handle)
               .option("checkpointLocation", _checkpoint(messages, f"counts_{kind}", checkpoint)))
     return writer.trigger(**(trigger or {"processingTime": "30 seconds"})).start()
+
+
+def start_topic_sink(published: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str | None = None,
+                     value_col: str = "message", trigger: dict | None = None) -> StreamingQuery:
+    """Publish a stream of JSON texts to a Kafka topic (needs the Kafka connector)."""
+    writer = (published.select(F.col(value_col).alias("value")).writeStream.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic)
+              .option("checkpointLocation", _checkpoint(published, f"topic_{topic}", checkpoint)))
+    return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
+
+
+def _ensure_dir(spark, path: str) -> None:
+    """Create ``path`` (on any Hadoop file system) so a file stream can start on it."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(jpath)
+
+
+def start_alert_chain(messages: DataFrame, base_path: str, scorer: S.Scorer | None = None, now=None,
+                      trigger: dict | None = None, sequential: bool = False,
+                      checkpoint: str | None = None) -> list[StreamingQuery]:
+    """Ingest, rule detection on what ingest forwards, and confirmation of the hits.
+
+    Three queries, each with its own checkpoint, connected through tables under
+    ``base_path`` (readings, rejects, forwarded, rule_results, alerts), as the service
+    connects its stages through topics. Detection only ever sees stored messages.
+    With ``sequential`` (for catch-up runs with an ``availableNow`` trigger) each
+    stage finishes before the next one starts. ``checkpoint`` is the folder holding
+    the three checkpoints (default ``<spark.checkpoint.dir>/alert_chain``).
+    """
+    from emberflow.sources.streams import MESSAGE_SCHEMA
+
+    spark = messages.sparkSession
+    root = base_path.rstrip("/")
+    ck = (checkpoint or f"{checkpoint_root(spark)}/alert_chain").rstrip("/")
+    for sub in ("forwarded", "rule_results"):
+        _ensure_dir(spark, f"{root}/{sub}")
+
+    def detection() -> StreamingQuery:
+        forwarded = spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{root}/forwarded")
+        return start_detection(forwarded, f"{root}/rule_results", f"{ck}/detection", trigger=trigger)
+
+    def confirmation() -> StreamingQuery:
+        schema = R.classify_messages(
+            spark.createDataFrame([], MESSAGE_SCHEMA)).withColumn("message", F.lit("")).schema
+        results = spark.readStream.schema(schema).parquet(f"{root}/rule_results")
+        return start_confirmation(results, f"{root}/alerts", scorer, f"{ck}/confirmation", trigger=trigger)
+
+    stages = [
+        lambda: start_ingest(messages, f"{root}/readings", f"{root}/rejects", f"{root}/forwarded",
+                             f"{ck}/ingest", now=now, trigger=trigger),
+        detection,
+        confirmation,
+    ]
+    queries = []
+    for start in stages:
+        q = start()
+        queries.append(q)
+        if sequential:
+            q.awaitTermination()
+    return queries

@@ -108,3 +108,17 @@ def test_windowed_counts_keep_late_records(spark, small_dir, landing, kind):
         batch = detection.detection_counts_per_window(spark, small_dir)
     folded = latest_per_key(read_batches(spark, out), keys)
     assert _rows(folded, batch.columns) == _rows(batch, batch.columns)
+
+
+def test_alert_chain_end_to_end(spark, small_dir, landing):
+    base = os.path.join(landing, "chain")
+    stream = read_landed_stream(spark, os.path.join(landing, "landing"), max_files_per_trigger=2)
+    now = F.lit(NOW).cast("timestamp_ntz")
+    for q in jobs.start_alert_chain(stream, base, now=now, trigger=ONCE, sequential=True,
+                                    checkpoint=os.path.join(landing, "ck-chain-all")):
+        _run(q)
+    chain = scoring.fire_alert_chain(spark, small_dir, now=NOW)
+    confirmed = spark.read.parquet(os.path.join(base, "alerts")).filter(F.col("stage") == "confirmed")
+    assert _rows(confirmed, ["topic_partition", "msg_offset", "level"]) == _rows(
+        chain.filter(F.col("confirmed_level").isNotNull()), ["topic_partition", "msg_offset", "confirmed_level"])
+    assert read_batches(spark, os.path.join(base, "readings")).count() == chain.count()
