@@ -21,7 +21,7 @@ that contain ``]`` at all, so the common case costs one parse.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters JSON allows around a value.
@@ -41,9 +41,7 @@ PY_FLOAT_PATTERN = (
 _NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
-def parse_exact(text: Column) -> Column:
-    """Variant of ``text`` when it is exactly one JSON value, else null."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+def _exact_from_wrapped(text: Column, wrapped: Column) -> Column:
     first = F.variant_get(wrapped, "$[0]", "variant")
     single = first.isNotNull() & F.variant_get(wrapped, "$[1]", "variant").isNull()
     # Only text containing ']' can hide trailing junk from the array wrapper.
@@ -53,6 +51,30 @@ def parse_exact(text: Column) -> Column:
     return F.when(single & no_trailing, first)
 
 
+def _wrapped(text: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+
+
+def with_exact_json(df: DataFrame, text: str, name: str) -> DataFrame:
+    """Add column ``name``: the variant of column ``text`` when it is exactly one JSON
+    value, else null.
+
+    The text is parsed once into its own column, which the checks then read; every
+    later expression should read ``name`` rather than parse again.
+    """
+    tmp = f"_{name}_wrapped"
+    parsed = df.withColumn(tmp, _wrapped(F.col(text)))
+    return parsed.withColumn(name, _exact_from_wrapped(F.col(text), F.col(tmp))).drop(tmp)
+
+
+def parse_exact(text: Column) -> Column:
+    """Variant of ``text`` when it is exactly one JSON value, else null.
+
+    For a single use; :func:`with_exact_json` parses once for many uses.
+    """
+    return _exact_from_wrapped(text, _wrapped(text))
+
+
 def leading_char(text: Column) -> Column:
     """First character after leading JSON white space ('' for blank text)."""
     return F.substring(F.ltrim(text, F.lit(JSON_WHITESPACE)), 1, 1)

@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberflow.functions.jsontext import parse_exact, text_of_value, value_kind
+from emberflow.functions.jsontext import text_of_value, value_kind, with_exact_json
 
 # The UDFs below travel to executors by value, so Python workers need not have this
 # package installed.
@@ -58,7 +58,7 @@ def class_names(docs: DataFrame, file_name: str = CLASS_FILE) -> DataFrame:
     The file is one JSON object from class index text to name; keys that are not
     decimal integers are dropped and a repeated key keeps its last value.
     """
-    doc = docs.filter(F.col("file_name") == file_name).select(parse_exact(F.col("doc")).alias("v"))
+    doc = with_exact_json(docs.filter(F.col("file_name") == file_name), "doc", "v").select("v")
     entries = doc.select(F.explode(F.try_variant_get(F.col("v"), "$", "map<string,variant>")).alias("k", "val"))
     decimal = F.col("k").rlike("^[+-]?[0-9]+$")
     return entries.filter(decimal).select(
@@ -73,8 +73,9 @@ def reply_boxes(calls: DataFrame) -> DataFrame:
 
     A box is a list of exactly six numbers; other elements give no row.
     """
-    first = F.try_variant_get(parse_exact(F.col("reply")), "$[0]", "array<variant>")
-    exploded = calls.select("call_id", "image_path", F.posexplode(first).alias("pos", "box"))
+    parsed = with_exact_json(calls.select("call_id", "image_path", "reply"), "reply", "reply_json")
+    first = F.try_variant_get(F.col("reply_json"), "$[0]", "array<variant>")
+    exploded = parsed.select("call_id", "image_path", F.posexplode(first).alias("pos", "box"))
     box = F.col("box")
     items = F.try_variant_get(box, "$", "array<variant>")
     numeric = F.lit(True)

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberflow.functions.jsontext import parse_exact
+from emberflow.functions.jsontext import with_exact_json
 from emberflow.functions.timefmt import READING_TIME_FORMAT, parse_reading_time, site_now
 from emberflow.operators.fence import filter_computed
 from emberflow.operators.readings import MEASURES, MESSAGE_KEY, measure_error, with_parsed_message
@@ -115,8 +115,9 @@ def repair_legacy_line(line: Column) -> tuple[Column, Column]:
 
 def parse_legacy_dump(lines: DataFrame) -> DataFrame:
     repaired, text = repair_legacy_line(F.col("line"))
-    parsed = parse_exact(text)
-    return lines.select("line_no", repaired.alias("repaired"), F.to_json(parsed).alias("parsed"))
+    fixed = lines.select("line_no", repaired.alias("repaired"), text.alias("text"))
+    parsed = with_exact_json(fixed, "text", "v")
+    return parsed.select("line_no", "repaired", F.to_json(F.col("v")).alias("parsed"))
 
 
 def stamp_envelope(payloads: DataFrame) -> DataFrame:
@@ -127,9 +128,9 @@ def stamp_envelope(payloads: DataFrame) -> DataFrame:
     unless the payload has its own key of that name, which wins. Payloads that are
     not exactly one JSON object are skipped.
     """
-    parsed = parse_exact(F.col("payload"))
     is_object = F.substring(F.ltrim(F.col("payload"), F.lit(" \t\r\n")), 1, 1) == "{"
-    df = filter_computed(payloads.withColumn("p_json", parsed), F.col("p_json").isNotNull() & is_object)
+    parsed = with_exact_json(payloads, "payload", "p_json")
+    df = filter_computed(parsed, F.col("p_json").isNotNull() & is_object)
     v = F.col("p_json")
     body = F.to_json(v)
     inner = F.substring(body, F.lit(2), F.length(body) - 2)

@@ -20,9 +20,9 @@ from emberflow.functions.jsontext import (
     field,
     float_of_value,
     json_kind_of_text,
-    parse_exact,
     text_of_value,
     value_kind,
+    with_exact_json,
 )
 
 # A landed record is identified by its topic partition and offset.
@@ -109,7 +109,7 @@ def with_parsed_message(messages: DataFrame, raw: str = "raw") -> DataFrame:
     The variant column ``m_json`` is materialised once and shared by every field.
     """
     text = F.col(raw)
-    df = messages.withColumn("m_json", parse_exact(text))
+    df = with_exact_json(messages, raw, "m_json")
     v = F.col("m_json")
     df = df.withColumn("m_kind", json_kind_of_text(text, v))
     is_obj = F.col("m_kind") == "object"

@@ -39,8 +39,8 @@ from emberflow.functions.jsontext import (
     is_empty_like,
     is_truthy,
     json_kind_of_text,
-    parse_exact,
     text_of_value,
+    with_exact_json,
 )
 
 # The UDFs below travel to executors by value, so Python workers need not have this
@@ -135,7 +135,7 @@ def score(payload: Column, scorer: Scorer, concurrency: int = 1) -> Column:
 
 
 def reply_outcome(reply: Column, parsed: Column) -> tuple[Column, Column]:
-    """(outcome, alert level) of a triage reply text and its :func:`parse_exact`.
+    """(outcome, alert level) of a triage reply text and its exact parse.
 
     outcome is 'model' for a non-empty object, 'fallback' for no reply, unreadable
     text or an empty reply, 'error' for any other value.
@@ -156,7 +156,7 @@ def reply_outcome(reply: Column, parsed: Column) -> tuple[Column, Column]:
 
 
 def confirmed_level(reply: Column, parsed: Column) -> tuple[Column, Column]:
-    """(confirmed flag, level) of a confirmation reply text and its :func:`parse_exact`.
+    """(confirmed flag, level) of a confirmation reply text and its exact parse.
 
     Confirmed when the reply is a non-empty object whose ``confirmed_risk`` is truthy;
     the level is its ``risk_level`` as given, 'HIGH' if absent, null if null.
@@ -180,7 +180,7 @@ def merge_triage(rows: DataFrame) -> DataFrame:
     ``rows`` holds the reading columns, ``error`` / ``original_data`` for unreadable
     messages, and ``reply`` (null when scoring gave no reply).
     """
-    rows = rows.withColumn("reply_json", parse_exact(F.col("reply")))
+    rows = with_exact_json(rows, "reply", "reply_json")
     outcome, level = reply_outcome(F.col("reply"), F.col("reply_json"))
     df = rows.withColumns({"outcome": F.when(F.col("error").isNull(), outcome), "level": level})
     level = F.col("level")

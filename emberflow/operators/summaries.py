@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberflow.functions.jsontext import is_empty_like, json_kind_of_text, parse_exact
+from emberflow.functions.jsontext import is_empty_like, json_kind_of_text, with_exact_json
 
 
 def stream_throughput(messages: DataFrame, window: str = "1 minute") -> DataFrame:
@@ -56,9 +56,9 @@ def inference_call_stats(calls: DataFrame) -> DataFrame:
     )
 
 
-def reply_shape(reply: F.Column) -> F.Column:
-    """'none', 'invalid', 'empty' or the JSON type of a recorded reply."""
-    parsed = parse_exact(reply)
+def reply_shape(reply: F.Column, parsed: F.Column) -> F.Column:
+    """'none', 'invalid', 'empty' or the JSON type of a recorded reply text and its
+    exact parse (see :func:`emberflow.functions.jsontext.with_exact_json`)."""
     kind = json_kind_of_text(reply, parsed)
     return (
         F.when(reply.isNull(), F.lit("none"))
@@ -70,7 +70,8 @@ def reply_shape(reply: F.Column) -> F.Column:
 
 def reply_shape_counts(calls: DataFrame) -> DataFrame:
     """Calls per model, status and reply shape (a null status is its own group)."""
-    shaped = calls.select("model", "status", reply_shape(F.col("reply")).alias("shape"))
+    parsed = with_exact_json(calls.select("model", "status", "reply"), "reply", "reply_json")
+    shaped = parsed.select("model", "status", reply_shape(F.col("reply"), F.col("reply_json")).alias("shape"))
     return shaped.groupBy("model", "status", "shape").agg(F.count(F.lit(1)).alias("calls"))
 
 

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberflow.functions.jsontext import parse_exact
+from emberflow.functions.jsontext import with_exact_json
 from emberflow.operators import ingest as I
 from emberflow.operators import readings as R
 from emberflow.operators import scoring as S
@@ -63,7 +63,7 @@ def confirm_hits(results: DataFrame, scorer: S.Scorer, concurrency: int = 1) ->
     hits = filter_computed(results, hit)
     payload = rule_message()
     scored = hits.withColumn("reply", S.score(payload, scorer, concurrency))
-    scored = scored.withColumn("reply_json", parse_exact(F.col("reply")))
+    scored = with_exact_json(scored, "reply", "reply_json")
     flag, level = S.confirmed_level(F.col("reply"), F.col("reply_json"))
     rows = F.array(
         F.struct(F.lit("rule").alias("stage"), F.col("alert_level").alias("level")),
@@ -92,7 +92,7 @@ def replay_detector_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     calls = _latest_calls(read_table(spark, data_dir, "inference_calls"), "fire_detector")
     joined = readings.join(calls, R.MESSAGE_KEY, "left")
     usable = F.when(F.col("status") == 200, F.col("reply"))
-    joined = joined.withColumn("reply_text", usable).withColumn("reply_json", parse_exact(F.col("reply_text")))
+    joined = with_exact_json(joined.withColumn("reply_text", usable), "reply_text", "reply_json")
     outcome, level = S.reply_outcome(F.col("reply_text"), F.col("reply_json"))
     out = joined.withColumns({"outcome": outcome, "alert_level": level})
     return out.select(
@@ -106,7 +106,7 @@ def replay_confirmations(spark: SparkSession, data_dir: str) -> DataFrame:
     hits = filter_computed(detect_fire_risk(spark, data_dir), F.coalesce(F.col("is_fire_risk"), F.lit(False)))
     calls = _latest_calls(read_table(spark, data_dir, "inference_calls"), "fire_model")
     joined = hits.select(*R.MESSAGE_KEY, "device_id").join(calls, R.MESSAGE_KEY, "inner")
-    joined = joined.withColumn("reply_json", parse_exact(F.col("reply")))
+    joined = with_exact_json(joined, "reply", "reply_json")
     flag, level = S.confirmed_level(F.col("reply"), F.col("reply_json"))
     out = joined.withColumns({"confirmed": flag, "level": level})
     return filter_computed(out, F.col("confirmed")).select(*R.MESSAGE_KEY, "call_id", "device_id", "level")
@@ -132,7 +132,7 @@ def chain_results(messages: DataFrame, scorer: S.Scorer, now=None, concurrency:
     as_result = stored.withColumns({"timestamp": F.col("rule_timestamp"), "error": none, "original_data": none})
     payload = F.when(F.col("is_fire_risk"), rule_message())
     scored = as_result.withColumn("reply", S.score(payload, scorer, concurrency))
-    scored = scored.withColumn("reply_json", parse_exact(F.col("reply")))
+    scored = with_exact_json(scored, "reply", "reply_json")
     flag, level = S.confirmed_level(F.col("reply"), F.col("reply_json"))
     return scored.select(*R.MESSAGE_KEY, "id", "device_id", "rule_timestamp", "is_fire_risk", "alert_level",
                          level.alias("confirmed_level"))
