@@ -37,10 +37,6 @@ PY_FLOAT_PATTERN = (
     f"^[+-]?(?:{_DIGITS}(?:\\.(?:{_DIGITS})?)?|\\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?$"
 )
 
-# Type names schema_of_variant gives to JSON numbers.
-_NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-
-
 def _exact_from_wrapped(text: Column, wrapped: Column) -> Column:
     first = F.variant_get(wrapped, "$[0]", "variant")
     single = first.isNotNull() & F.variant_get(wrapped, "$[1]", "variant").isNull()
@@ -80,39 +76,38 @@ def leading_char(text: Column) -> Column:
     return F.substring(F.ltrim(text, F.lit(JSON_WHITESPACE)), 1, 1)
 
 
+# JSON type by the first character of a valid JSON text.
+_KIND_BY_FIRST_CHAR = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+
+# JSON type by the leading word of schema_of_variant's type name.
+_KIND_BY_TYPE_NAME = {
+    "OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null",
+    "BIGINT": "number", "INT": "number", "SMALLINT": "number", "TINYINT": "number",
+    "DOUBLE": "number", "FLOAT": "number", "DECIMAL": "number",
+}
+
+
+def _lookup(table: dict[str, str], key: Column) -> Column:
+    pairs = [F.lit(x) for kv in table.items() for x in kv]
+    return F.try_element_at(F.create_map(*pairs), key)
+
+
 def json_kind_of_text(text: Column, parsed: Column) -> Column:
-    """JSON type of a text already parsed with :func:`parse_exact`.
+    """JSON type of a text already parsed with :func:`with_exact_json`.
 
     One of 'object', 'array', 'string', 'boolean', 'null', 'number', or null when
-    ``parsed`` is null. Decided from the first character, which avoids building a
-    schema string for large objects.
+    ``parsed`` is null. Decided from the first character (one lookup), which avoids
+    building a schema string for large objects.
     """
-    c = leading_char(text)
-    return (
-        F.when(parsed.isNull(), F.lit(None).cast("string"))
-        .when(c == "{", "object")
-        .when(c == "[", "array")
-        .when(c == '"', "string")
-        .when((c == "t") | (c == "f"), "boolean")
-        .when(c == "n", "null")
-        .otherwise("number")
-    )
+    kind = F.coalesce(_lookup(_KIND_BY_FIRST_CHAR, leading_char(text)), F.lit("number"))
+    return F.when(parsed.isNotNull(), kind)
 
 
 def value_kind(value: Column) -> Column:
     """JSON type of a variant value: 'object', 'array', 'string', 'number',
     'boolean', 'null'; null when the value is absent (SQL null)."""
-    kind = F.schema_of_variant(value)
-    return (
-        F.when(value.isNull(), F.lit(None).cast("string"))
-        .when(kind.startswith("OBJECT"), "object")
-        .when(kind.startswith("ARRAY"), "array")
-        .when(kind == "STRING", "string")
-        .when(kind == "BOOLEAN", "boolean")
-        .when(kind == "VOID", "null")
-        .when(kind.isin(*_NUMBER_KINDS) | kind.startswith("DECIMAL"), "number")
-        .otherwise("other")
-    )
+    head = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+    return F.when(value.isNotNull(), F.coalesce(_lookup(_KIND_BY_TYPE_NAME, head), F.lit("other")))
 
 
 def field(parsed: Column, key: str) -> Column:
@@ -172,9 +167,12 @@ def is_truthy(value: Column) -> Column:
     )
 
 
-def is_empty_like(text: Column, parsed: Column) -> Column:
-    """True for the replies a caller treats as 'nothing': {}, [], null, 0, false, ""."""
-    kind = json_kind_of_text(text, parsed)
+def is_empty_like(text: Column, parsed: Column, kind: Column | None = None) -> Column:
+    """True for the replies a caller treats as 'nothing': {}, [], null, 0, false, "".
+
+    ``kind`` may pass an already computed :func:`json_kind_of_text`.
+    """
+    kind = json_kind_of_text(text, parsed) if kind is None else kind
     return (
         ((kind == "object") & (F.try_variant_get(parsed, "$", "string") == "{}"))
         | ((kind == "array") & F.variant_get(parsed, "$[0]", "variant").isNull())

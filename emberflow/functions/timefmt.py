@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 _SPACE = "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x85\\xA0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000]"
 
-# Field patterns of a %Y-%m-%d %H:%M:%S strptime: 4-digit year, month 1-12,
+# Field patterns of a %Y-%m-%d %H:%M:%S strptime: 4-digit year from 0001, month 1-12,
 # day 1-31 (zero- or space-padded), hour 0-23, minute 0-59, second 0-59.
 READING_TIME_PATTERN = (
-    "^([0-9]{4})-(1[0-2]|0[1-9]|[1-9])-(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])"
+    "^(?!0000)([0-9]{4})-(1[0-2]|0[1-9]|[1-9])-(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])"
     + _SPACE
     + "+(2[0-3]|[01][0-9]|[0-9]):([0-5][0-9]|[0-9]):([0-5][0-9]|[0-9])$"
 )
@@ -26,15 +26,21 @@ READING_TIME_PATTERN = (
 READING_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
+def reading_time_fields(text: Column) -> Column:
+    """The six numbers of a reading time text, null when it does not have the shape."""
+    return F.when(text.rlike(READING_TIME_PATTERN), F.regexp_extract_all(text, F.lit("[0-9]+"), 0))
+
+
+def time_from_fields(fields: Column) -> Column:
+    """TIMESTAMP_NTZ from :func:`reading_time_fields`, null for impossible dates."""
+    part = [F.try_element_at(fields, F.lit(i)).try_cast("int") for i in range(1, 7)]
+    return F.try_make_timestamp_ntz(*part)
+
+
 def parse_reading_time(text: Column) -> Column:
-    """TIMESTAMP_NTZ of a reading time text, null when it is not one."""
-    # Once the shape is checked, the six fields are the runs between separators.
-    parts = F.split(text, "(?:-|:|" + _SPACE + ")+")
-    year = F.element_at(parts, 1).try_cast("int")
-    made = F.try_make_timestamp_ntz(
-        year, *[F.element_at(parts, i).try_cast("int") for i in range(2, 7)]
-    )
-    return F.when(text.rlike(READING_TIME_PATTERN) & (year >= 1), made)
+    """TIMESTAMP_NTZ of a reading time text, null when it is not one (single use;
+    jobs materialise :func:`reading_time_fields` first)."""
+    return time_from_fields(reading_time_fields(text))
 
 
 def site_now(zone: str = "+08:00") -> Column:

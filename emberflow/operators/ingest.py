@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberflow.functions.jsontext import with_exact_json
-from emberflow.functions.timefmt import READING_TIME_FORMAT, parse_reading_time, site_now
+from emberflow.functions.timefmt import READING_TIME_FORMAT, reading_time_fields, site_now, time_from_fields
 from emberflow.operators.fence import filter_computed
 from emberflow.operators.readings import MEASURES, MESSAGE_KEY, measure_error, with_parsed_message
 
@@ -77,7 +77,8 @@ def validate_messages(messages: DataFrame, now: Column | None = None, raw: str =
     """
     now = site_now() if now is None else now
     parsed = with_parsed_message(messages, raw).withColumn(
-        "m_reading_time", parse_reading_time(F.col("m_timestamp_text")))
+        "m_time_fields", reading_time_fields(F.col("m_timestamp_text")))
+    parsed = parsed.withColumn("m_reading_time", time_from_fields(F.col("m_time_fields")))
     ts = F.when(F.col("m_timestamp_present"), F.col("m_reading_time")).otherwise(now)
     cols = {
         "reason": reject_reason(),

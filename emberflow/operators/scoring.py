@@ -141,7 +141,7 @@ def reply_outcome(reply: Column, parsed: Column) -> tuple[Column, Column]:
     text or an empty reply, 'error' for any other value.
     """
     kind = json_kind_of_text(reply, parsed)
-    empty = is_empty_like(reply, parsed)
+    empty = is_empty_like(reply, parsed, kind)
     outcome = (
         F.when(parsed.isNull() | empty, F.lit("fallback"))
         .when(kind == "object", F.lit("model"))

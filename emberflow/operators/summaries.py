@@ -56,14 +56,13 @@ def inference_call_stats(calls: DataFrame) -> DataFrame:
     )
 
 
-def reply_shape(reply: F.Column, parsed: F.Column) -> F.Column:
-    """'none', 'invalid', 'empty' or the JSON type of a recorded reply text and its
-    exact parse (see :func:`emberflow.functions.jsontext.with_exact_json`)."""
-    kind = json_kind_of_text(reply, parsed)
+def reply_shape(reply: F.Column, parsed: F.Column, kind: F.Column) -> F.Column:
+    """'none', 'invalid', 'empty' or the JSON type of a recorded reply text, given its
+    exact parse (see :func:`emberflow.functions.jsontext.with_exact_json`) and kind."""
     return (
         F.when(reply.isNull(), F.lit("none"))
         .when(parsed.isNull(), F.lit("invalid"))
-        .when(is_empty_like(reply, parsed), F.lit("empty"))
+        .when(is_empty_like(reply, parsed, kind), F.lit("empty"))
         .otherwise(kind)
     )
 
@@ -71,7 +70,9 @@ def reply_shape(reply: F.Column, parsed: F.Column) -> F.Column:
 def reply_shape_counts(calls: DataFrame) -> DataFrame:
     """Calls per model, status and reply shape (a null status is its own group)."""
     parsed = with_exact_json(calls.select("model", "status", "reply"), "reply", "reply_json")
-    shaped = parsed.select("model", "status", reply_shape(F.col("reply"), F.col("reply_json")).alias("shape"))
+    kinded = parsed.withColumn("reply_kind", json_kind_of_text(F.col("reply"), F.col("reply_json")))
+    shape = reply_shape(F.col("reply"), F.col("reply_json"), F.col("reply_kind"))
+    shaped = kinded.select("model", "status", shape.alias("shape"))
     return shaped.groupBy("model", "status", "shape").agg(F.count(F.lit(1)).alias("calls"))
 
 
