@@ -16,13 +16,15 @@ from emberflow.operators.fence import filter_computed
 from emberflow.operators.summaries import inference_call_stats as _call_stats
 from emberflow.operators.summaries import reply_shape_counts as _shape_counts
 from emberflow.plans.detection import abnormal_readings, detect_fire_risk
-from emberflow.sources.tables import read_table
+from emberflow.sources.tables import materialize, read_table
 
 
 def triage_readings(messages: DataFrame, scorer: S.Scorer, gate: R.AbnormalGate = R.AbnormalGate(),
-                    concurrency: int = 1) -> DataFrame:
+                    concurrency: int = 1, durable: bool = False) -> DataFrame:
     """Triage over landed messages: abnormal readings are scored, error records kept,
-    normal readings dropped. Records are de-duplicated before any call."""
+    normal readings dropped. Records are de-duplicated before any call; with
+    ``durable`` the replies are written once to the checkpoint folder, so a lost
+    executor never causes a second model call."""
     records = R.by_record(messages.select(*R.MESSAGE_KEY, "raw"))
     parsed = R.with_parsed_message(records).withColumn("error", R.detection_error())
     v = R.reading_values()
@@ -40,6 +42,8 @@ def triage_readings(messages: DataFrame, scorer: S.Scorer, gate: R.AbnormalGate
     one = R.distinct_messages(slim)
     scored = one.withColumn(
         "reply", S.score(F.when(F.col("error").isNull(), F.col("raw")), scorer, concurrency))
+    if durable:
+        scored = materialize(scored, "triage-replies")
     return S.merge_triage(scored.withColumn("original_data", F.when(F.col("error").isNotNull(), F.col("raw"))))
 
 
@@ -47,7 +51,7 @@ def triage_abnormal_readings(spark: SparkSession, data_dir: str, scorer: S.Score
     """Send only abnormal readings to the detector model, merge its reply or fall back
     to HIGH, and keep error records; normal readings produce nothing."""
     msgs = read_table(spark, data_dir, "sensor_messages")
-    return triage_readings(msgs, scorer or S.StandInScorer())
+    return triage_readings(msgs, scorer or S.StandInScorer(), durable=True)
 
 
 def triage_result_messages(spark: SparkSession, data_dir: str, scorer: S.Scorer | None = None) -> DataFrame:
@@ -56,13 +60,17 @@ def triage_result_messages(spark: SparkSession, data_dir: str, scorer: S.Scorer
     return res.select(*R.MESSAGE_KEY, triage_message().alias("message"))
 
 
-def confirm_hits(results: DataFrame, scorer: S.Scorer, concurrency: int = 1) -> DataFrame:
+def confirm_hits(results: DataFrame, scorer: S.Scorer, concurrency: int = 1, durable: bool = False) -> DataFrame:
     """Alerts for rule results: a 'rule' row per hit and a 'confirmed' row per hit the
-    confirmation model confirms. Only hits are sent, as their published JSON text."""
+    confirmation model confirms. Only hits are sent, as their published JSON text;
+    ``durable`` writes the replies once to the checkpoint folder (batch only)."""
     hit = F.coalesce(F.col("is_fire_risk"), F.lit(False))
     hits = filter_computed(results, hit)
     payload = rule_message()
-    scored = hits.withColumn("reply", S.score(payload, scorer, concurrency))
+    scored = hits.select(*R.MESSAGE_KEY, "device_id", "alert_level",
+                         S.score(payload, scorer, concurrency).alias("reply"))
+    if durable:
+        scored = materialize(scored, "confirmation-replies")
     scored = with_exact_json(scored, "reply", "reply_json")
     flag, level = S.confirmed_level(F.col("reply"), F.col("reply_json"))
     rows = F.array(
@@ -75,7 +83,7 @@ def confirm_hits(results: DataFrame, scorer: S.Scorer, concurrency: int = 1) ->
 
 def confirm_fire_alerts(spark: SparkSession, data_dir: str, scorer: S.Scorer | None = None) -> DataFrame:
     """Ask the confirmation model about each rule hit; alert only on confirmed hits."""
-    return confirm_hits(detect_fire_risk(spark, data_dir), scorer or S.StandInScorer())
+    return confirm_hits(detect_fire_risk(spark, data_dir), scorer or S.StandInScorer(), durable=True)
 
 
 def _latest_calls(calls: DataFrame, model: str) -> DataFrame:
@@ -112,7 +120,8 @@ def replay_confirmations(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_computed(out, F.col("confirmed")).select(*R.MESSAGE_KEY, "call_id", "device_id", "level")
 
 
-def chain_results(messages: DataFrame, scorer: S.Scorer, now=None, concurrency: int = 1) -> DataFrame:
+def chain_results(messages: DataFrame, scorer: S.Scorer, now=None, concurrency: int = 1,
+                  durable: bool = False) -> DataFrame:
     """Ingest, rule detection on what ingest forwards, and confirmation, per stored record.
 
     Rule detection reads the forwarded original message, so a reading stored with
@@ -132,6 +141,8 @@ def chain_results(messages: DataFrame, scorer: S.Scorer, now=None, concurrency:
     as_result = stored.withColumns({"timestamp": F.col("rule_timestamp"), "error": none, "original_data": none})
     payload = F.when(F.col("is_fire_risk"), rule_message())
     scored = as_result.withColumn("reply", S.score(payload, scorer, concurrency))
+    if durable:
+        scored = materialize(scored, "chain-replies")
     scored = with_exact_json(scored, "reply", "reply_json")
     flag, level = S.confirmed_level(F.col("reply"), F.col("reply_json"))
     return scored.select(*R.MESSAGE_KEY, "id", "device_id", "rule_timestamp", "is_fire_risk", "alert_level",
@@ -143,7 +154,7 @@ def fire_alert_chain(spark: SparkSession, data_dir: str, scorer: S.Scorer | None
     """Ingest, then rule detection on forwarded messages, then confirmation."""
     msgs = read_table(spark, data_dir, "sensor_messages")
     now_col = None if now is None else F.lit(now).cast("timestamp_ntz")
-    return chain_results(msgs, scorer or S.StandInScorer(), now_col)
+    return chain_results(msgs, scorer or S.StandInScorer(), now_col, durable=True)
 
 
 def inference_call_stats(spark: SparkSession, data_dir: str) -> DataFrame:

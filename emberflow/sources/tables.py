@@ -26,3 +26,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Lazy DataFrame over ``<data_dir>/<name>.parquet``."""
     configure_session(spark)
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a table in the shared checkpoint folder and read it back.
+
+    Cuts the lineage after expensive or side-effecting steps (model calls): a lost
+    executor later in the job re-reads the table instead of calling the model again.
+    Without a configured checkpoint folder the lineage is kept (with a warning): a
+    machine-local folder would not survive the loss of that machine.
+    """
+    import uuid
+    import warnings
+
+    from emberflow.session import checkpoint_root
+
+    try:
+        root = checkpoint_root(df.sparkSession)
+    except RuntimeError:
+        warnings.warn("spark.checkpoint.dir is not set; keeping the lineage of " + name)
+        return df
+    path = f"{root}/{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

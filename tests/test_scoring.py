@@ -218,3 +218,28 @@ def test_call_stats_and_shapes(spark, data_dir):
         key = (c["model"], c["status"], shape)
         exp[key] = exp.get(key, 0) + 1
     assert {(r.model, r.status, r.shape): r.calls for r in shapes} == exp
+
+
+class CountingScorer:
+    """Leaves one marker file per call, so calls can be counted across workers."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def __call__(self, payload):
+        import os
+        import uuid
+        open(os.path.join(self.folder, uuid.uuid4().hex), "w").close()
+        return '{"risk_level": "LOW"}'
+
+
+def test_durable_triage_calls_the_model_once_per_reading(spark, small_dir):
+    import os
+    import tempfile
+    folder = tempfile.mkdtemp(prefix="emberflow-calls-")
+    msgs = spark.read.parquet(os.path.join(small_dir, "sensor_messages.parquet"))
+    out = scoring.triage_readings(msgs, CountingScorer(folder), durable=True)
+    gated = out.filter(F.col("model_prediction").isNotNull()).count()
+    out.count()
+    out.collect()
+    assert len(os.listdir(folder)) == gated
