@@ -149,13 +149,17 @@ SELECT make_timestamp(epoch_us(broker_ts) // 60000000 * 60000000) AS window_star
 FROM m GROUP BY ALL
 """
 
-RULES_OVER_STORED_READINGS_SQL = """
-SELECT id, device_id, "timestamp",
-  (temperature > 35 AND NOT isnan(temperature) AND humidity < 40 AND NOT isnan(humidity))
-    OR (smoke > 0.7 AND NOT isnan(smoke)) AS is_fire_risk,
-  (temperature > 60 AND NOT isnan(temperature)) OR (smoke > 0.8 AND NOT isnan(smoke)) AS is_abnormal,
-  CASE WHEN (temperature > 35 AND NOT isnan(temperature) AND humidity < 40 AND NOT isnan(humidity))
-    OR (smoke > 0.7 AND NOT isnan(smoke)) THEN 'HIGH' ELSE 'NORMAL' END AS alert_level
+def _nan(col: str) -> str:
+    return f"(isnan({col}) OR lower(CAST({col} AS VARCHAR)) = 'nan')"
+
+
+_RISK = (f"((temperature > 35 AND NOT {_nan('temperature')} AND humidity < 40 AND NOT {_nan('humidity')})"
+         f" OR (smoke > 0.7 AND NOT {_nan('smoke')}))")
+
+RULES_OVER_STORED_READINGS_SQL = f"""
+SELECT id, device_id, "timestamp", {_RISK} AS is_fire_risk,
+  (temperature > 60 AND NOT {_nan('temperature')}) OR (smoke > 0.8 AND NOT {_nan('smoke')}) AS is_abnormal,
+  CASE WHEN {_RISK} THEN 'HIGH' ELSE 'NORMAL' END AS alert_level
 FROM sensor_rows
 """
 
@@ -165,6 +169,94 @@ FROM image_files
 WHERE lower(path) LIKE '%.jpg' OR lower(path) LIKE '%.jpeg'
 """
 
+# Newest sample at each step per series, as a reusable CTE body over samples `s`.
+def _at_steps(source: str) -> str:
+    return f"""
+  span AS (SELECT series, min(t) AS t0, max(t) AS t1 FROM {source} GROUP BY ALL),
+  grid AS (
+    SELECT series, {_GRID_START_US} + k * {_STEP_US} AS step_us
+    FROM span, range({_GRID_STEPS}) r(k)
+    WHERE {_GRID_START_US} + k * {_STEP_US} BETWEEN t0 AND t1 + {_LOOKBACK_US}
+  ),
+  newest AS (
+    SELECT g.series, g.step_us, x.t, x.value
+    FROM grid g ASOF JOIN {source} x ON g.series = x.series AND g.step_us >= x.t
+  ),
+  at_steps AS (
+    SELECT series, step_us, value FROM newest
+    WHERE t > step_us - {_LOOKBACK_US} AND NOT {_NAN}
+  )"""
+
+
+SERIES_COUNT_BY_LABEL_SQL = f"""
+WITH s AS (
+  SELECT {_SERIES} AS series, {_label('job')} AS label_value, epoch_us(ts) AS t, max(value) AS value
+  FROM metric_samples WHERE metric = 'up' GROUP BY ALL
+), {_at_steps('s')}
+SELECT make_timestamp(a.step_us) AS step_ts, l.label_value, count(*) AS series_count
+FROM at_steps a JOIN (SELECT DISTINCT series, label_value FROM s) l USING (series)
+GROUP BY ALL
+"""
+
+HEAP_USAGE_OVERLAY_SQL = f"""
+WITH s AS (
+  SELECT {_LABELS} AS labels, metric, {_SERIES} AS series, epoch_us(ts) AS t, max(value) AS value
+  FROM metric_samples
+  WHERE metric IN ('flink_jobmanager_Status_JVM_Memory_Heap_Used', 'flink_jobmanager_Status_JVM_Memory_Heap_Max')
+  GROUP BY ALL
+), {_at_steps('s')}
+SELECT l.labels, make_timestamp(a.step_us) AS step_ts,
+       max(a.value) FILTER (WHERE l.metric = 'flink_jobmanager_Status_JVM_Memory_Heap_Used') AS heap_used,
+       max(a.value) FILTER (WHERE l.metric = 'flink_jobmanager_Status_JVM_Memory_Heap_Max') AS heap_max
+FROM at_steps a JOIN (SELECT DISTINCT series, labels, metric FROM s) l USING (series)
+GROUP BY ALL
+"""
+
+KAFKA_BROKER_TILES_SQL = f"""
+WITH s AS (
+  SELECT {_LABELS} AS labels, metric, ts, max(value) AS value
+  FROM metric_samples
+  WHERE metric IN ('kafka_controller_kafkacontroller_activecontrollercount_value',
+                   'kafka_server_replicamanager_partitioncount_value',
+                   'kafka_server_replicamanager_underreplicatedpartitions_value') AND NOT {_NAN}
+  GROUP BY ALL
+), last AS (SELECT labels, metric, arg_max(value, ts) AS value FROM s GROUP BY ALL)
+SELECT labels,
+  max(value) FILTER (WHERE metric = 'kafka_controller_kafkacontroller_activecontrollercount_value') AS active_controllers,
+  max(value) FILTER (WHERE metric = 'kafka_server_replicamanager_partitioncount_value') AS partitions,
+  max(value) FILTER (WHERE metric = 'kafka_server_replicamanager_underreplicatedpartitions_value') AS under_replicated
+FROM last GROUP BY labels
+"""
+
+TORCHSERVE_TILES_SQL = f"""
+WITH s AS (
+  SELECT {_SERIES} AS series, metric, {_label('status')} AS status, ts, max(value) AS value
+  FROM metric_samples
+  WHERE metric IN ('ts_inference_requests_total', 'ts_model_load_count', 'ts_queue_size',
+                   'ts_inference_latency_microseconds') AND NOT {_NAN}
+  GROUP BY ALL
+)
+SELECT series, metric,
+  CASE WHEN metric = 'ts_inference_requests_total' AND status = 'success' THEN 'successes'
+       WHEN metric = 'ts_inference_requests_total' AND status = 'error' THEN 'errors'
+       WHEN metric = 'ts_inference_requests_total' THEN 'requests'
+       WHEN metric = 'ts_model_load_count' THEN 'model_loads'
+       WHEN metric = 'ts_queue_size' THEN 'queue_size'
+       ELSE 'latency_us' END AS panel,
+  arg_max(value, ts) AS value
+FROM s GROUP BY ALL
+"""
+
+ERROR_REQUEST_BANDS_SQL = f"""
+WITH s AS (
+  SELECT {_SERIES} AS series, ts, max(value) AS value
+  FROM metric_samples
+  WHERE metric = 'ts_inference_requests_total' AND {_label('status')} = 'error' AND NOT {_NAN}
+  GROUP BY ALL
+), last AS (SELECT series, arg_max(value, ts) AS value FROM s GROUP BY ALL)
+SELECT series, value, CASE WHEN value >= 1 THEN 'red' ELSE 'green' END AS band FROM last
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "series_at_steps": SERIES_AT_STEPS_SQL,
     "series_last_value": SERIES_LAST_VALUE_SQL,
@@ -177,4 +269,9 @@ ORACLE_SQL: dict[str, str] = {
     "stream_throughput": STREAM_THROUGHPUT_SQL,
     "rules_over_stored_readings": RULES_OVER_STORED_READINGS_SQL,
     "image_requests": IMAGE_REQUESTS_SQL,
+    "series_count_by_label": SERIES_COUNT_BY_LABEL_SQL,
+    "heap_usage_overlay": HEAP_USAGE_OVERLAY_SQL,
+    "kafka_broker_tiles": KAFKA_BROKER_TILES_SQL,
+    "torchserve_tiles": TORCHSERVE_TILES_SQL,
+    "error_request_bands": ERROR_REQUEST_BANDS_SQL,
 }
