@@ -78,12 +78,21 @@ def alert_level(is_risk: Column) -> Column:
 
 
 def by_record(messages: DataFrame) -> DataFrame:
-    """Hash-partition landed records by their identity before parsing.
-
-    Copies of a record meet in one partition, so the de-duplication after parsing
-    needs no further shuffle, and the parse runs across all tasks however few files
-    (or row groups) the landed table has.
+    """Spread landed records over the cluster before parsing, when they need it.
+
+    A table landed in fewer scan partitions than the cluster has cores (few files,
+    single row groups) is hash-partitioned by record identity first: the parse then
+    runs on every core, and copies of a record already share a partition, so the
+    de-duplication after parsing adds no shuffle. A table that already scans in
+    enough partitions is parsed where it lies, and only the slim parsed rows are
+    shuffled by the de-duplication; moving the raw text would cost more at scale.
+    Streams are left as they are.
     """
+    if messages.isStreaming:
+        return messages
+    spark = messages.sparkSession
+    if messages.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
+        return messages
     return messages.repartition(*MESSAGE_KEY)
 
 

@@ -57,3 +57,18 @@ def test_metric_filters_reach_the_scan(spark, small_dir):
     plan = _plan(monitoring.counter_rate(spark, small_dir))
     assert "PushedFilters: [In(metric" in plan
     assert "ReadSchema: struct<metric:string,labels:array<struct<name:string,value:string>>,ts:timestamp,value:double>" in plan
+
+
+def test_widely_landed_tables_are_parsed_in_place(spark, small_dir):
+    from emberflow.operators import readings as R
+    msgs = spark.read.parquet(f"{small_dir}/sensor_messages.parquet").select(*R.MESSAGE_KEY, "raw")
+    narrow = R.distinct_messages(R.classify_messages(R.by_record(msgs)))
+    wide_input = msgs.repartition(2 * spark.sparkContext.defaultParallelism)
+    wide = R.distinct_messages(R.classify_messages(R.by_record(wide_input)))
+    assert "REPARTITION_BY_COL" in _plan(narrow)
+    assert "REPARTITION_BY_COL" not in _plan(wide)
+
+    def rows(df):
+        return sorted((tuple("NaN" if v != v else v for v in r) for r in df.collect()), key=repr)
+
+    assert rows(narrow) == rows(wide)
