@@ -10,6 +10,18 @@ from emberflow.operators.fence import filter_computed
 from emberflow.operators.encode import rule_message
 from emberflow.sources.tables import read_table
 
+# Jobs of this module, each (spark, data_dir) -> DataFrame.
+__all__ = [
+    "detect_fire_risk",
+    "dead_letter_messages",
+    "abnormal_readings",
+    "rule_result_messages",
+    "rules_over_stored_readings",
+    "device_risk_summary",
+    "detection_counts_per_window",
+    "late_reading_lag",
+]
+
 
 def messages(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     """Landed records (key, raw text and ``extra`` columns), partitioned by record."""

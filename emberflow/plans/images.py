@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from emberflow.operators import images as G
 from emberflow.sources.tables import read_table
 
+# Jobs of this module, each (spark, data_dir) -> DataFrame.
+__all__ = [
+    "class_dictionary_rows",
+    "image_requests",
+    "detect_image_objects",
+    "score_images",
+]
+
 
 def class_dictionary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detector's class dictionary as a lookup table from class index to name."""

@@ -12,6 +12,16 @@ from emberflow.operators.fence import filter_computed
 from emberflow.operators.readings import MESSAGE_KEY, by_record, distinct_messages
 from emberflow.sources.tables import read_table
 
+# Jobs of this module, each (spark, data_dir) -> DataFrame.
+__all__ = [
+    "ingest_sensor_messages",
+    "ingest_rejects",
+    "ingest_audit",
+    "reject_counts_by_reason",
+    "backfill_legacy_dump",
+    "stamp_producer_payloads",
+]
+
 
 def _now(now: datetime | None) -> Column | None:
     return None if now is None else F.lit(now).cast("timestamp_ntz")

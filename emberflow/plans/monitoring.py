@@ -11,6 +11,32 @@ from emberflow.operators.readings import MESSAGE_KEY, distinct_messages
 from emberflow.operators.summaries import stream_throughput as _throughput
 from emberflow.sources.tables import read_table
 
+# Jobs of this module, each (spark, data_dir) -> DataFrame.
+__all__ = [
+    "select_series",
+    "series_at_steps",
+    "series_last_value",
+    "counter_rate",
+    "series_count_by_label",
+    "gpu_utilization_percent",
+    "heap_usage_overlay",
+    "error_request_bands",
+    "service_health_status",
+    "series_legends",
+    "postgres_transaction_rates",
+    "postgres_row_changes",
+    "postgres_status_tiles",
+    "kafka_broker_tiles",
+    "kafka_topic_rates",
+    "broker_host_resources",
+    "flink_job_panels",
+    "torchserve_tiles",
+    "stack_overview_panels",
+    "relabel_jmx_beans",
+    "jmx_broker_tiles",
+    "stream_throughput",
+]
+
 # Counters whose per-second rate the panels show.
 COUNTER_METRICS = (
     "ts_inference_requests_total", "ts_inference_latency_microseconds", "ts_model_load_count",

@@ -18,6 +18,19 @@ from emberflow.operators.summaries import reply_shape_counts as _shape_counts
 from emberflow.plans.detection import abnormal_readings, detect_fire_risk
 from emberflow.sources.tables import materialize, read_table
 
+# Jobs of this module, each (spark, data_dir) -> DataFrame.
+__all__ = [
+    "triage_abnormal_readings",
+    "triage_result_messages",
+    "confirm_fire_alerts",
+    "replay_detector_replies",
+    "replay_confirmations",
+    "fire_alert_chain",
+    "inference_call_stats",
+    "reply_shape_counts",
+    "inference_latency_percentiles",
+]
+
 
 def triage_readings(messages: DataFrame, scorer: S.Scorer, gate: R.AbnormalGate = R.AbnormalGate(),
                     concurrency: int = 1, durable: bool = False) -> DataFrame:
