@@ -33,11 +33,12 @@ __all__ = [
 
 
 def triage_readings(messages: DataFrame, scorer: S.Scorer, gate: R.AbnormalGate = R.AbnormalGate(),
-                    concurrency: int = 1, durable: bool = False) -> DataFrame:
+                    concurrency: int = 1, durable: bool = False, deduplicate: bool = True) -> DataFrame:
     """Triage over landed messages: abnormal readings are scored, error records kept,
     normal readings dropped. Records are de-duplicated before any call; with
     ``durable`` the replies are written once to the checkpoint folder, so a lost
-    executor never causes a second model call."""
+    executor never causes a second model call. Streams de-duplicate upstream and pass
+    ``deduplicate=False``."""
     records = R.by_record(messages.select(*R.MESSAGE_KEY, "raw"))
     parsed = R.with_parsed_message(records).withColumn("error", R.detection_error())
     v = R.reading_values()
@@ -52,7 +53,7 @@ def triage_readings(messages: DataFrame, scorer: S.Scorer, gate: R.AbnormalGate
         *[F.when(F.col("error").isNull(), F.col(c)).alias(c) for c in ("timestamp", "device_id", *R.MEASURES)],
         "error", "raw",
     )
-    one = R.distinct_messages(slim)
+    one = R.distinct_messages(slim) if deduplicate else slim
     scored = one.withColumn(
         "reply", S.score(F.when(F.col("error").isNull(), F.col("raw")), scorer, concurrency))
     if durable:

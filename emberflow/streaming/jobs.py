@@ -80,6 +80,24 @@ def start_ingest(messages: DataFrame, table_path: str, rejects_path: str, forwar
     return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
 
 
+def start_triage(messages: DataFrame, results_path: str, scorer: S.Scorer | None = None,
+                 checkpoint: str | None = None, gate: R.AbnormalGate = R.AbnormalGate(),
+                 dedup_delay: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Model triage of a message stream: abnormal readings scored, error records kept,
+    each with the text published on the model output topic."""
+    from emberflow.operators.encode import triage_message
+    from emberflow.plans.scoring import triage_readings
+
+    configure_session(messages.sparkSession)
+    one = distinct_landed(messages.select(*R.MESSAGE_KEY, "broker_ts", "raw"), dedup_delay)
+    results = triage_readings(one, scorer or S.StandInScorer(), gate, deduplicate=False)
+    results = results.withColumn("message", triage_message())
+    writer = (results.writeStream.format("parquet").option("path", results_path)
+              .option("checkpointLocation", _checkpoint(messages, "triage", checkpoint))
+              .outputMode("append"))
+    return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
+
+
 def start_confirmation(results: DataFrame, alerts_path: str, scorer: S.Scorer | None = None,
                        checkpoint: str | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Alerts for a stream of rule results: each hit, and each hit the model confirms."""

@@ -122,3 +122,11 @@ def test_alert_chain_end_to_end(spark, small_dir, landing):
     assert _rows(confirmed, ["topic_partition", "msg_offset", "level"]) == _rows(
         chain.filter(F.col("confirmed_level").isNotNull()), ["topic_partition", "msg_offset", "confirmed_level"])
     assert read_batches(spark, os.path.join(base, "readings")).count() == chain.count()
+
+
+def test_triage_stream_equals_batch(spark, small_dir, landing):
+    stream = read_landed_stream(spark, os.path.join(landing, "landing"), max_files_per_trigger=1)
+    out = os.path.join(landing, "triage")
+    _run(jobs.start_triage(stream, out, checkpoint=os.path.join(landing, "ck-triage"), trigger=ONCE))
+    cols = ["topic_partition", "msg_offset", "alert_level", "model_failed", "model_prediction", "error"]
+    assert _rows(spark.read.parquet(out), cols) == _rows(scoring.triage_abnormal_readings(spark, small_dir), cols)
