@@ -20,6 +20,7 @@ __all__ = [
     "reject_counts_by_reason",
     "backfill_legacy_dump",
     "stamp_producer_payloads",
+    "duplicate_landing_report",
 ]
 
 
@@ -84,3 +85,27 @@ def stamp_producer_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensor payloads wrapped in the message envelope, ready to publish."""
     payloads = read_table(spark, data_dir, "raw_payloads").select("payload_id", "emitted_at", "device_no", "payload")
     return I.stamp_envelope(payloads)
+
+
+def duplicate_landing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Producer retries per partition and UTC day of arrival.
+
+    landed_rows counts table rows; records distinct (topic_partition, msg_offset);
+    extra_copies = landed_rows - records (records landed more than once); resent_records
+    counts records whose non-null text also landed under another position. Texts are
+    counted with a map-side-combined aggregate and joined back on the text, so a text
+    repeated very often is split by the skew-join handling instead of one task.
+    """
+    msgs = read_table(spark, data_dir, "sensor_messages").select(*MESSAGE_KEY, "broker_ts", "raw")
+    # Copies of a record are identical rows, so grouping by the whole row is grouping
+    # by record, and keeps the aggregate hash-based.
+    per_record = msgs.groupBy(*MESSAGE_KEY, "broker_ts", "raw").agg(F.count(F.lit(1)).alias("copies"))
+    texts = per_record.filter(F.col("raw").isNotNull()).groupBy("raw").agg(F.count(F.lit(1)).alias("positions"))
+    resent = texts.filter(F.col("positions") > 1).select("raw", F.lit(True).alias("resent"))
+    flagged = per_record.join(resent, "raw", "left")
+    return flagged.groupBy("topic_partition", F.to_date("broker_ts").alias("day")).agg(
+        F.sum("copies").cast("bigint").alias("landed_rows"),
+        F.count(F.lit(1)).alias("records"),
+        (F.sum("copies") - F.count(F.lit(1))).cast("bigint").alias("extra_copies"),
+        F.count_if(F.coalesce(F.col("resent"), F.lit(False))).alias("resent_records"),
+    )

@@ -44,3 +44,28 @@ def test_latency_percentiles_bracket_the_exact_ones(spark, data_dir):
         # With at most a few thousand values per group the sketch is exact.
         n = len(vals)
         assert g.p50_us == vals[max(0, -(-n * 50 // 100) - 1)]
+
+
+def test_duplicate_landing_report(spark, data_dir):
+    from emberflow.plans import ingest
+    rows = read_rows(data_dir, "sensor_messages")
+    copies, first = {}, {}
+    for r in rows:
+        k = (r["topic_partition"], r["msg_offset"])
+        copies[k] = copies.get(k, 0) + 1
+        first[k] = r
+    positions = {}
+    for k, r in first.items():
+        if r["raw"] is not None:
+            positions[r["raw"]] = positions.get(r["raw"], 0) + 1
+    exp = {}
+    for k, r in first.items():
+        key = (k[0], r["broker_ts"].astimezone(datetime.timezone.utc).date())
+        e = exp.setdefault(key, [0, 0, 0, 0])
+        e[0] += copies[k]
+        e[1] += 1
+        e[2] += copies[k] - 1
+        e[3] += 1 if r["raw"] is not None and positions[r["raw"]] > 1 else 0
+    got = {(g.topic_partition, g.day): [g.landed_rows, g.records, g.extra_copies, g.resent_records]
+           for g in ingest.duplicate_landing_report(spark, data_dir).collect()}
+    assert got == exp
