@@ -130,3 +130,25 @@ def test_triage_stream_equals_batch(spark, small_dir, landing):
     _run(jobs.start_triage(stream, out, checkpoint=os.path.join(landing, "ck-triage"), trigger=ONCE))
     cols = ["topic_partition", "msg_offset", "alert_level", "model_failed", "model_prediction", "error"]
     assert _rows(spark.read.parquet(out), cols) == _rows(scoring.triage_abnormal_readings(spark, small_dir), cols)
+
+
+def test_restart_resumes_and_stores_each_record_once(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="emberflow-resume-")
+    src = os.path.join(root, "landing")
+    os.makedirs(src)
+    table = pq.read_table(os.path.join(small_dir, "sensor_messages.parquet"))
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), os.path.join(src, "a.parquet"))
+    paths = [os.path.join(root, n) for n in ("readings", "rejects", "forwarded")]
+    ck = os.path.join(root, "ck")
+    now = F.lit(NOW).cast("timestamp_ntz")
+    _run(jobs.start_ingest(read_landed_stream(spark, src), *paths, ck, now=now, trigger=ONCE))
+    first = read_batches(spark, paths[0]).count()
+    # More records land after the stop, together with copies of records already stored.
+    pq.write_table(table.slice(half), os.path.join(src, "b.parquet"))
+    pq.write_table(table.slice(0, 50), os.path.join(src, "c-relanded.parquet"))
+    _run(jobs.start_ingest(read_landed_stream(spark, src), *paths, ck, now=now, trigger=ONCE))
+    stored = read_batches(spark, paths[0])
+    assert stored.count() > first
+    assert stored.count() == stored.select(*R.MESSAGE_KEY).distinct().count()
+    assert stored.count() == ingest.ingest_sensor_messages(spark, small_dir, now=NOW).count()
