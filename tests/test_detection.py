@@ -144,3 +144,18 @@ def test_detection_counts(spark, data_dir):
     assert got[0] == len(det)
     assert got[1] == sum(1 for e in det.values() if e["error"])
     assert got[2] == sum(1 for e in det.values() if e["is_fire_risk"])
+
+
+def test_messages_write_non_finite_measures_bare(spark):
+    from emberflow.operators.encode import rule_message
+    configure_session(spark)
+    # Made-up messages with non-finite and null values.
+    texts = ['{"smoke":"NaN","temperature":"inf","humidity":"-Infinity","device_id":null}', '{"smoke":1}']
+    msgs = spark.createDataFrame([(0, i, t) for i, t in enumerate(texts)],
+                                 "topic_partition int, msg_offset bigint, raw string")
+    out = {r.msg_offset: r.m for r in R.classify_messages(msgs).select("msg_offset", rule_message().alias("m")).collect()}
+    first = json.loads(out[0])
+    assert first["smoke"] != first["smoke"] and first["temperature"] == float("inf")
+    assert first["humidity"] == float("-inf") and first["device_id"] is None and first["timestamp"] == ""
+    assert "NaN" in out[0] and '"NaN"' not in out[0]
+    assert json.loads(out[1])["is_fire_risk"] is True
