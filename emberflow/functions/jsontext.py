@@ -37,6 +37,7 @@ PY_FLOAT_PATTERN = (
     f"^[+-]?(?:{_DIGITS}(?:\\.(?:{_DIGITS})?)?|\\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?$"
 )
 
+
 def _exact_from_wrapped(text: Column, wrapped: Column) -> Column:
     first = F.variant_get(wrapped, "$[0]", "variant")
     single = first.isNotNull() & F.variant_get(wrapped, "$[1]", "variant").isNull()
