@@ -35,9 +35,13 @@ def _checkpoint(df: DataFrame, name: str, checkpoint: str | None) -> str:
 
 
 def distinct_landed(messages: DataFrame, dedup_delay: str | None = None) -> DataFrame:
-    """Drop re-landed copies of a record from a stream (or a batch)."""
+    """Drop re-landed copies of a record from a stream (or a batch).
+
+    Streams keep de-duplication state per record key only; a batch uses a hash
+    ``distinct()``, exact because copies are identical rows.
+    """
     if not messages.isStreaming:
-        return messages.dropDuplicates(R.MESSAGE_KEY)
+        return messages.distinct()
     if dedup_delay is None:
         return messages.dropDuplicates(R.MESSAGE_KEY)
     return messages.withWatermark("broker_ts", dedup_delay).dropDuplicatesWithinWatermark(R.MESSAGE_KEY)
