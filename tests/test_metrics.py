@@ -133,3 +133,98 @@ def test_pivots_agree_with_single_metric_queries(spark, small_dir):
     single = monitoring.counter_rate(spark, small_dir).filter(
         (F.col("metric") == "pg_stat_database_xact_commit") & F.col("series").contains('datname="sensordata"'))
     assert rates.filter(F.col("commit_rate").isNotNull()).count() == single.count()
+
+
+def _labels_of(series: str) -> str:
+    return series[series.index("{"):]
+
+
+def _label(series: str, name: str) -> str:
+    for part in series[series.index("{") + 1:-1].split(","):
+        if part.startswith(name + '="'):
+            return part[len(name) + 2:-1]
+    return ""
+
+
+def test_panels_recompose_from_series_at_steps(spark, data_dir):
+    steps = {}
+    for r in monitoring.series_at_steps(spark, data_dir).collect():
+        steps[(r.series, r.step_ts)] = (r.metric, r.value)
+
+    def expected_pivot(metrics, needs=None):
+        out = {}
+        for (series, t), (metric, value) in steps.items():
+            if metric in metrics and (needs is None or needs(series)):
+                out.setdefault((_labels_of(series), t), {})[metrics[metric]] = value
+        return out
+
+    trio = {"pg_stat_database_tup_inserted": "inserted", "pg_stat_database_tup_updated": "updated",
+            "pg_stat_database_tup_deleted": "deleted"}
+    exp = expected_pivot(trio, lambda s: _label(s, "datname") == "sensordata")
+    got = {(r.labels, r.step_ts): {k: v for k, v in r.asDict().items() if k in trio.values() and v is not None}
+           for r in monitoring.postgres_row_changes(spark, data_dir).collect()}
+    assert got == exp
+
+    host = {"java_lang_operatingsystem_processcpuload": "cpu_load",
+            "java_lang_operatingsystem_freephysicalmemorysize": "free_memory",
+            "java_lang_operatingsystem_totalphysicalmemorysize": "total_memory"}
+    got = {(r.labels, r.step_ts): {k: v for k, v in r.asDict().items() if k in host.values() and v is not None}
+           for r in monitoring.broker_host_resources(spark, data_dir).collect()}
+    assert got == expected_pivot(host)
+
+    legends = {
+        "kafka_topic_rates": {"kafka_server_brokertopicmetrics_messagesinpersec_oneminuterate": lambda s: _label(s, "topic"),
+                              "kafka_server_brokertopicmetrics_bytesoutpersec_oneminuterate": lambda s: _label(s, "topic")},
+        "flink_job_panels": {"flink_taskmanager_job_task_numRecordsInPerSecond": lambda s: _label(s, "job_name"),
+                             "flink_jobmanager_Status_JVM_CPU_Load": lambda s: monitoring.JVM_CPU_LEGEND},
+        "stack_overview_panels": {
+            "flink_jobmanager_job_uptime": lambda s: "Job: " + _label(s, "job"),
+            "kafka_topic_partitions": lambda s: "Topic: " + _label(s, "topic"),
+            "ts_inference_requests_total": lambda s: "Model: " + _label(s, "model_name"),
+            "ts_model_load_count": lambda s: "Model: " + _label(s, "model_name")},
+    }
+    for job, rules in legends.items():
+        exp = {(s, t): (m, rules[m](s), v) for (s, t), (m, v) in steps.items() if m in rules}
+        got = {(r.series, r.step_ts): (r.metric, r.legend, r.value)
+               for r in getattr(monitoring, job)(spark, data_dir).collect()}
+        assert got == exp, job
+
+
+def test_transaction_rates_recompose_from_counter_rate(spark, data_dir):
+    pair = {"pg_stat_database_xact_commit": "commit_rate", "pg_stat_database_xact_rollback": "rollback_rate"}
+    exp = {}
+    for r in monitoring.counter_rate(spark, data_dir).collect():
+        if r.metric in pair and _label(r.series, "datname") == "sensordata":
+            exp.setdefault((_labels_of(r.series), r.step_ts), {})[pair[r.metric]] = r.rate
+    got = {(r.labels, r.step_ts): {k: v for k, v in r.asDict().items() if k in pair.values() and v is not None}
+           for r in monitoring.postgres_transaction_rates(spark, data_dir).collect()}
+    assert got.keys() == exp.keys()
+    for k, v in exp.items():
+        assert got[k] == pytest.approx(v)
+
+
+def test_health_recomposes_from_last_values(spark, data_dir):
+    last = {r.series: r.value for r in monitoring.series_last_value(spark, data_dir).collect()
+            if r.metric == "up"}
+    exp = set()
+    for job in monitoring.HEALTH_JOBS:
+        mine = [(s, v) for s, v in last.items() if _label(s, "job") == job]
+        if not mine:
+            exp.add((job, None, None, "unknown"))
+        for s, v in mine:
+            exp.add((job, s, v, "running" if v == 1.0 else "down"))
+    got = {(r.job, r.series, r.value, r.status) for r in monitoring.service_health_status(spark, data_dir).collect()}
+    assert got == exp
+
+
+def test_jmx_tiles_recompose_from_relabelled_rows(spark, data_dir):
+    newest = {}
+    for r in monitoring.relabel_jmx_beans(spark, data_dir).collect():
+        if r.value != r.value:
+            continue
+        key = (r.instance, r.metric, r.label_type, r.label_name)
+        if key not in newest or (r.scrape_ts, r.value) > newest[key]:
+            newest[key] = (r.scrape_ts, r.value)
+    got = {(r.instance, r.metric, r.label_type, r.label_name): (r.scrape_ts, r.value)
+           for r in monitoring.jmx_broker_tiles(spark, data_dir).collect()}
+    assert got == newest
