@@ -72,3 +72,11 @@ def test_widely_landed_tables_are_parsed_in_place(spark, small_dir):
         return sorted((tuple("NaN" if v != v else v for v in r) for r in df.collect()), key=repr)
 
     assert rows(narrow) == rows(wide)
+
+
+def test_range_queries_never_window_a_whole_series(spark, small_dir):
+    plan = _plan(monitoring.series_at_steps(spark, small_dir))
+    assert "Window" not in plan and "partial_max" in plan
+    rates = _plan(monitoring.counter_rate(spark, small_dir))
+    window_lines = [line for line in rates.splitlines() if "windowspecdefinition" in line]
+    assert window_lines and all("bucket" in line for line in window_lines)
