@@ -81,19 +81,18 @@ def by_record(messages: DataFrame) -> DataFrame:
     """Spread landed records over the cluster before parsing, when they need it.
 
     A table landed in fewer scan partitions than the cluster has cores (few files,
-    single row groups) is hash-partitioned by record identity first: the parse then
-    runs on every core, and copies of a record already share a partition, so the
-    de-duplication after parsing adds no shuffle. A table that already scans in
-    enough partitions is parsed where it lies, and only the slim parsed rows are
-    shuffled by the de-duplication; moving the raw text would cost more at scale.
-    Streams are left as they are.
+    single row groups) is dealt round-robin over the cores first, so the parse runs
+    everywhere. Round-robin keeps even a record landed a great many times from
+    piling up in one task; its copies are folded later by the de-duplication's
+    map-side partial aggregate. A table that already scans in enough partitions is
+    parsed where it lies. Streams are left as they are.
     """
     if messages.isStreaming:
         return messages
-    spark = messages.sparkSession
-    if messages.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
+    parallelism = messages.sparkSession.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() >= parallelism:
         return messages
-    return messages.repartition(*MESSAGE_KEY)
+    return messages.repartition(parallelism)
 
 
 def distinct_messages(rows: DataFrame) -> DataFrame:
@@ -102,7 +101,9 @@ def distinct_messages(rows: DataFrame) -> DataFrame:
     Copies of a record are byte-for-byte identical, so every column derived from a
     copy is identical too and a plain ``distinct()`` keeps exactly one row per
     (topic_partition, msg_offset). Unlike ``dropDuplicates`` on the key, it plans as
-    a hash aggregate with map-side combining and no sort of wide rows.
+    a hash aggregate with map-side combining and no sort of wide rows; copies fold
+    in each task before the shuffle, so a much-repeated record never lands whole on
+    one task.
     """
     return rows.distinct()
 

@@ -14,8 +14,9 @@ def _plan(df) -> str:
 
 
 def _exchanges(plan: str) -> int:
+    """Keyed shuffles (a round-robin spread of a narrow input is not counted)."""
     return sum(1 for line in plan.splitlines() if "Exchange" in line and "BroadcastExchange" not in line
-               and "ReusedExchange" not in line)
+               and "ReusedExchange" not in line and "RoundRobinPartitioning" not in line)
 
 
 def test_rule_detection_is_jvm_only_with_one_shuffle(spark, small_dir):
@@ -65,8 +66,9 @@ def test_widely_landed_tables_are_parsed_in_place(spark, small_dir):
     narrow = R.distinct_messages(R.classify_messages(R.by_record(msgs)))
     wide_input = msgs.repartition(2 * spark.sparkContext.defaultParallelism)
     wide = R.distinct_messages(R.classify_messages(R.by_record(wide_input)))
-    assert "REPARTITION_BY_COL" in _plan(narrow)
-    assert "REPARTITION_BY_COL" not in _plan(wide)
+    assert _plan(narrow).count("RoundRobinPartitioning") == 1
+    # The wide input's own repartition is the only one: nothing is added for it.
+    assert _plan(wide).count("RoundRobinPartitioning") == 1
 
     def rows(df):
         return sorted((tuple("NaN" if v != v else v for v in r) for r in df.collect()), key=repr)
