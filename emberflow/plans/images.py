@@ -42,9 +42,10 @@ def detect_image_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_images(spark: SparkSession, data_dir: str, detector=None) -> DataFrame:
-    """Run the image detector over every camera frame in bulk; raw boxes per image."""
+    """Run the image detector over every camera frame in bulk: the raw reply and the
+    boxes it found, ``[xmin, ymin, xmax, ymax, score, cls]`` each, per image."""
     reqs = image_requests(spark, data_dir)
     scored = G.run_detector(reqs, detector or G.StandInDetector())
-    boxes = F.from_json(F.col("reply"), "array<array<array<double>>>")
-    return scored.select("path", "reply", F.coalesce(F.size(F.try_element_at(boxes, F.lit(1))), F.lit(0))
-                         .alias("boxes"))
+    boxes = F.try_element_at(F.from_json(F.col("reply"), "array<array<array<double>>>"), F.lit(1))
+    return scored.select("path", "reply", boxes.alias("boxes"),
+                         F.coalesce(F.size(boxes), F.lit(0)).alias("box_count"))

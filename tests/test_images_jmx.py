@@ -73,7 +73,10 @@ def test_score_images_runs_every_frame(spark, small_dir):
     out = images.score_images(spark, small_dir).collect()
     assert len(out) == images.image_requests(spark, small_dir).count()
     for r in out:
-        assert isinstance(json.loads(r.reply), list)
+        reply = json.loads(r.reply)
+        assert isinstance(reply, list)
+        assert [list(b) for b in (r.boxes or [])] == (reply[0] if reply else [])
+        assert r.box_count == len(r.boxes or [])
 
 
 # The exporter's rules restated with Python's re, applied to each bean.
