@@ -9,6 +9,7 @@ from emberflow.operators import readings as R
 from emberflow.operators.fence import filter_computed
 from emberflow.operators.encode import rule_message
 from emberflow.sources.tables import read_table
+from emberflow.plans import sqltext as Q
 
 # Jobs of this module, each (spark, data_dir) -> DataFrame.
 __all__ = [
@@ -136,3 +137,15 @@ def late_reading_lag(spark: SparkSession, data_dir: str, site_zone: str = "+08:0
         F.max("lag_s").alias("max_lag_s"),
         F.count_if(F.col("lag_s") > late_after_s).alias("late_readings"),
     )
+
+
+# Reference SQL (DuckDB) stating what jobs of this module return.
+_RISK = (f"((temperature > 35 AND NOT {Q.nan('temperature')} AND humidity < 40 AND NOT {Q.nan('humidity')})"
+         f" OR (smoke > 0.7 AND NOT {Q.nan('smoke')}))")
+
+RULES_OVER_STORED_READINGS_SQL = f"""
+SELECT id, device_id, "timestamp", {_RISK} AS is_fire_risk,
+  (temperature > 60 AND NOT {Q.nan('temperature')}) OR (smoke > 0.8 AND NOT {Q.nan('smoke')}) AS is_abnormal,
+  CASE WHEN {_RISK} THEN 'HIGH' ELSE 'NORMAL' END AS alert_level
+FROM sensor_rows
+"""

@@ -49,3 +49,11 @@ def score_images(spark: SparkSession, data_dir: str, detector=None) -> DataFrame
     boxes = F.try_element_at(F.from_json(F.col("reply"), "array<array<array<double>>>"), F.lit(1))
     return scored.select("path", "reply", boxes.alias("boxes"),
                          F.coalesce(F.size(boxes), F.lit(0)).alias("box_count"))
+
+
+# Reference SQL (DuckDB) stating what jobs of this module return.
+IMAGE_REQUESTS_SQL = """
+SELECT path, length, '{"data":["' || to_base64(content) || '"],"threshold":0.25}' AS request
+FROM image_files
+WHERE lower(path) LIKE '%.jpg' OR lower(path) LIKE '%.jpeg'
+"""

@@ -10,6 +10,7 @@ from emberflow.operators.jmx import relabel_beans
 from emberflow.operators.readings import MESSAGE_KEY, distinct_messages
 from emberflow.operators.summaries import stream_throughput as _throughput
 from emberflow.sources.tables import read_table
+from emberflow.plans import sqltext as Q
 
 # Jobs of this module, each (spark, data_dir) -> DataFrame.
 __all__ = [
@@ -274,3 +275,181 @@ def stream_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     slim = msgs.select(*MESSAGE_KEY, "broker_ts", F.octet_length("raw").alias("raw_bytes"))
     one = distinct_messages(slim)
     return _throughput(one)
+
+
+# Reference SQL (DuckDB) stating what jobs of this module return.
+SERIES_AT_STEPS_SQL = f"""
+WITH s AS (
+  SELECT {Q.SERIES} AS series, metric, epoch_us(ts) AS t, max(value) AS value
+  FROM metric_samples GROUP BY ALL
+), span AS (
+  SELECT series, metric, min(t) AS t0, max(t) AS t1 FROM s GROUP BY ALL
+), grid AS (
+  SELECT series, metric, {Q.GRID_START_US} + k * {Q.STEP_US} AS step_us
+  FROM span, range({Q.GRID_STEPS}) r(k)
+  WHERE {Q.GRID_START_US} + k * {Q.STEP_US} BETWEEN t0 AND t1 + {Q.LOOKBACK_US}
+), newest AS (
+  SELECT g.series, g.metric, g.step_us, s.t, s.value
+  FROM grid g ASOF JOIN s ON g.series = s.series AND g.step_us >= s.t
+)
+SELECT series, metric, make_timestamp(step_us) AS step_ts, value
+FROM newest WHERE t > step_us - {Q.LOOKBACK_US} AND NOT {Q.NAN}
+"""
+
+SERIES_LAST_VALUE_SQL = f"""
+WITH s AS (
+  SELECT {Q.SERIES} AS series, metric, ts, max(value) AS value
+  FROM metric_samples WHERE NOT {Q.NAN} GROUP BY ALL
+)
+SELECT series, metric, max(ts) AS ts, arg_max(value, ts) AS value FROM s GROUP BY ALL
+"""
+
+SELECT_SERIES_SQL = f"""
+SELECT {Q.SERIES} AS series, ts, max(value) AS value
+FROM metric_samples
+WHERE metric = 'up' AND coalesce({Q.label('job')}, '') = 'kafka'
+GROUP BY ALL
+"""
+
+COUNTER_RATE_SQL = f"""
+WITH s AS (
+  SELECT {Q.SERIES} AS series, metric, epoch_us(ts) AS t, max(value) AS value
+  FROM metric_samples
+  WHERE metric IN ('ts_inference_requests_total', 'ts_inference_latency_microseconds',
+                   'ts_model_load_count', 'pg_stat_database_xact_commit',
+                   'pg_stat_database_xact_rollback', 'pg_stat_database_tup_inserted',
+                   'pg_stat_database_tup_updated', 'pg_stat_database_tup_deleted')
+  GROUP BY ALL
+), live AS (
+  SELECT *, lag(t) OVER w AS prev_t, lag(value) OVER w AS prev_v
+  FROM s WHERE NOT {Q.NAN} WINDOW w AS (PARTITION BY series ORDER BY t)
+), per_step AS (
+  SELECT l.*, {Q.GRID_START_US} + k * {Q.STEP_US} AS step_us
+  FROM live l, range({Q.GRID_STEPS}) r(k)
+  WHERE {Q.GRID_START_US} + k * {Q.STEP_US} >= l.t
+    AND {Q.GRID_START_US} + k * {Q.STEP_US} < l.t + {Q.LOOKBACK_US}
+)
+SELECT series, metric, make_timestamp(step_us) AS step_ts,
+       sum(CASE WHEN prev_t > step_us - {Q.LOOKBACK_US}
+                THEN CASE WHEN value >= prev_v THEN value - prev_v ELSE value END END)
+       / ((max(t) - min(t)) / 1e6) AS rate
+FROM per_step GROUP BY ALL HAVING count(*) >= 2
+"""
+
+GPU_UTILIZATION_PERCENT_SQL = f"""
+SELECT series, ts, value * 100 AS percent FROM (
+  SELECT {Q.SERIES} AS series, ts, max(value) AS value
+  FROM metric_samples WHERE metric = 'ts_gpu_utilization' GROUP BY ALL
+) WHERE NOT {Q.NAN}
+"""
+
+SERIES_LEGENDS_SQL = f"""
+SELECT DISTINCT {Q.SERIES} AS series, metric,
+  CASE metric
+    WHEN 'kafka_topic_partitions' THEN 'Topic: ' || coalesce({Q.label('topic')}, '')
+    WHEN 'ts_inference_requests_total' THEN 'Model: ' || coalesce({Q.label('model_name')}, '')
+    WHEN 'ts_model_load_count' THEN 'Model: ' || coalesce({Q.label('model_name')}, '')
+    WHEN 'flink_jobmanager_job_uptime' THEN 'Job: ' || coalesce({Q.label('job')}, '')
+    WHEN 'flink_taskmanager_job_task_numRecordsInPerSecond' THEN coalesce({Q.label('job_name')}, '')
+    WHEN 'ts_gpu_utilization' THEN 'GPU ' || coalesce({Q.label('gpu_id')}, '')
+  END AS legend
+FROM metric_samples
+WHERE metric IN ('kafka_topic_partitions', 'ts_inference_requests_total', 'ts_model_load_count',
+                 'flink_jobmanager_job_uptime', 'flink_taskmanager_job_task_numRecordsInPerSecond',
+                 'ts_gpu_utilization')
+"""
+
+POSTGRES_STATUS_TILES_SQL = f"""
+WITH s AS (
+  SELECT {Q.LABELS} AS labels, metric, ts, max(value) AS value
+  FROM metric_samples
+  WHERE metric IN ('pg_stat_database_numbackends', 'pg_database_size_bytes')
+    AND {Q.label('datname')} = 'sensordata' AND NOT {Q.NAN}
+  GROUP BY ALL
+), last AS (
+  SELECT labels, metric, arg_max(value, ts) AS value FROM s GROUP BY ALL
+)
+SELECT labels,
+       max(value) FILTER (WHERE metric = 'pg_stat_database_numbackends') AS connections,
+       max(value) FILTER (WHERE metric = 'pg_database_size_bytes') AS size_bytes
+FROM last GROUP BY labels
+"""
+
+STREAM_THROUGHPUT_SQL = """
+WITH m AS (
+  SELECT DISTINCT topic_partition, msg_offset, broker_ts, raw FROM sensor_messages
+)
+SELECT make_timestamp(epoch_us(broker_ts) // 60000000 * 60000000) AS window_start, topic_partition,
+       count(*) AS records, coalesce(sum(octet_length(encode(raw))), 0) AS bytes,
+       count(*) / 60.0 AS records_per_s, coalesce(sum(octet_length(encode(raw))), 0) / 60.0 AS bytes_per_s
+FROM m GROUP BY ALL
+"""
+
+SERIES_COUNT_BY_LABEL_SQL = f"""
+WITH s AS (
+  SELECT {Q.SERIES} AS series, {Q.label('job')} AS label_value, epoch_us(ts) AS t, max(value) AS value
+  FROM metric_samples WHERE metric = 'up' GROUP BY ALL
+), {Q.at_steps('s')}
+SELECT make_timestamp(a.step_us) AS step_ts, l.label_value, count(*) AS series_count
+FROM at_steps a JOIN (SELECT DISTINCT series, label_value FROM s) l USING (series)
+GROUP BY ALL
+"""
+
+HEAP_USAGE_OVERLAY_SQL = f"""
+WITH s AS (
+  SELECT {Q.LABELS} AS labels, metric, {Q.SERIES} AS series, epoch_us(ts) AS t, max(value) AS value
+  FROM metric_samples
+  WHERE metric IN ('flink_jobmanager_Status_JVM_Memory_Heap_Used', 'flink_jobmanager_Status_JVM_Memory_Heap_Max')
+  GROUP BY ALL
+), {Q.at_steps('s')}
+SELECT l.labels, make_timestamp(a.step_us) AS step_ts,
+       max(a.value) FILTER (WHERE l.metric = 'flink_jobmanager_Status_JVM_Memory_Heap_Used') AS heap_used,
+       max(a.value) FILTER (WHERE l.metric = 'flink_jobmanager_Status_JVM_Memory_Heap_Max') AS heap_max
+FROM at_steps a JOIN (SELECT DISTINCT series, labels, metric FROM s) l USING (series)
+GROUP BY ALL
+"""
+
+KAFKA_BROKER_TILES_SQL = f"""
+WITH s AS (
+  SELECT {Q.LABELS} AS labels, metric, ts, max(value) AS value
+  FROM metric_samples
+  WHERE metric IN ('kafka_controller_kafkacontroller_activecontrollercount_value',
+                   'kafka_server_replicamanager_partitioncount_value',
+                   'kafka_server_replicamanager_underreplicatedpartitions_value') AND NOT {Q.NAN}
+  GROUP BY ALL
+), last AS (SELECT labels, metric, arg_max(value, ts) AS value FROM s GROUP BY ALL)
+SELECT labels,
+  max(value) FILTER (WHERE metric = 'kafka_controller_kafkacontroller_activecontrollercount_value') AS active_controllers,
+  max(value) FILTER (WHERE metric = 'kafka_server_replicamanager_partitioncount_value') AS partitions,
+  max(value) FILTER (WHERE metric = 'kafka_server_replicamanager_underreplicatedpartitions_value') AS under_replicated
+FROM last GROUP BY labels
+"""
+
+TORCHSERVE_TILES_SQL = f"""
+WITH s AS (
+  SELECT {Q.SERIES} AS series, metric, {Q.label('status')} AS status, ts, max(value) AS value
+  FROM metric_samples
+  WHERE metric IN ('ts_inference_requests_total', 'ts_model_load_count', 'ts_queue_size',
+                   'ts_inference_latency_microseconds') AND NOT {Q.NAN}
+  GROUP BY ALL
+)
+SELECT series, metric,
+  CASE WHEN metric = 'ts_inference_requests_total' AND status = 'success' THEN 'successes'
+       WHEN metric = 'ts_inference_requests_total' AND status = 'error' THEN 'errors'
+       WHEN metric = 'ts_inference_requests_total' THEN 'requests'
+       WHEN metric = 'ts_model_load_count' THEN 'model_loads'
+       WHEN metric = 'ts_queue_size' THEN 'queue_size'
+       ELSE 'latency_us' END AS panel,
+  arg_max(value, ts) AS value
+FROM s GROUP BY ALL
+"""
+
+ERROR_REQUEST_BANDS_SQL = f"""
+WITH s AS (
+  SELECT {Q.SERIES} AS series, ts, max(value) AS value
+  FROM metric_samples
+  WHERE metric = 'ts_inference_requests_total' AND {Q.label('status')} = 'error' AND NOT {Q.NAN}
+  GROUP BY ALL
+), last AS (SELECT series, arg_max(value, ts) AS value FROM s GROUP BY ALL)
+SELECT series, value, CASE WHEN value >= 1 THEN 'red' ELSE 'green' END AS band FROM last
+"""

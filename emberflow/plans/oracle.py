@@ -1,277 +1,28 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""Reference SQL of the jobs, by job name.
 
-Each statement reads the landed tables registered as views under their own names.
-They restate the jobs' semantics directly (range joins, as-of joins, window
-functions) rather than the scalable plans the Spark jobs use, and serve to check
-those jobs on small data.
+Each statement lives beside its job (``plans/<module>.py``) and reads the landed tables
+registered as DuckDB views under their own names.
 """
 
 from __future__ import annotations
 
-# Series identity: metric plus its non-empty labels sorted by name, as text.
-_SERIES = (
-    "metric || '{' || array_to_string(list_transform(list_sort(list_filter(labels, "
-    "lambda l: l.value IS NOT NULL AND l.value <> '')), lambda l: l.name || '=\"' || l.value || '\"'), ',') || '}'"
-)
-_LABELS = (
-    "'{' || array_to_string(list_transform(list_sort(list_filter(labels, "
-    "lambda l: l.value IS NOT NULL AND l.value <> '')), lambda l: l.name || '=\"' || l.value || '\"'), ',') || '}'"
-)
-
-# NaN test that also catches NaNs with a payload (scrapers mark stale series with one).
-_NAN = "(isnan(value) OR lower(CAST(value AS VARCHAR)) = 'nan')"
-
-# Evaluation grid: 2023-12-31 16:00:00 UTC every 60 s up to 2024-01-31 16:00:00 UTC.
-_GRID_START_US = 1704038400 * 1_000_000
-_GRID_STEPS = 44641
-_STEP_US = 60 * 1_000_000
-_LOOKBACK_US = 300 * 1_000_000
-
-
-def _label(name: str) -> str:
-    return (f"(list_filter(labels, lambda l: l.name = '{name}' AND l.value IS NOT NULL "
-            f"AND l.value <> '')[1]).value")
-
-
-SERIES_AT_STEPS_SQL = f"""
-WITH s AS (
-  SELECT {_SERIES} AS series, metric, epoch_us(ts) AS t, max(value) AS value
-  FROM metric_samples GROUP BY ALL
-), span AS (
-  SELECT series, metric, min(t) AS t0, max(t) AS t1 FROM s GROUP BY ALL
-), grid AS (
-  SELECT series, metric, {_GRID_START_US} + k * {_STEP_US} AS step_us
-  FROM span, range({_GRID_STEPS}) r(k)
-  WHERE {_GRID_START_US} + k * {_STEP_US} BETWEEN t0 AND t1 + {_LOOKBACK_US}
-), newest AS (
-  SELECT g.series, g.metric, g.step_us, s.t, s.value
-  FROM grid g ASOF JOIN s ON g.series = s.series AND g.step_us >= s.t
-)
-SELECT series, metric, make_timestamp(step_us) AS step_ts, value
-FROM newest WHERE t > step_us - {_LOOKBACK_US} AND NOT {_NAN}
-"""
-
-SERIES_LAST_VALUE_SQL = f"""
-WITH s AS (
-  SELECT {_SERIES} AS series, metric, ts, max(value) AS value
-  FROM metric_samples WHERE NOT {_NAN} GROUP BY ALL
-)
-SELECT series, metric, max(ts) AS ts, arg_max(value, ts) AS value FROM s GROUP BY ALL
-"""
-
-SELECT_SERIES_SQL = f"""
-SELECT {_SERIES} AS series, ts, max(value) AS value
-FROM metric_samples
-WHERE metric = 'up' AND coalesce({_label('job')}, '') = 'kafka'
-GROUP BY ALL
-"""
-
-COUNTER_RATE_SQL = f"""
-WITH s AS (
-  SELECT {_SERIES} AS series, metric, epoch_us(ts) AS t, max(value) AS value
-  FROM metric_samples
-  WHERE metric IN ('ts_inference_requests_total', 'ts_inference_latency_microseconds',
-                   'ts_model_load_count', 'pg_stat_database_xact_commit',
-                   'pg_stat_database_xact_rollback', 'pg_stat_database_tup_inserted',
-                   'pg_stat_database_tup_updated', 'pg_stat_database_tup_deleted')
-  GROUP BY ALL
-), live AS (
-  SELECT *, lag(t) OVER w AS prev_t, lag(value) OVER w AS prev_v
-  FROM s WHERE NOT {_NAN} WINDOW w AS (PARTITION BY series ORDER BY t)
-), per_step AS (
-  SELECT l.*, {_GRID_START_US} + k * {_STEP_US} AS step_us
-  FROM live l, range({_GRID_STEPS}) r(k)
-  WHERE {_GRID_START_US} + k * {_STEP_US} >= l.t
-    AND {_GRID_START_US} + k * {_STEP_US} < l.t + {_LOOKBACK_US}
-)
-SELECT series, metric, make_timestamp(step_us) AS step_ts,
-       sum(CASE WHEN prev_t > step_us - {_LOOKBACK_US}
-                THEN CASE WHEN value >= prev_v THEN value - prev_v ELSE value END END)
-       / ((max(t) - min(t)) / 1e6) AS rate
-FROM per_step GROUP BY ALL HAVING count(*) >= 2
-"""
-
-GPU_UTILIZATION_PERCENT_SQL = f"""
-SELECT series, ts, value * 100 AS percent FROM (
-  SELECT {_SERIES} AS series, ts, max(value) AS value
-  FROM metric_samples WHERE metric = 'ts_gpu_utilization' GROUP BY ALL
-) WHERE NOT {_NAN}
-"""
-
-SERIES_LEGENDS_SQL = f"""
-SELECT DISTINCT {_SERIES} AS series, metric,
-  CASE metric
-    WHEN 'kafka_topic_partitions' THEN 'Topic: ' || coalesce({_label('topic')}, '')
-    WHEN 'ts_inference_requests_total' THEN 'Model: ' || coalesce({_label('model_name')}, '')
-    WHEN 'ts_model_load_count' THEN 'Model: ' || coalesce({_label('model_name')}, '')
-    WHEN 'flink_jobmanager_job_uptime' THEN 'Job: ' || coalesce({_label('job')}, '')
-    WHEN 'flink_taskmanager_job_task_numRecordsInPerSecond' THEN coalesce({_label('job_name')}, '')
-    WHEN 'ts_gpu_utilization' THEN 'GPU ' || coalesce({_label('gpu_id')}, '')
-  END AS legend
-FROM metric_samples
-WHERE metric IN ('kafka_topic_partitions', 'ts_inference_requests_total', 'ts_model_load_count',
-                 'flink_jobmanager_job_uptime', 'flink_taskmanager_job_task_numRecordsInPerSecond',
-                 'ts_gpu_utilization')
-"""
-
-POSTGRES_STATUS_TILES_SQL = f"""
-WITH s AS (
-  SELECT {_LABELS} AS labels, metric, ts, max(value) AS value
-  FROM metric_samples
-  WHERE metric IN ('pg_stat_database_numbackends', 'pg_database_size_bytes')
-    AND {_label('datname')} = 'sensordata' AND NOT {_NAN}
-  GROUP BY ALL
-), last AS (
-  SELECT labels, metric, arg_max(value, ts) AS value FROM s GROUP BY ALL
-)
-SELECT labels,
-       max(value) FILTER (WHERE metric = 'pg_stat_database_numbackends') AS connections,
-       max(value) FILTER (WHERE metric = 'pg_database_size_bytes') AS size_bytes
-FROM last GROUP BY labels
-"""
-
-INFERENCE_CALL_STATS_SQL = """
-SELECT model, count(*) AS requests,
-       count(*) FILTER (WHERE status = 200) AS successes,
-       count(*) FILTER (WHERE status IS NOT NULL AND status <> 200) AS errors,
-       count(*) FILTER (WHERE status IS NULL) AS timeouts,
-       sum(latency_us) AS latency_us_total, avg(latency_us) AS latency_us_avg
-FROM inference_calls GROUP BY model
-"""
-
-STREAM_THROUGHPUT_SQL = """
-WITH m AS (
-  SELECT DISTINCT topic_partition, msg_offset, broker_ts, raw FROM sensor_messages
-)
-SELECT make_timestamp(epoch_us(broker_ts) // 60000000 * 60000000) AS window_start, topic_partition,
-       count(*) AS records, coalesce(sum(octet_length(encode(raw))), 0) AS bytes,
-       count(*) / 60.0 AS records_per_s, coalesce(sum(octet_length(encode(raw))), 0) / 60.0 AS bytes_per_s
-FROM m GROUP BY ALL
-"""
-
-def _nan(col: str) -> str:
-    return f"(isnan({col}) OR lower(CAST({col} AS VARCHAR)) = 'nan')"
-
-
-_RISK = (f"((temperature > 35 AND NOT {_nan('temperature')} AND humidity < 40 AND NOT {_nan('humidity')})"
-         f" OR (smoke > 0.7 AND NOT {_nan('smoke')}))")
-
-RULES_OVER_STORED_READINGS_SQL = f"""
-SELECT id, device_id, "timestamp", {_RISK} AS is_fire_risk,
-  (temperature > 60 AND NOT {_nan('temperature')}) OR (smoke > 0.8 AND NOT {_nan('smoke')}) AS is_abnormal,
-  CASE WHEN {_RISK} THEN 'HIGH' ELSE 'NORMAL' END AS alert_level
-FROM sensor_rows
-"""
-
-IMAGE_REQUESTS_SQL = """
-SELECT path, length, '{"data":["' || to_base64(content) || '"],"threshold":0.25}' AS request
-FROM image_files
-WHERE lower(path) LIKE '%.jpg' OR lower(path) LIKE '%.jpeg'
-"""
-
-# Newest sample at each step per series, as a reusable CTE body over samples `s`.
-def _at_steps(source: str) -> str:
-    return f"""
-  span AS (SELECT series, min(t) AS t0, max(t) AS t1 FROM {source} GROUP BY ALL),
-  grid AS (
-    SELECT series, {_GRID_START_US} + k * {_STEP_US} AS step_us
-    FROM span, range({_GRID_STEPS}) r(k)
-    WHERE {_GRID_START_US} + k * {_STEP_US} BETWEEN t0 AND t1 + {_LOOKBACK_US}
-  ),
-  newest AS (
-    SELECT g.series, g.step_us, x.t, x.value
-    FROM grid g ASOF JOIN {source} x ON g.series = x.series AND g.step_us >= x.t
-  ),
-  at_steps AS (
-    SELECT series, step_us, value FROM newest
-    WHERE t > step_us - {_LOOKBACK_US} AND NOT {_NAN}
-  )"""
-
-
-SERIES_COUNT_BY_LABEL_SQL = f"""
-WITH s AS (
-  SELECT {_SERIES} AS series, {_label('job')} AS label_value, epoch_us(ts) AS t, max(value) AS value
-  FROM metric_samples WHERE metric = 'up' GROUP BY ALL
-), {_at_steps('s')}
-SELECT make_timestamp(a.step_us) AS step_ts, l.label_value, count(*) AS series_count
-FROM at_steps a JOIN (SELECT DISTINCT series, label_value FROM s) l USING (series)
-GROUP BY ALL
-"""
-
-HEAP_USAGE_OVERLAY_SQL = f"""
-WITH s AS (
-  SELECT {_LABELS} AS labels, metric, {_SERIES} AS series, epoch_us(ts) AS t, max(value) AS value
-  FROM metric_samples
-  WHERE metric IN ('flink_jobmanager_Status_JVM_Memory_Heap_Used', 'flink_jobmanager_Status_JVM_Memory_Heap_Max')
-  GROUP BY ALL
-), {_at_steps('s')}
-SELECT l.labels, make_timestamp(a.step_us) AS step_ts,
-       max(a.value) FILTER (WHERE l.metric = 'flink_jobmanager_Status_JVM_Memory_Heap_Used') AS heap_used,
-       max(a.value) FILTER (WHERE l.metric = 'flink_jobmanager_Status_JVM_Memory_Heap_Max') AS heap_max
-FROM at_steps a JOIN (SELECT DISTINCT series, labels, metric FROM s) l USING (series)
-GROUP BY ALL
-"""
-
-KAFKA_BROKER_TILES_SQL = f"""
-WITH s AS (
-  SELECT {_LABELS} AS labels, metric, ts, max(value) AS value
-  FROM metric_samples
-  WHERE metric IN ('kafka_controller_kafkacontroller_activecontrollercount_value',
-                   'kafka_server_replicamanager_partitioncount_value',
-                   'kafka_server_replicamanager_underreplicatedpartitions_value') AND NOT {_NAN}
-  GROUP BY ALL
-), last AS (SELECT labels, metric, arg_max(value, ts) AS value FROM s GROUP BY ALL)
-SELECT labels,
-  max(value) FILTER (WHERE metric = 'kafka_controller_kafkacontroller_activecontrollercount_value') AS active_controllers,
-  max(value) FILTER (WHERE metric = 'kafka_server_replicamanager_partitioncount_value') AS partitions,
-  max(value) FILTER (WHERE metric = 'kafka_server_replicamanager_underreplicatedpartitions_value') AS under_replicated
-FROM last GROUP BY labels
-"""
-
-TORCHSERVE_TILES_SQL = f"""
-WITH s AS (
-  SELECT {_SERIES} AS series, metric, {_label('status')} AS status, ts, max(value) AS value
-  FROM metric_samples
-  WHERE metric IN ('ts_inference_requests_total', 'ts_model_load_count', 'ts_queue_size',
-                   'ts_inference_latency_microseconds') AND NOT {_NAN}
-  GROUP BY ALL
-)
-SELECT series, metric,
-  CASE WHEN metric = 'ts_inference_requests_total' AND status = 'success' THEN 'successes'
-       WHEN metric = 'ts_inference_requests_total' AND status = 'error' THEN 'errors'
-       WHEN metric = 'ts_inference_requests_total' THEN 'requests'
-       WHEN metric = 'ts_model_load_count' THEN 'model_loads'
-       WHEN metric = 'ts_queue_size' THEN 'queue_size'
-       ELSE 'latency_us' END AS panel,
-  arg_max(value, ts) AS value
-FROM s GROUP BY ALL
-"""
-
-ERROR_REQUEST_BANDS_SQL = f"""
-WITH s AS (
-  SELECT {_SERIES} AS series, ts, max(value) AS value
-  FROM metric_samples
-  WHERE metric = 'ts_inference_requests_total' AND {_label('status')} = 'error' AND NOT {_NAN}
-  GROUP BY ALL
-), last AS (SELECT series, arg_max(value, ts) AS value FROM s GROUP BY ALL)
-SELECT series, value, CASE WHEN value >= 1 THEN 'red' ELSE 'green' END AS band FROM last
-"""
+from emberflow.plans import detection, images, monitoring, scoring
 
 ORACLE_SQL: dict[str, str] = {
-    "series_at_steps": SERIES_AT_STEPS_SQL,
-    "series_last_value": SERIES_LAST_VALUE_SQL,
-    "select_series": SELECT_SERIES_SQL,
-    "counter_rate": COUNTER_RATE_SQL,
-    "gpu_utilization_percent": GPU_UTILIZATION_PERCENT_SQL,
-    "series_legends": SERIES_LEGENDS_SQL,
-    "postgres_status_tiles": POSTGRES_STATUS_TILES_SQL,
-    "inference_call_stats": INFERENCE_CALL_STATS_SQL,
-    "stream_throughput": STREAM_THROUGHPUT_SQL,
-    "rules_over_stored_readings": RULES_OVER_STORED_READINGS_SQL,
-    "image_requests": IMAGE_REQUESTS_SQL,
-    "series_count_by_label": SERIES_COUNT_BY_LABEL_SQL,
-    "heap_usage_overlay": HEAP_USAGE_OVERLAY_SQL,
-    "kafka_broker_tiles": KAFKA_BROKER_TILES_SQL,
-    "torchserve_tiles": TORCHSERVE_TILES_SQL,
-    "error_request_bands": ERROR_REQUEST_BANDS_SQL,
+    "series_at_steps": monitoring.SERIES_AT_STEPS_SQL,
+    "series_last_value": monitoring.SERIES_LAST_VALUE_SQL,
+    "select_series": monitoring.SELECT_SERIES_SQL,
+    "counter_rate": monitoring.COUNTER_RATE_SQL,
+    "gpu_utilization_percent": monitoring.GPU_UTILIZATION_PERCENT_SQL,
+    "series_legends": monitoring.SERIES_LEGENDS_SQL,
+    "postgres_status_tiles": monitoring.POSTGRES_STATUS_TILES_SQL,
+    "stream_throughput": monitoring.STREAM_THROUGHPUT_SQL,
+    "series_count_by_label": monitoring.SERIES_COUNT_BY_LABEL_SQL,
+    "heap_usage_overlay": monitoring.HEAP_USAGE_OVERLAY_SQL,
+    "kafka_broker_tiles": monitoring.KAFKA_BROKER_TILES_SQL,
+    "torchserve_tiles": monitoring.TORCHSERVE_TILES_SQL,
+    "error_request_bands": monitoring.ERROR_REQUEST_BANDS_SQL,
+    "inference_call_stats": scoring.INFERENCE_CALL_STATS_SQL,
+    "rules_over_stored_readings": detection.RULES_OVER_STORED_READINGS_SQL,
+    "image_requests": images.IMAGE_REQUESTS_SQL,
 }

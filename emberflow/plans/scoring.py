@@ -200,3 +200,14 @@ def inference_latency_percentiles(spark: SparkSession, data_dir: str,
     )
     names = [f"p{round(p * 100)}_us" for p in percentages]
     return grouped.select("model", "hour", "calls", *[F.col("p")[i].alias(n) for i, n in enumerate(names)])
+
+
+# Reference SQL (DuckDB) stating what jobs of this module return.
+INFERENCE_CALL_STATS_SQL = """
+SELECT model, count(*) AS requests,
+       count(*) FILTER (WHERE status = 200) AS successes,
+       count(*) FILTER (WHERE status IS NOT NULL AND status <> 200) AS errors,
+       count(*) FILTER (WHERE status IS NULL) AS timeouts,
+       sum(latency_us) AS latency_us_total, avg(latency_us) AS latency_us_avg
+FROM inference_calls GROUP BY model
+"""
