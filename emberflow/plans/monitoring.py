@@ -71,10 +71,13 @@ def samples(spark: SparkSession, data_dir: str, metrics: tuple[str, ...] | None
 
 
 def _legend(metric_templates: dict[str, str]):
+    """Legend of a sample's series: its metric's ``{{label}}`` template filled in
+    (a template without placeholders is a fixed name)."""
     legend = None
     for metric, template in metric_templates.items():
         text = M.render_legend(template, F.col("labels"))
-        legend = F.when(F.col("metric") == metric, text) if legend is None else legend.when(F.col("metric") == metric, text)
+        cond = F.col("metric") == metric
+        legend = F.when(cond, text) if legend is None else legend.when(cond, text)
     return legend
 
 
@@ -188,24 +191,14 @@ def kafka_broker_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.pivot_last_values(df, ["labels_key"], trio).withColumnRenamed("labels_key", "labels")
 
 
-def _legended_steps(spark: SparkSession, data_dir: str, templates: dict[str, object],
+def _legended_steps(spark: SparkSession, data_dir: str, templates: dict[str, str],
                     grid: M.StepGrid) -> DataFrame:
-    df = samples(spark, data_dir, tuple(templates))
-    legend = None
-    for metric, template in templates.items():
-        text = F.lit(template.text) if isinstance(template, _Fixed) else M.render_legend(template, F.col("labels"))
-        cond = F.col("metric") == metric
-        legend = F.when(cond, text) if legend is None else legend.when(cond, text)
-    df = df.withColumn("legend", legend)
+    """Values at steps of the templates' metrics, each series named by its template."""
+    df = samples(spark, data_dir, tuple(templates)).withColumn("legend", _legend(templates))
     vals = M.values_at_steps(df, ["series", "metric", "legend"], grid)
     return vals.select("series", "metric", "step_ts", "legend", "value")
 
 
-class _Fixed:
-    def __init__(self, text: str):
-        self.text = text
-
-
 def kafka_topic_rates(spark: SparkSession, data_dir: str, grid: M.StepGrid = M.DEFAULT_GRID) -> DataFrame:
     """Message-in and byte-out one-minute rates per series and step, legended by topic."""
     return _legended_steps(spark, data_dir, {
@@ -227,7 +220,7 @@ def flink_job_panels(spark: SparkSession, data_dir: str, grid: M.StepGrid = M.DE
     """Records in per second per task and the job manager's CPU load at each step."""
     return _legended_steps(spark, data_dir, {
         "flink_taskmanager_job_task_numRecordsInPerSecond": "{{job_name}}",
-        "flink_jobmanager_Status_JVM_CPU_Load": _Fixed(JVM_CPU_LEGEND),
+        "flink_jobmanager_Status_JVM_CPU_Load": JVM_CPU_LEGEND,
     }, grid)
 
 
