@@ -29,6 +29,7 @@ __all__ = [
     "inference_call_stats",
     "reply_shape_counts",
     "inference_latency_percentiles",
+    "detector_call_gaps",
 ]
 
 
@@ -202,6 +203,25 @@ def inference_latency_percentiles(spark: SparkSession, data_dir: str,
     return grouped.select("model", "hour", "calls", *[F.col("p")[i].alias(n) for i, n in enumerate(names)])
 
 
+
+def detector_call_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records where triage and the detector's call log disagree.
+
+    One row per record that is abnormal but was never sent to the detector
+    ('abnormal_not_called'), or was sent without being abnormal ('called_not_abnormal'),
+    with the number of recorded calls. Both sides are keyed by record, so the full
+    outer join shuffles each once.
+    """
+    abnormal = abnormal_readings(spark, data_dir).select(*R.MESSAGE_KEY, F.lit(True).alias("abnormal"))
+    calls = read_table(spark, data_dir, "inference_calls").filter(
+        (F.col("model") == "fire_detector") & F.col("topic_partition").isNotNull() & F.col("msg_offset").isNotNull()
+    ).groupBy(*R.MESSAGE_KEY).agg(F.count(F.lit(1)).alias("calls"))
+    joined = abnormal.join(calls, R.MESSAGE_KEY, "full_outer")
+    issue = (F.when(F.col("abnormal") & F.col("calls").isNull(), F.lit("abnormal_not_called"))
+             .when(F.col("abnormal").isNull() & F.col("calls").isNotNull(), F.lit("called_not_abnormal")))
+    gaps = joined.select(*R.MESSAGE_KEY, issue.alias("issue"), F.coalesce(F.col("calls"), F.lit(0)).alias("calls"))
+    return gaps.filter(F.col("issue").isNotNull())
+
 # Reference SQL (DuckDB) stating what jobs of this module return.
 INFERENCE_CALL_STATS_SQL = """
 SELECT model, count(*) AS requests,

@@ -69,3 +69,21 @@ def test_duplicate_landing_report(spark, data_dir):
     got = {(g.topic_partition, g.day): [g.landed_rows, g.records, g.extra_copies, g.resent_records]
            for g in ingest.duplicate_landing_report(spark, data_dir).collect()}
     assert got == exp
+
+
+def test_detector_call_gaps(spark, data_dir):
+    from emberflow.plans import scoring as PS
+    abnormal = set()
+    for r in B.distinct(read_rows(data_dir, "sensor_messages")):
+        rd, err = B.parse_reading(r["raw"])
+        if not err and B.is_abnormal(rd):
+            abnormal.add((r["topic_partition"], r["msg_offset"]))
+    calls = {}
+    for c in read_rows(data_dir, "inference_calls"):
+        if c["model"] == "fire_detector" and c["topic_partition"] is not None and c["msg_offset"] is not None:
+            k = (c["topic_partition"], c["msg_offset"])
+            calls[k] = calls.get(k, 0) + 1
+    exp = {k: ("abnormal_not_called", 0) for k in abnormal if k not in calls}
+    exp.update({k: ("called_not_abnormal", n) for k, n in calls.items() if k not in abnormal})
+    got = {(g.topic_partition, g.msg_offset): (g.issue, g.calls) for g in PS.detector_call_gaps(spark, data_dir).collect()}
+    assert got == exp
