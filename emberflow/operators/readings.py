@@ -89,8 +89,13 @@ def by_record(messages: DataFrame) -> DataFrame:
     """
     if messages.isStreaming:
         return messages
-    parallelism = messages.sparkSession.sparkContext.defaultParallelism
-    if messages.rdd.getNumPartitions() >= parallelism:
+    try:
+        parallelism = messages.sparkSession.sparkContext.defaultParallelism
+        partitions = messages.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) parse in place.
+        return messages
+    if partitions >= parallelism:
         return messages
     return messages.repartition(parallelism)
 
