@@ -25,7 +25,8 @@ __all__ = [
 
 
 def messages(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
-    """Landed records (key, raw text and ``extra`` columns), partitioned by record."""
+    """Landed records (key, raw text and ``extra`` columns), spread over the cluster
+    when the table scans in too few partitions (see ``by_record``)."""
     table = read_table(spark, data_dir, "sensor_messages")
     return R.by_record(table.select(*R.MESSAGE_KEY, "raw", *extra))
 
