@@ -36,6 +36,7 @@ __all__ = [
     "relabel_jmx_beans",
     "jmx_broker_tiles",
     "stream_throughput",
+    "stale_series_report",
 ]
 
 # Counters whose per-second rate the panels show.
@@ -270,6 +271,24 @@ def stream_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     return _throughput(one)
 
 
+
+def stale_series_report(spark: SparkSession, data_dir: str, grid: M.StepGrid = M.DEFAULT_GRID) -> DataFrame:
+    """Which series were still reporting at the end of the range.
+
+    For every series: its newest sample at or before the range end, and a status:
+    'stale_marker' when that sample is the NaN a scraper writes for a vanished series,
+    'silent' when it is older than the lookback, else 'live'. Columns: series, metric,
+    last_ts, last_value, status.
+    """
+    end = F.lit(grid.end).cast("timestamp")
+    df = samples(spark, data_dir).filter(F.col("ts") <= end)
+    newest = df.groupBy("series", "metric").agg(F.max(F.struct("ts", "value")).alias("s"))
+    age_s = (F.unix_micros(end) - F.unix_micros(F.col("s.ts"))) / F.lit(1e6)
+    status = (F.when(F.isnan(F.col("s.value")), F.lit("stale_marker"))
+              .when(age_s >= grid.lookback_s, F.lit("silent")).otherwise(F.lit("live")))
+    return newest.select("series", "metric", F.col("s.ts").alias("last_ts"),
+                         F.col("s.value").alias("last_value"), status.alias("status"))
+
 # Reference SQL (DuckDB) stating what jobs of this module return.
 SERIES_AT_STEPS_SQL = f"""
 WITH s AS (

@@ -87,3 +87,28 @@ def test_detector_call_gaps(spark, data_dir):
     exp.update({k: ("called_not_abnormal", n) for k, n in calls.items() if k not in abnormal})
     got = {(g.topic_partition, g.msg_offset): (g.issue, g.calls) for g in PS.detector_call_gaps(spark, data_dir).collect()}
     assert got == exp
+
+
+def test_stale_series_report(spark, data_dir):
+    from emberflow.operators.metrics import DEFAULT_GRID
+    from emberflow.plans import monitoring
+    end = DEFAULT_GRID.end
+    newest = {}
+    for r in read_rows(data_dir, "metric_samples"):
+        if r["ts"] > end:
+            continue
+        kept = sorted((l["name"], l["value"]) for l in r["labels"] if l["value"])
+        series = r["metric"] + "{" + ",".join(f'{k}="{v}"' for k, v in kept) + "}"
+        key = (r["ts"], float("inf") if r["value"] != r["value"] else r["value"])
+        if series not in newest or key > newest[series][0]:
+            newest[series] = (key, r["value"])
+    got = {g.series: g for g in monitoring.stale_series_report(spark, data_dir).collect()}
+    assert set(got) == set(newest)
+    for series, ((ts, _), value) in newest.items():
+        g = got[series]
+        assert g.last_ts.timestamp() == ts.timestamp()
+        if value != value:
+            assert g.status == "stale_marker"
+        else:
+            assert g.last_value == value
+            assert g.status == ("silent" if (end - ts).total_seconds() >= 300 else "live")
