@@ -155,7 +155,8 @@ def chain_results(messages: DataFrame, scorer: S.Scorer, now=None, concurrency:
     none = F.lit(None).cast("string")
     as_result = stored.withColumns({"timestamp": F.col("rule_timestamp"), "error": none, "original_data": none})
     payload = F.when(F.col("is_fire_risk"), rule_message())
-    scored = as_result.withColumn("reply", S.score(payload, scorer, concurrency))
+    scored = as_result.select(*R.MESSAGE_KEY, "id", "device_id", "rule_timestamp", "is_fire_risk", "alert_level",
+                              S.score(payload, scorer, concurrency).alias("reply"))
     if durable:
         scored = materialize(scored, "chain-replies")
     scored = with_exact_json(scored, "reply", "reply_json")
