@@ -94,20 +94,29 @@ def select_series(spark: SparkSession, data_dir: str, name: str = "up",
     return M.distinct_samples(df, ["series"])
 
 
+def _with_metric(df: DataFrame) -> DataFrame:
+    """The metric name, recovered from the series text after aggregating by series only
+    (metric names cannot contain '{'), so shuffles carry one key string, not two."""
+    return df.withColumn("metric", F.substring_index(F.col("series"), "{", 1))
+
+
 def series_at_steps(spark: SparkSession, data_dir: str, grid: M.StepGrid = M.DEFAULT_GRID) -> DataFrame:
     """Every series evaluated at regular steps (newest sample within the lookback)."""
-    return M.values_at_steps(samples(spark, data_dir), ["series", "metric"], grid)
+    vals = M.values_at_steps(samples(spark, data_dir), ["series"], grid)
+    return _with_metric(vals).select("series", "metric", "step_ts", "value")
 
 
 def series_last_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series reduced to its newest non-NaN sample."""
-    return M.last_values(samples(spark, data_dir), ["series", "metric"]).select("series", "metric", "ts", "value")
+    last = M.last_values(samples(spark, data_dir), ["series"])
+    return _with_metric(last).select("series", "metric", "ts", "value")
 
 
 def counter_rate(spark: SparkSession, data_dir: str, metrics: tuple[str, ...] = COUNTER_METRICS,
                  grid: M.StepGrid = M.DEFAULT_GRID) -> DataFrame:
     """Per-second increase of counters over the lookback at each step, across resets."""
-    return M.rates_at_steps(samples(spark, data_dir, metrics), ["series", "metric"], grid)
+    rates = M.rates_at_steps(samples(spark, data_dir, metrics), ["series"], grid)
+    return _with_metric(rates).select("series", "metric", "step_ts", "rate")
 
 
 def series_count_by_label(spark: SparkSession, data_dir: str, name: str = "up", label: str = "job",
