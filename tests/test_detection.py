@@ -159,3 +159,18 @@ def test_messages_write_non_finite_measures_bare(spark):
     assert first["humidity"] == float("-inf") and first["device_id"] is None and first["timestamp"] == ""
     assert "NaN" in out[0] and '"NaN"' not in out[0]
     assert json.loads(out[1])["is_fire_risk"] is True
+
+
+def test_detection_counts_per_hour(spark, data_dir):
+    import datetime
+    exp = {}
+    for r in B.distinct(read_rows(data_dir, "sensor_messages")):
+        hour = r["broker_ts"].astimezone(datetime.timezone.utc).replace(minute=0, second=0, microsecond=0)
+        rd, err = B.parse_reading(r["raw"])
+        e = exp.setdefault(hour.timestamp(), [0, 0, 0])
+        e[0] += 1
+        e[1] += 1 if err else 0
+        e[2] += 1 if not err and B.is_risk(rd) else 0
+    got = {g.window_start.timestamp(): [g.events, g.errors, g.fire_risks]
+           for g in detection.detection_counts_per_window(spark, data_dir).collect()}
+    assert got == exp

@@ -96,3 +96,14 @@ def test_payload_envelopes(spark, data_dir):
                "device_id": "device_%03d" % p["device_no"], **body}
         assert got[p["payload_id"]] == exp
     assert len(got) == n
+
+
+def test_reject_counts_per_day(spark, data_dir):
+    exp = {}
+    for r in B.distinct(read_rows(data_dir, "sensor_messages")):
+        reason, _ = B.ingest_reason(r["raw"])
+        if reason:
+            key = (r["broker_ts"].astimezone(datetime.timezone.utc).date(), reason)
+            exp[key] = exp.get(key, 0) + 1
+    got = {(g.day, g.reason): g.rejects for g in ingest.reject_counts_by_reason(spark, data_dir).collect()}
+    assert got == exp
