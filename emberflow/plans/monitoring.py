@@ -474,3 +474,77 @@ WITH s AS (
 ), last AS (SELECT series, arg_max(value, ts) AS value FROM s GROUP BY ALL)
 SELECT series, value, CASE WHEN value >= 1 THEN 'red' ELSE 'green' END AS band FROM last
 """
+
+
+def _pivot_steps_sql(metrics: dict[str, str], where: str = "TRUE") -> str:
+    names = ", ".join(f"'{m}'" for m in metrics)
+    cols = ",\n       ".join(f"max(a.value) FILTER (WHERE l.metric = '{m}') AS {out}" for m, out in metrics.items())
+    return f"""
+WITH s AS (
+  SELECT {Q.LABELS} AS labels, metric, {Q.SERIES} AS series, epoch_us(ts) AS t, max(value) AS value
+  FROM metric_samples WHERE metric IN ({names}) AND {where}
+  GROUP BY ALL
+), {Q.at_steps('s')}
+SELECT l.labels, make_timestamp(a.step_us) AS step_ts,
+       {cols}
+FROM at_steps a JOIN (SELECT DISTINCT series, labels, metric FROM s) l USING (series)
+GROUP BY ALL
+"""
+
+
+def _legend_steps_sql(legends: dict[str, str]) -> str:
+    names = ", ".join(f"'{m}'" for m in legends)
+    cases = "\n    ".join(f"WHEN '{m}' THEN {expr}" for m, expr in legends.items())
+    return f"""
+WITH s AS (
+  SELECT {Q.SERIES} AS series, metric,
+  CASE metric
+    {cases}
+  END AS legend, epoch_us(ts) AS t, max(value) AS value
+  FROM metric_samples WHERE metric IN ({names})
+  GROUP BY ALL
+), {Q.at_steps('s')}
+SELECT a.series, l.metric, make_timestamp(a.step_us) AS step_ts, l.legend, a.value
+FROM at_steps a JOIN (SELECT DISTINCT series, metric, legend FROM s) l USING (series)
+"""
+
+
+POSTGRES_ROW_CHANGES_SQL = _pivot_steps_sql(
+    {"pg_stat_database_tup_inserted": "inserted", "pg_stat_database_tup_updated": "updated",
+     "pg_stat_database_tup_deleted": "deleted"}, f"{Q.label('datname')} = 'sensordata'")
+
+BROKER_HOST_RESOURCES_SQL = _pivot_steps_sql(
+    {"java_lang_operatingsystem_processcpuload": "cpu_load",
+     "java_lang_operatingsystem_freephysicalmemorysize": "free_memory",
+     "java_lang_operatingsystem_totalphysicalmemorysize": "total_memory"})
+
+KAFKA_TOPIC_RATES_SQL = _legend_steps_sql({
+    "kafka_server_brokertopicmetrics_messagesinpersec_oneminuterate": f"coalesce({Q.label('topic')}, '')",
+    "kafka_server_brokertopicmetrics_bytesoutpersec_oneminuterate": f"coalesce({Q.label('topic')}, '')",
+})
+
+FLINK_JOB_PANELS_SQL = _legend_steps_sql({
+    "flink_taskmanager_job_task_numRecordsInPerSecond": f"coalesce({Q.label('job_name')}, '')",
+    "flink_jobmanager_Status_JVM_CPU_Load": f"'{JVM_CPU_LEGEND}'",
+})
+
+STACK_OVERVIEW_PANELS_SQL = _legend_steps_sql({
+    "flink_jobmanager_job_uptime": f"'Job: ' || coalesce({Q.label('job')}, '')",
+    "kafka_topic_partitions": f"'Topic: ' || coalesce({Q.label('topic')}, '')",
+    "ts_inference_requests_total": f"'Model: ' || coalesce({Q.label('model_name')}, '')",
+    "ts_model_load_count": f"'Model: ' || coalesce({Q.label('model_name')}, '')",
+})
+
+SERVICE_HEALTH_STATUS_SQL = f"""
+WITH s AS (
+  SELECT {Q.SERIES} AS series, {Q.label('job')} AS job, ts, max(value) AS value
+  FROM metric_samples WHERE metric = 'up' GROUP BY ALL
+), last AS (
+  SELECT series, job, arg_max(value, ts) AS value FROM s WHERE NOT {Q.NAN} GROUP BY ALL
+), wanted AS (
+  SELECT unnest(['flink_jobmanager', 'flink_taskmanager', 'kafka', 'torchserve', 'postgres']) AS job
+)
+SELECT w.job, l.series, l.value,
+       CASE WHEN l.series IS NULL THEN 'unknown' WHEN l.value = 1 THEN 'running' ELSE 'down' END AS status
+FROM wanted w LEFT JOIN last l USING (job)
+"""

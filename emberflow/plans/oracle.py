@@ -22,6 +22,12 @@ ORACLE_SQL: dict[str, str] = {
     "kafka_broker_tiles": monitoring.KAFKA_BROKER_TILES_SQL,
     "torchserve_tiles": monitoring.TORCHSERVE_TILES_SQL,
     "error_request_bands": monitoring.ERROR_REQUEST_BANDS_SQL,
+    "postgres_row_changes": monitoring.POSTGRES_ROW_CHANGES_SQL,
+    "broker_host_resources": monitoring.BROKER_HOST_RESOURCES_SQL,
+    "kafka_topic_rates": monitoring.KAFKA_TOPIC_RATES_SQL,
+    "flink_job_panels": monitoring.FLINK_JOB_PANELS_SQL,
+    "stack_overview_panels": monitoring.STACK_OVERVIEW_PANELS_SQL,
+    "service_health_status": monitoring.SERVICE_HEALTH_STATUS_SQL,
     "inference_call_stats": scoring.INFERENCE_CALL_STATS_SQL,
     "rules_over_stored_readings": detection.RULES_OVER_STORED_READINGS_SQL,
     "image_requests": images.IMAGE_REQUESTS_SQL,
