@@ -548,3 +548,74 @@ SELECT w.job, l.series, l.value,
        CASE WHEN l.series IS NULL THEN 'unknown' WHEN l.value = 1 THEN 'running' ELSE 'down' END AS status
 FROM wanted w LEFT JOIN last l USING (job)
 """
+
+POSTGRES_TRANSACTION_RATES_SQL = f"""
+WITH s AS (
+  SELECT {Q.LABELS} AS labels, metric, {Q.SERIES} AS series, epoch_us(ts) AS t, max(value) AS value
+  FROM metric_samples
+  WHERE metric IN ('pg_stat_database_xact_commit', 'pg_stat_database_xact_rollback')
+    AND {Q.label('datname')} = 'sensordata'
+  GROUP BY ALL
+), live AS (
+  SELECT *, lag(t) OVER w AS prev_t, lag(value) OVER w AS prev_v
+  FROM s WHERE NOT {Q.NAN} WINDOW w AS (PARTITION BY series ORDER BY t)
+), per_step AS (
+  SELECT l.*, {Q.GRID_START_US} + k * {Q.STEP_US} AS step_us
+  FROM live l, range({Q.GRID_STEPS}) r(k)
+  WHERE {Q.GRID_START_US} + k * {Q.STEP_US} >= l.t AND {Q.GRID_START_US} + k * {Q.STEP_US} < l.t + {Q.LOOKBACK_US}
+), rates AS (
+  SELECT labels, metric, step_us,
+         sum(CASE WHEN prev_t > step_us - {Q.LOOKBACK_US}
+                  THEN CASE WHEN value >= prev_v THEN value - prev_v ELSE value END END)
+         / ((max(t) - min(t)) / 1e6) AS rate
+  FROM per_step GROUP BY ALL HAVING count(*) >= 2
+)
+SELECT labels, make_timestamp(step_us) AS step_ts,
+       max(rate) FILTER (WHERE metric = 'pg_stat_database_xact_commit') AS commit_rate,
+       max(rate) FILTER (WHERE metric = 'pg_stat_database_xact_rollback') AS rollback_rate
+FROM rates GROUP BY ALL
+"""
+
+RELABEL_JMX_BEANS_SQL = r"""
+WITH b AS (
+  SELECT *, split_part(bean, '<', 1) IN ('kafka.server', 'kafka.controller', 'kafka.network', 'kafka.log',
+                                         'java.lang', 'java.nio') AS allowed
+  FROM jmx_beans
+), named AS (
+  SELECT scrape_ts, instance, bean, value,
+    CASE
+      WHEN regexp_full_match(bean, 'kafka.(\w+)<type=(.+), name=(.+)><>([a-z-]+)')
+        THEN 'kafka_' || regexp_extract(bean, '^kafka.(\w+)<type=(.+), name=(.+)><>([a-z-]+)$', 1) || '_'
+                      || regexp_extract(bean, '^kafka.(\w+)<type=(.+), name=(.+)><>([a-z-]+)$', 4)
+      WHEN regexp_full_match(bean, 'kafka.(\w+)<type=(.+)><>([a-z-]+)')
+        THEN 'kafka_' || regexp_extract(bean, '^kafka.(\w+)<type=(.+)><>([a-z-]+)$', 1) || '_'
+                      || regexp_extract(bean, '^kafka.(\w+)<type=(.+)><>([a-z-]+)$', 3)
+      WHEN regexp_full_match(bean, 'java.lang<type=OperatingSystem><>(\w+)')
+        THEN 'java_lang_OperatingSystem_' || regexp_extract(bean, '^java.lang<type=OperatingSystem><>(\w+)$', 1)
+      WHEN regexp_full_match(bean, 'java.lang<type=Runtime><>Uptime') THEN 'java_lang_Runtime_Uptime'
+    END AS raw_name,
+    CASE
+      WHEN regexp_full_match(bean, 'kafka.(\w+)<type=(.+), name=(.+)><>([a-z-]+)')
+        THEN regexp_extract(bean, '^kafka.(\w+)<type=(.+), name=(.+)><>([a-z-]+)$', 2)
+      WHEN regexp_full_match(bean, 'kafka.(\w+)<type=(.+)><>([a-z-]+)')
+        THEN regexp_extract(bean, '^kafka.(\w+)<type=(.+)><>([a-z-]+)$', 2)
+    END AS label_type,
+    CASE
+      WHEN regexp_full_match(bean, 'kafka.(\w+)<type=(.+), name=(.+)><>([a-z-]+)')
+        THEN regexp_extract(bean, '^kafka.(\w+)<type=(.+), name=(.+)><>([a-z-]+)$', 3)
+    END AS label_name
+  FROM b WHERE allowed
+)
+SELECT scrape_ts, instance, bean, regexp_replace(lower(raw_name), '[^a-zA-Z0-9_:]', '_', 'g') AS metric,
+       label_type, label_name, value
+FROM named WHERE raw_name IS NOT NULL
+"""
+
+JMX_BROKER_TILES_SQL = f"""
+WITH r AS ({RELABEL_JMX_BEANS_SQL}), live AS (
+  SELECT instance, metric, label_type, label_name, scrape_ts, max(value) AS value
+  FROM r WHERE NOT {Q.NAN} GROUP BY ALL
+)
+SELECT instance, metric, label_type, label_name, max(scrape_ts) AS scrape_ts, arg_max(value, scrape_ts) AS value
+FROM live GROUP BY ALL
+"""

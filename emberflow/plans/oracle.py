@@ -28,6 +28,9 @@ ORACLE_SQL: dict[str, str] = {
     "flink_job_panels": monitoring.FLINK_JOB_PANELS_SQL,
     "stack_overview_panels": monitoring.STACK_OVERVIEW_PANELS_SQL,
     "service_health_status": monitoring.SERVICE_HEALTH_STATUS_SQL,
+    "postgres_transaction_rates": monitoring.POSTGRES_TRANSACTION_RATES_SQL,
+    "relabel_jmx_beans": monitoring.RELABEL_JMX_BEANS_SQL,
+    "jmx_broker_tiles": monitoring.JMX_BROKER_TILES_SQL,
     "inference_call_stats": scoring.INFERENCE_CALL_STATS_SQL,
     "rules_over_stored_readings": detection.RULES_OVER_STORED_READINGS_SQL,
     "image_requests": images.IMAGE_REQUESTS_SQL,

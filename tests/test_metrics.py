@@ -35,6 +35,9 @@ JOBS = {
     "flink_job_panels": monitoring.flink_job_panels,
     "stack_overview_panels": monitoring.stack_overview_panels,
     "service_health_status": monitoring.service_health_status,
+    "postgres_transaction_rates": monitoring.postgres_transaction_rates,
+    "relabel_jmx_beans": monitoring.relabel_jmx_beans,
+    "jmx_broker_tiles": monitoring.jmx_broker_tiles,
 }
 
 
@@ -54,7 +57,7 @@ def _norm(v):
 def test_against_reference_sql(spark, data_dir, name):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ("metric_samples", "inference_calls", "sensor_messages", "sensor_rows", "image_files"):
+    for t in ("metric_samples", "inference_calls", "sensor_messages", "sensor_rows", "image_files", "jmx_beans"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     exp = con.execute(ORACLE_SQL[name]).fetchall()
     cols = [c[0] for c in con.description]
