@@ -57,3 +57,12 @@ SELECT path, length, '{"data":["' || to_base64(content) || '"],"threshold":0.25}
 FROM image_files
 WHERE lower(path) LIKE '%.jpg' OR lower(path) LIKE '%.jpeg'
 """
+
+
+# Reference SQL (DuckDB) stating what jobs of this module return.
+CLASS_DICTIONARY_ROWS_SQL = """
+WITH d AS (SELECT doc FROM class_dictionary WHERE file_name = 'index_to_name.json'),
+k AS (SELECT doc, unnest(json_keys(doc)) AS key FROM d)
+SELECT CAST(key AS INTEGER) AS class_id, json_extract_string(doc, '$."' || key || '"') AS name
+FROM k WHERE regexp_full_match(key, '[+-]?[0-9]+')
+"""

@@ -109,3 +109,19 @@ def duplicate_landing_report(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.sum("copies") - F.count(F.lit(1))).cast("bigint").alias("extra_copies"),
         F.count_if(F.coalesce(F.col("resent"), F.lit(False))).alias("resent_records"),
     )
+
+
+# Reference SQL (DuckDB) stating what jobs of this module return.
+DUPLICATE_LANDING_REPORT_SQL = """
+WITH per_record AS (
+  SELECT topic_partition, msg_offset, broker_ts, raw, count(*) AS copies
+  FROM sensor_messages GROUP BY ALL
+), resent AS (
+  SELECT raw FROM per_record WHERE raw IS NOT NULL GROUP BY raw HAVING count(*) > 1
+)
+SELECT topic_partition, CAST(timezone('UTC', broker_ts) AS DATE) AS day,
+       sum(copies) AS landed_rows, count(*) AS records, sum(copies) - count(*) AS extra_copies,
+       count(*) FILTER (WHERE resent.raw IS NOT NULL) AS resent_records
+FROM per_record LEFT JOIN resent USING (raw)
+GROUP BY ALL
+"""

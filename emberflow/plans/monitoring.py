@@ -619,3 +619,18 @@ WITH r AS ({RELABEL_JMX_BEANS_SQL}), live AS (
 SELECT instance, metric, label_type, label_name, max(scrape_ts) AS scrape_ts, arg_max(value, scrape_ts) AS value
 FROM live GROUP BY ALL
 """
+
+STALE_SERIES_REPORT_SQL = f"""
+WITH s AS (
+  SELECT {Q.SERIES} AS series, metric, ts, max(value) AS value
+  FROM metric_samples WHERE epoch_us(ts) <= {Q.GRID_END_US}
+  GROUP BY ALL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY series ORDER BY ts DESC, {Q.NAN} DESC, value DESC) AS rn FROM s
+)
+SELECT series, metric, ts AS last_ts, value AS last_value,
+  CASE WHEN {Q.NAN} THEN 'stale_marker'
+       WHEN {Q.GRID_END_US} - epoch_us(ts) >= {Q.LOOKBACK_US} THEN 'silent'
+       ELSE 'live' END AS status
+FROM ranked WHERE rn = 1
+"""

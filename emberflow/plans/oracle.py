@@ -6,7 +6,7 @@ registered as DuckDB views under their own names.
 
 from __future__ import annotations
 
-from emberflow.plans import detection, images, monitoring, scoring
+from emberflow.plans import detection, images, ingest, monitoring, scoring
 
 ORACLE_SQL: dict[str, str] = {
     "series_at_steps": monitoring.SERIES_AT_STEPS_SQL,
@@ -31,6 +31,9 @@ ORACLE_SQL: dict[str, str] = {
     "postgres_transaction_rates": monitoring.POSTGRES_TRANSACTION_RATES_SQL,
     "relabel_jmx_beans": monitoring.RELABEL_JMX_BEANS_SQL,
     "jmx_broker_tiles": monitoring.JMX_BROKER_TILES_SQL,
+    "stale_series_report": monitoring.STALE_SERIES_REPORT_SQL,
+    "duplicate_landing_report": ingest.DUPLICATE_LANDING_REPORT_SQL,
+    "class_dictionary_rows": images.CLASS_DICTIONARY_ROWS_SQL,
     "inference_call_stats": scoring.INFERENCE_CALL_STATS_SQL,
     "rules_over_stored_readings": detection.RULES_OVER_STORED_READINGS_SQL,
     "image_requests": images.IMAGE_REQUESTS_SQL,

@@ -25,6 +25,7 @@ GRID_START_US = 1704038400 * 1_000_000
 GRID_STEPS = 44641
 STEP_US = 60 * 1_000_000
 LOOKBACK_US = 300 * 1_000_000
+GRID_END_US = GRID_START_US + (GRID_STEPS - 1) * STEP_US
 
 
 def label(name: str) -> str:

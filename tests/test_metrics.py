@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emberflow.operators import metrics as M
-from emberflow.plans import images, monitoring, scoring, detection
+from emberflow.plans import detection, images, ingest, monitoring, scoring
 from emberflow.plans.oracle import ORACLE_SQL
 from emberflow.session import configure_session
 
@@ -38,6 +38,9 @@ JOBS = {
     "postgres_transaction_rates": monitoring.postgres_transaction_rates,
     "relabel_jmx_beans": monitoring.relabel_jmx_beans,
     "jmx_broker_tiles": monitoring.jmx_broker_tiles,
+    "stale_series_report": monitoring.stale_series_report,
+    "duplicate_landing_report": ingest.duplicate_landing_report,
+    "class_dictionary_rows": images.class_dictionary_rows,
 }
 
 
@@ -57,7 +60,8 @@ def _norm(v):
 def test_against_reference_sql(spark, data_dir, name):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ("metric_samples", "inference_calls", "sensor_messages", "sensor_rows", "image_files", "jmx_beans"):
+    for t in ("metric_samples", "inference_calls", "sensor_messages", "sensor_rows", "image_files", "jmx_beans",
+              "class_dictionary"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     exp = con.execute(ORACLE_SQL[name]).fetchall()
     cols = [c[0] for c in con.description]
