@@ -16,6 +16,7 @@ from emberflow.operators.fence import filter_computed
 from emberflow.operators.summaries import inference_call_stats as _call_stats
 from emberflow.operators.summaries import reply_shape_counts as _shape_counts
 from emberflow.plans.detection import abnormal_readings, detect_fire_risk
+from emberflow.plans.detection import messages as detection_messages
 from emberflow.sources.tables import materialize, read_table
 
 # Jobs of this module, each (spark, data_dir) -> DataFrame.
@@ -30,6 +31,8 @@ __all__ = [
     "reply_shape_counts",
     "inference_latency_percentiles",
     "detector_call_gaps",
+    "triage_outcome_rates",
+    "confirmed_alerts_per_hour",
 ]
 
 
@@ -103,10 +106,10 @@ def confirm_fire_alerts(spark: SparkSession, data_dir: str, scorer: S.Scorer | N
 
 def _latest_calls(calls: DataFrame, model: str) -> DataFrame:
     """Per scored record, its latest call of ``model`` (greatest call_id)."""
-    mine = calls.filter(F.col("model") == model).select(*R.MESSAGE_KEY, "call_id", "status", "reply")
+    mine = calls.filter(F.col("model") == model).select(*R.MESSAGE_KEY, "call_id", "request_ts", "status", "reply")
     latest = mine.groupBy(*R.MESSAGE_KEY).agg(
-        F.max_by(F.struct("call_id", "status", "reply"), F.col("call_id")).alias("c"))
-    return latest.select(*R.MESSAGE_KEY, "c.call_id", "c.status", "c.reply")
+        F.max_by(F.struct("call_id", "request_ts", "status", "reply"), F.col("call_id")).alias("c"))
+    return latest.select(*R.MESSAGE_KEY, "c.call_id", "c.request_ts", "c.status", "c.reply")
 
 
 def replay_detector_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,15 +127,17 @@ def replay_detector_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def replay_confirmations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Confirmed alerts rebuilt from recorded confirmation-model calls."""
+def replay_confirmations(spark: SparkSession, data_dir: str, with_request_time: bool = False) -> DataFrame:
+    """Confirmed alerts rebuilt from recorded confirmation-model calls; with
+    ``with_request_time`` each alert also carries its call's ``request_ts``."""
     hits = filter_computed(detect_fire_risk(spark, data_dir), F.coalesce(F.col("is_fire_risk"), F.lit(False)))
     calls = _latest_calls(read_table(spark, data_dir, "inference_calls"), "fire_model")
     joined = hits.select(*R.MESSAGE_KEY, "device_id").join(calls, R.MESSAGE_KEY, "inner")
     joined = with_exact_json(joined, "reply", "reply_json")
     flag, level = S.confirmed_level(F.col("reply"), F.col("reply_json"))
     out = joined.withColumns({"confirmed": flag, "level": level})
-    return filter_computed(out, F.col("confirmed")).select(*R.MESSAGE_KEY, "call_id", "device_id", "level")
+    extra = ["request_ts"] if with_request_time else []
+    return filter_computed(out, F.col("confirmed")).select(*R.MESSAGE_KEY, "call_id", *extra, "device_id", "level")
 
 
 def chain_results(messages: DataFrame, scorer: S.Scorer, now=None, concurrency: int = 1,
@@ -223,6 +228,79 @@ def detector_call_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     gaps = joined.select(*R.MESSAGE_KEY, issue.alias("issue"), F.coalesce(F.col("calls"), F.lit(0)).alias("calls"))
     return gaps.filter(F.col("issue").isNotNull())
 
+def triage_outcome_rates(spark: SparkSession, data_dir: str, gate: R.AbnormalGate = R.AbnormalGate()) -> DataFrame:
+    """What triage made of its records per hour of arrival, from recorded detector calls.
+
+    Triage handles every unreadable message (an error record) and every abnormal
+    reading; each reading's outcome comes from its latest recorded detector call, as
+    in ``replay_detector_replies``. A rising fallback share means the model server is
+    failing before alerts go silent. Columns: hour (of broker time), records,
+    readings, model_results, fallbacks, bad_replies (a reply that is neither an object
+    nor empty), uncalled (readings with no recorded call; counted as fallbacks too),
+    error_records, model_share and fallback_share (of readings, null without
+    readings), error_record_share (of records).
+
+    Records are de-duplicated by a keyed hash aggregate, so they stay partitioned by
+    record for the join with the per-record latest call; the hourly counts are
+    partial aggregates folded before their small exchange.
+    """
+    msgs = R.with_parsed_message(detection_messages(spark, data_dir, "broker_ts"))
+    parsed = msgs.withColumn("error", R.detection_error())
+    v = R.reading_values()
+    rows = parsed.select(*R.MESSAGE_KEY, "broker_ts", F.col("error").isNotNull().alias("unreadable"),
+                         v["temperature"].alias("temperature"), v["smoke"].alias("smoke"))
+    keep = F.col("unreadable") | R.abnormal(F.col("temperature"), F.col("smoke"), gate)
+    # Copies of a record are identical, so max() keeps their common values.
+    records = filter_computed(rows, keep).groupBy(*R.MESSAGE_KEY).agg(
+        F.max("broker_ts").alias("broker_ts"), F.max("unreadable").alias("unreadable"))
+    calls = _latest_calls(read_table(spark, data_dir, "inference_calls"), "fire_detector")
+    joined = records.join(calls, R.MESSAGE_KEY, "left")
+    usable = F.when(~F.col("unreadable") & (F.col("status") == 200), F.col("reply"))
+    joined = with_exact_json(joined.withColumn("reply_text", usable), "reply_text", "reply_json")
+    outcome, _ = S.reply_outcome(F.col("reply_text"), F.col("reply_json"))
+    kinds = joined.select(
+        F.date_trunc("hour", "broker_ts").alias("hour"),
+        F.when(F.col("unreadable"), F.lit("error_record")).otherwise(outcome).alias("outcome"),
+        (~F.col("unreadable") & F.col("call_id").isNull()).alias("uncalled"),
+    )
+
+    def n(cond):
+        return F.count(F.when(cond, F.lit(1)))
+
+    o = F.col("outcome")
+    counts = kinds.groupBy("hour").agg(
+        F.count(F.lit(1)).alias("records"),
+        n(o != "error_record").alias("readings"),
+        n(o == "model").alias("model_results"),
+        n(o == "fallback").alias("fallbacks"),
+        n(o == "error").alias("bad_replies"),
+        n(F.col("uncalled")).alias("uncalled"),
+        n(o == "error_record").alias("error_records"),
+    )
+    per_reading = F.when(F.col("readings") > 0, F.col("readings").cast("double"))
+    return counts.select(
+        "hour", "records", "readings", "model_results", "fallbacks", "bad_replies", "uncalled", "error_records",
+        (F.col("model_results") / per_reading).alias("model_share"),
+        (F.col("fallbacks") / per_reading).alias("fallback_share"),
+        (F.col("error_records") / F.col("records").cast("double")).alias("error_record_share"),
+    )
+
+
+def confirmed_alerts_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirmed fire alerts per hour of the confirmation call and alert level.
+
+    The alerts are those ``replay_confirmations`` rebuilds from recorded
+    confirmation-model calls; an alert is raised when its call is made. Columns: hour,
+    level (null when the model gives a null level), alerts, devices (distinct devices
+    alerting in that hour and level).
+    """
+    alerts = replay_confirmations(spark, data_dir, with_request_time=True)
+    return alerts.groupBy(F.date_trunc("hour", "request_ts").alias("hour"), "level").agg(
+        F.count(F.lit(1)).alias("alerts"),
+        F.countDistinct("device_id").alias("devices"),
+    )
+
+
 # Reference SQL (DuckDB) stating what jobs of this module return.
 INFERENCE_CALL_STATS_SQL = """
 SELECT model, count(*) AS requests,

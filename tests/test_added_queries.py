@@ -112,3 +112,89 @@ def test_stale_series_report(spark, data_dir):
         else:
             assert g.last_value == value
             assert g.status == ("silent" if (end - ts).total_seconds() >= 300 else "live")
+
+
+def _utc_hour(ts):
+    return ts.astimezone(datetime.timezone.utc).replace(minute=0, second=0, microsecond=0, tzinfo=None)
+
+
+def _hour_of(g):
+    return datetime.datetime.fromtimestamp(g.hour.timestamp(), datetime.timezone.utc).replace(tzinfo=None)
+
+
+def _latest_calls(data_dir, model):
+    latest = {}
+    for c in read_rows(data_dir, "inference_calls"):
+        if c["model"] != model:
+            continue
+        k = (c["topic_partition"], c["msg_offset"])
+        if k not in latest or c["call_id"] > latest[k]["call_id"]:
+            latest[k] = c
+    return latest
+
+
+def test_triage_outcome_rates(spark, data_dir):
+    latest = _latest_calls(data_dir, "fire_detector")
+    exp = {}
+    for r in B.distinct(read_rows(data_dir, "sensor_messages")):
+        k = (r["topic_partition"], r["msg_offset"])
+        rd, err = B.parse_reading(r["raw"])
+        if err:
+            outcome, uncalled = "error_record", False
+        elif B.is_abnormal(rd):
+            c = latest.get(k)
+            uncalled = c is None
+            v, usable = None, False
+            if c and c["status"] == 200 and c["reply"] is not None:
+                try:
+                    v, usable = B.loads_exact(c["reply"]), True
+                except Exception:
+                    pass
+            if not usable or B.empty_like(v):
+                outcome = "fallback"
+            elif isinstance(v, dict):
+                outcome = "model"
+            else:
+                outcome = "error"
+        else:
+            continue
+        e = exp.setdefault(_utc_hour(r["broker_ts"]), {"records": 0, "uncalled": 0})
+        e["records"] += 1
+        e["uncalled"] += uncalled
+        e[outcome] = e.get(outcome, 0) + 1
+    got = {_hour_of(g): g for g in scoring.triage_outcome_rates(spark, data_dir).collect()}
+    assert set(got) == set(exp)
+    for hour, e in exp.items():
+        g = got[hour]
+        readings = e["records"] - e.get("error_record", 0)
+        assert (g.records, g.readings, g.uncalled) == (e["records"], readings, e["uncalled"])
+        assert (g.model_results, g.fallbacks, g.bad_replies, g.error_records) == (
+            e.get("model", 0), e.get("fallback", 0), e.get("error", 0), e.get("error_record", 0))
+        if readings:
+            assert abs(g.fallback_share - e.get("fallback", 0) / readings) < 1e-12
+            assert abs(g.model_share - e.get("model", 0) / readings) < 1e-12
+        else:
+            assert g.fallback_share is None and g.model_share is None
+        assert abs(g.error_record_share - e.get("error_record", 0) / e["records"]) < 1e-12
+
+
+def test_confirmed_alerts_per_hour(spark, data_dir):
+    latest = _latest_calls(data_dir, "fire_model")
+    exp = {}
+    for k, e in B.detect(read_rows(data_dir, "sensor_messages")).items():
+        c = latest.get(k)
+        if not e["is_fire_risk"] or not c or c["reply"] is None:
+            continue
+        try:
+            v = B.loads_exact(c["reply"])
+        except Exception:
+            continue
+        if isinstance(v, dict) and v and v.get("confirmed_risk"):
+            if "risk_level" not in v:
+                level = "HIGH"
+            else:
+                level = None if v["risk_level"] is None else B.json_text(v["risk_level"])
+            exp.setdefault((_utc_hour(c["request_ts"]), level), []).append(e["device_id"])
+    got = {(_hour_of(g), g.level): (g.alerts, g.devices)
+           for g in scoring.confirmed_alerts_per_hour(spark, data_dir).collect()}
+    assert got == {k: (len(d), len({x for x in d if x is not None})) for k, d in exp.items()}
