@@ -82,3 +82,16 @@ def test_range_queries_never_window_a_whole_series(spark, small_dir):
     rates = _plan(monitoring.counter_rate(spark, small_dir))
     window_lines = [line for line in rates.splitlines() if "windowspecdefinition" in line]
     assert window_lines and all("bucket" in line for line in window_lines)
+
+
+def test_triage_outcomes_join_records_and_calls_where_they_lie(spark, small_dir):
+    # Without broadcasting, the join reuses the record-key partitioning of both
+    # aggregates: one shuffle each for records, latest calls and the hourly counts.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(scoring.triage_outcome_rates(spark, small_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in plan and "EvalPython" not in plan
+    assert _exchanges(plan) == 3
