@@ -21,6 +21,7 @@ __all__ = [
     "device_risk_summary",
     "detection_counts_per_window",
     "late_reading_lag",
+    "device_silence_report",
 ]
 
 
@@ -104,6 +105,33 @@ def device_risk_summary(spark: SparkSession, data_dir: str, gate: R.AbnormalGate
     )
 
 
+def device_silence_report(spark: SparkSession, data_dir: str, silent_after_s: int = 600,
+                          end=None) -> DataFrame:
+    """How long each device has been silent at the end of the landed range.
+
+    A device's last arrival is the newest broker time of its readable messages; the
+    range ends at ``end``, by default the newest broker time of any landed message
+    (one scalar aggregate). A device is 'silent' once ``silent_after_s`` seconds have
+    passed without a readable message, which flags dead or disconnected sensors.
+    Copies of a record are identical, so the maximum needs no de-duplication: one
+    exchange on device_id, combined map-side. Columns: device_id, last_broker_ts,
+    silent_s, status ('silent' or 'live').
+    """
+    msgs = messages(spark, data_dir, "broker_ts")
+    if end is None:
+        end = read_table(spark, data_dir, "sensor_messages").agg(F.max("broker_ts")).first()[0]
+    parsed = R.with_parsed_message(msgs).withColumn("error", R.detection_error())
+    rows = parsed.select(R.reading_values()["device_id"].alias("device_id"), "broker_ts", "error")
+    readable = filter_computed(rows, F.col("error").isNull())
+    last = readable.groupBy("device_id").agg(F.max("broker_ts").alias("last_broker_ts"))
+    end_ts = F.lit(end).cast("timestamp")
+    silent_s = (F.unix_micros(end_ts) - F.unix_micros(F.col("last_broker_ts"))) / F.lit(1e6)
+    return last.select(
+        "device_id", "last_broker_ts", silent_s.alias("silent_s"),
+        F.when(silent_s >= silent_after_s, F.lit("silent")).when(silent_s.isNotNull(), F.lit("live")).alias("status"),
+    )
+
+
 def detection_counts_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, error records and fire risks per hour of broker time."""
     msgs = messages(spark, data_dir, "broker_ts")

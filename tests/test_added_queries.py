@@ -198,3 +198,24 @@ def test_confirmed_alerts_per_hour(spark, data_dir):
     got = {(_hour_of(g), g.level): (g.alerts, g.devices)
            for g in scoring.confirmed_alerts_per_hour(spark, data_dir).collect()}
     assert got == {k: (len(d), len({x for x in d if x is not None})) for k, d in exp.items()}
+
+
+def test_device_silence_report(spark, data_dir):
+    rows = read_rows(data_dir, "sensor_messages")
+    end = max(r["broker_ts"] for r in rows)
+    last = {}
+    for r in rows:
+        rd, err = B.parse_reading(r["raw"])
+        if err:
+            continue
+        d = rd["device_id"]
+        if d not in last or r["broker_ts"] > last[d]:
+            last[d] = r["broker_ts"]
+    got = {g.device_id: g for g in detection.device_silence_report(spark, data_dir, silent_after_s=600).collect()}
+    assert set(got) == set(last)
+    for d, ts in last.items():
+        g = got[d]
+        silent = (end - ts).total_seconds()
+        assert g.last_broker_ts.timestamp() == ts.timestamp()
+        assert abs(g.silent_s - silent) < 1e-6
+        assert g.status == ("silent" if silent >= 600 else "live")

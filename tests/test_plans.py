@@ -95,3 +95,9 @@ def test_triage_outcomes_join_records_and_calls_where_they_lie(spark, small_dir)
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "SortMergeJoin" in plan and "EvalPython" not in plan
     assert _exchanges(plan) == 3
+
+
+def test_device_silence_needs_one_shuffle_and_two_columns(spark, small_dir):
+    plan = _plan(detection.device_silence_report(spark, small_dir))
+    assert _exchanges(plan) == 1 and "partial_max" in plan
+    assert "ReadSchema: struct<broker_ts:timestamp,raw:string>" in plan
