@@ -35,6 +35,7 @@ ORACLE_SQL: dict[str, str] = {
     "duplicate_landing_report": ingest.DUPLICATE_LANDING_REPORT_SQL,
     "class_dictionary_rows": images.CLASS_DICTIONARY_ROWS_SQL,
     "inference_call_stats": scoring.INFERENCE_CALL_STATS_SQL,
+    "model_call_delay": scoring.MODEL_CALL_DELAY_SQL,
     "rules_over_stored_readings": detection.RULES_OVER_STORED_READINGS_SQL,
     "image_requests": images.IMAGE_REQUESTS_SQL,
 }

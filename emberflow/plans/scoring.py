@@ -33,6 +33,7 @@ __all__ = [
     "detector_call_gaps",
     "triage_outcome_rates",
     "confirmed_alerts_per_hour",
+    "model_call_delay",
 ]
 
 
@@ -301,6 +302,39 @@ def confirmed_alerts_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def model_call_delay(spark: SparkSession, data_dir: str, late_after_s: float = 60.0) -> DataFrame:
+    """How long after a record lands its first call of each model is made.
+
+    Per model and hour of the record's broker time: records with a call, the mean
+    and maximum delay in seconds from landing to the first call, and the records
+    scored more than ``late_after_s`` seconds late. A growing delay means the
+    scoring stage is falling behind the stream. Image calls, which score no record,
+    are left out.
+
+    Both sides are reduced before the join: landed copies to one row per record (the
+    copies are identical) and calls to their earliest per record and model, so a
+    record called many times never reaches the join whole. Columns: model, hour,
+    records, mean_delay_s, max_delay_s, late_records.
+    """
+    landed = read_table(spark, data_dir, "sensor_messages").select(*R.MESSAGE_KEY, "broker_ts")
+    records = landed.groupBy(*R.MESSAGE_KEY).agg(F.max("broker_ts").alias("broker_ts"))
+    calls = read_table(spark, data_dir, "inference_calls").select("model", *R.MESSAGE_KEY, "request_ts")
+    scored = calls.filter(F.col("topic_partition").isNotNull() & F.col("msg_offset").isNotNull())
+    first = scored.groupBy("model", *R.MESSAGE_KEY).agg(F.min("request_ts").alias("first_call_ts"))
+    joined = first.join(records, R.MESSAGE_KEY, "inner")
+    # Whole microseconds add exactly, so the mean does not depend on partition order.
+    delay_us = F.unix_micros(F.col("first_call_ts")) - F.unix_micros(F.col("broker_ts"))
+    delays = joined.select("model", F.date_trunc("hour", "broker_ts").alias("hour"), delay_us.alias("delay_us"))
+    counts = delays.groupBy("model", "hour").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.avg("delay_us").alias("mean_delay_us"),
+        F.max("delay_us").alias("max_delay_us"),
+        F.count_if(F.col("delay_us") > F.lit(late_after_s * 1e6)).alias("late_records"),
+    )
+    return counts.select("model", "hour", "records", (F.col("mean_delay_us") / F.lit(1e6)).alias("mean_delay_s"),
+                         (F.col("max_delay_us") / F.lit(1e6)).alias("max_delay_s"), "late_records")
+
+
 # Reference SQL (DuckDB) stating what jobs of this module return.
 INFERENCE_CALL_STATS_SQL = """
 SELECT model, count(*) AS requests,
@@ -310,3 +344,22 @@ SELECT model, count(*) AS requests,
        sum(latency_us) AS latency_us_total, avg(latency_us) AS latency_us_avg
 FROM inference_calls GROUP BY model
 """
+
+MODEL_CALL_DELAY_SQL = """
+WITH records AS (
+    SELECT topic_partition, msg_offset, max(broker_ts) AS broker_ts
+    FROM sensor_messages GROUP BY topic_partition, msg_offset
+), first_calls AS (
+    SELECT model, topic_partition, msg_offset, min(request_ts) AS first_call_ts
+    FROM inference_calls
+    WHERE topic_partition IS NOT NULL AND msg_offset IS NOT NULL
+    GROUP BY model, topic_partition, msg_offset
+), delays AS (
+    SELECT c.model, date_trunc('hour', r.broker_ts) AS hour,
+           epoch_us(c.first_call_ts) - epoch_us(r.broker_ts) AS delay_us
+    FROM first_calls c JOIN records r USING (topic_partition, msg_offset)
+)
+SELECT model, hour, count(*) AS records, avg(delay_us) / 1e6 AS mean_delay_s, max(delay_us) / 1e6 AS max_delay_s,
+       count(*) FILTER (WHERE delay_us > 60e6) AS late_records
+FROM delays GROUP BY model, hour
+"""

@@ -219,3 +219,27 @@ def test_device_silence_report(spark, data_dir):
         assert g.last_broker_ts.timestamp() == ts.timestamp()
         assert abs(g.silent_s - silent) < 1e-6
         assert g.status == ("silent" if silent >= 600 else "live")
+
+
+def test_model_call_delay(spark, data_dir):
+    landed = {(r["topic_partition"], r["msg_offset"]): r["broker_ts"] for r in read_rows(data_dir, "sensor_messages")}
+    first = {}
+    for c in read_rows(data_dir, "inference_calls"):
+        k = (c["topic_partition"], c["msg_offset"])
+        if None in k:
+            continue
+        mk = (c["model"], k)
+        if mk not in first or c["request_ts"] < first[mk]:
+            first[mk] = c["request_ts"]
+    exp = {}
+    for (model, k), ts in first.items():
+        if k in landed:
+            exp.setdefault((model, _utc_hour(landed[k])), []).append((ts - landed[k]).total_seconds())
+    got = {(g.model, _hour_of(g)): g for g in scoring.model_call_delay(spark, data_dir, late_after_s=1.0).collect()}
+    assert set(got) == set(exp)
+    for key, delays in exp.items():
+        g = got[key]
+        assert g.records == len(delays)
+        assert abs(g.mean_delay_s - sum(delays) / len(delays)) < 1e-6
+        assert abs(g.max_delay_s - max(delays)) < 1e-6
+        assert g.late_records == sum(1 for d in delays if d > 1.0)

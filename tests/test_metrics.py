@@ -41,6 +41,7 @@ JOBS = {
     "stale_series_report": monitoring.stale_series_report,
     "duplicate_landing_report": ingest.duplicate_landing_report,
     "class_dictionary_rows": images.class_dictionary_rows,
+    "model_call_delay": scoring.model_call_delay,
 }
 
 
