@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from emberflow.operators import readings as R
@@ -22,6 +23,7 @@ __all__ = [
     "detection_counts_per_window",
     "late_reading_lag",
     "device_silence_report",
+    "reading_cadence_gaps",
 ]
 
 
@@ -132,6 +134,48 @@ def device_silence_report(spark: SparkSession, data_dir: str, silent_after_s: in
     )
 
 
+def reading_cadence_gaps(spark: SparkSession, data_dir: str, factor: float = 3.0,
+                         accuracy: int = 10_000) -> DataFrame:
+    """Gaps in each device's stream of readable messages, against its usual cadence.
+
+    A device's gaps are the times between consecutive arrivals (broker time, then
+    record key) of its distinct readable messages; its usual gap is their median, from
+    a bounded-memory sketch (relative rank error about 1 / ``accuracy``). Every gap
+    longer than ``factor`` times the usual one is returned, which tells a flaky sensor
+    (many long gaps) from a dead one (see ``device_silence_report``).
+
+    Readings are ordered within (device, hour of arrival) buckets, so a device holding
+    a large share of the readings is spread over many window partitions; each bucket's
+    first reading takes its predecessor from the device's previous non-empty bucket,
+    found by a window over one summary row per bucket. Columns: device_id, gap_start,
+    gap_end, gap_s, usual_gap_s.
+    """
+    msgs = messages(spark, data_dir, "broker_ts")
+    parsed = R.with_parsed_message(msgs).withColumn("error", R.detection_error())
+    rows = parsed.select(*R.MESSAGE_KEY, R.reading_values()["device_id"].alias("device_id"), "broker_ts", "error")
+    readable = R.distinct_messages(filter_computed(rows, F.col("error").isNull()).drop("error"))
+    bucketed = readable.withColumn("bucket", F.date_trunc("hour", "broker_ts"))
+    in_bucket = Window.partitionBy("device_id", "bucket").orderBy("broker_ts", *R.MESSAGE_KEY)
+    chained = bucketed.withColumn("prev_ts", F.lag("broker_ts").over(in_bucket))
+    # Summarised from the windowed rows, which are already partitioned by bucket.
+    ends = chained.groupBy("device_id", "bucket").agg(F.max("broker_ts").alias("last_ts"))
+    by_bucket = Window.partitionBy("device_id").orderBy("bucket")
+    carried = ends.select(F.col("device_id").alias("c_device"), F.col("bucket").alias("c_bucket"),
+                          F.lag("last_ts").over(by_bucket).alias("carry_ts"))
+    linked = chained.join(
+        carried, F.col("device_id").eqNullSafe(F.col("c_device")) & (F.col("bucket") == F.col("c_bucket")), "left")
+    prev = F.coalesce(F.col("prev_ts"), F.col("carry_ts"))
+    gaps = linked.select("device_id", prev.alias("gap_start"), F.col("broker_ts").alias("gap_end"),
+                         (F.unix_micros(F.col("broker_ts")) - F.unix_micros(prev)).alias("gap_us"))
+    gaps = gaps.filter(F.col("gap_us").isNotNull())
+    usual = gaps.groupBy(F.col("device_id").alias("u_device")).agg(
+        F.percentile_approx("gap_us", 0.5, accuracy).alias("usual_us"))
+    joined = gaps.join(usual, F.col("device_id").eqNullSafe(F.col("u_device")), "inner")
+    long_gaps = joined.filter(F.col("gap_us") > F.col("usual_us") * F.lit(factor))
+    return long_gaps.select("device_id", "gap_start", "gap_end", (F.col("gap_us") / F.lit(1e6)).alias("gap_s"),
+                            (F.col("usual_us") / F.lit(1e6)).alias("usual_gap_s"))
+
+
 def detection_counts_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, error records and fire risks per hour of broker time."""
     msgs = messages(spark, data_dir, "broker_ts")

@@ -243,3 +243,25 @@ def test_model_call_delay(spark, data_dir):
         assert abs(g.mean_delay_s - sum(delays) / len(delays)) < 1e-6
         assert abs(g.max_delay_s - max(delays)) < 1e-6
         assert g.late_records == sum(1 for d in delays if d > 1.0)
+
+
+def test_reading_cadence_gaps(spark, data_dir):
+    per_device = {}
+    for r in B.distinct(read_rows(data_dir, "sensor_messages")):
+        rd, err = B.parse_reading(r["raw"])
+        if err:
+            continue
+        per_device.setdefault(rd["device_id"], []).append((r["broker_ts"], r["topic_partition"], r["msg_offset"]))
+    exp = set()
+    for d, arrivals in per_device.items():
+        arrivals.sort()
+        gaps = [(a[0], b[0], (b[0] - a[0]) / datetime.timedelta(microseconds=1))
+                for a, b in zip(arrivals, arrivals[1:])]
+        if not gaps:
+            continue
+        vals = sorted(g[2] for g in gaps)
+        usual = vals[max(0, -(-len(vals) * 50 // 100) - 1)]
+        exp |= {(d, s.timestamp(), e.timestamp(), us / 1e6, usual / 1e6) for s, e, us in gaps if us > 3.0 * usual}
+    got = {(g.device_id, g.gap_start.timestamp(), g.gap_end.timestamp(), g.gap_s, g.usual_gap_s)
+           for g in detection.reading_cadence_gaps(spark, data_dir, factor=3.0).collect()}
+    assert got == exp

@@ -101,3 +101,10 @@ def test_device_silence_needs_one_shuffle_and_two_columns(spark, small_dir):
     plan = _plan(detection.device_silence_report(spark, small_dir))
     assert _exchanges(plan) == 1 and "partial_max" in plan
     assert "ReadSchema: struct<broker_ts:timestamp,raw:string>" in plan
+
+
+def test_cadence_windows_are_keyed_by_device_and_hour(spark, small_dir):
+    plan = _plan(detection.reading_cadence_gaps(spark, small_dir))
+    assert "EvalPython" not in plan
+    assert "Exchange hashpartitioning(device_id" in plan
+    assert "windowspecdefinition(device_id" in plan and "bucket" in plan
