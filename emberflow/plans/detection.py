@@ -156,9 +156,12 @@ def reading_cadence_gaps(spark: SparkSession, data_dir: str, factor: float = 3.0
     readable = R.distinct_messages(filter_computed(rows, F.col("error").isNull()).drop("error"))
     bucketed = readable.withColumn("bucket", F.date_trunc("hour", "broker_ts"))
     in_bucket = Window.partitionBy("device_id", "bucket").orderBy("broker_ts", *R.MESSAGE_KEY)
-    chained = bucketed.withColumn("prev_ts", F.lag("broker_ts").over(in_bucket))
-    # Summarised from the windowed rows, which are already partitioned by bucket.
-    ends = chained.groupBy("device_id", "bucket").agg(F.max("broker_ts").alias("last_ts"))
+    whole_bucket = Window.partitionBy("device_id", "bucket")
+    chained = bucketed.withColumns({"prev_ts": F.lag("broker_ts").over(in_bucket),
+                                    "bucket_last": F.max("broker_ts").over(whole_bucket)})
+    # A bucket's first reading (the one without a predecessor in it) stands for the
+    # bucket, so the summary comes from the same windowed rows, parsed once.
+    ends = chained.filter(F.col("prev_ts").isNull()).select("device_id", "bucket", F.col("bucket_last").alias("last_ts"))
     by_bucket = Window.partitionBy("device_id").orderBy("bucket")
     carried = ends.select(F.col("device_id").alias("c_device"), F.col("bucket").alias("c_bucket"),
                           F.lag("last_ts").over(by_bucket).alias("carry_ts"))
