@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from emberflow.functions.jsontext import with_exact_json
@@ -34,6 +35,7 @@ __all__ = [
     "triage_outcome_rates",
     "confirmed_alerts_per_hour",
     "model_call_delay",
+    "alert_escalation_runs",
 ]
 
 
@@ -335,6 +337,29 @@ def model_call_delay(spark: SparkSession, data_dir: str, late_after_s: float = 6
                          (F.col("max_delay_us") / F.lit(1e6)).alias("max_delay_s"), "late_records")
 
 
+def alert_escalation_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive hours in which a device raised confirmed alerts.
+
+    Alerts are those ``replay_confirmations`` rebuilds, placed in the hour of their
+    confirmation call. A run is a maximal stretch of consecutive hours with at least
+    one alert, so a sustained risk can be paged on instead of single hits. Alerts are
+    first counted per (device, hour), so the per-device ordering sees at most one row
+    per hour of the range however many alerts a device raises. Columns: device_id,
+    run_start, run_end (hours), hours, alerts.
+    """
+    alerts = replay_confirmations(spark, data_dir, with_request_time=True)
+    hourly = alerts.groupBy("device_id", F.date_trunc("hour", "request_ts").alias("hour")).agg(
+        F.count(F.lit(1)).alias("alerts"))
+    # Consecutive hours keep (hour number - position) constant within a run.
+    hour_no = F.floor(F.unix_seconds(F.col("hour")) / F.lit(3600))
+    position = F.row_number().over(Window.partitionBy("device_id").orderBy("hour"))
+    numbered = hourly.withColumn("run", hour_no - position)
+    return numbered.groupBy("device_id", "run").agg(
+        F.min("hour").alias("run_start"), F.max("hour").alias("run_end"),
+        F.count(F.lit(1)).alias("hours"), F.sum("alerts").alias("alerts"),
+    ).drop("run")
+
+
 # Reference SQL (DuckDB) stating what jobs of this module return.
 INFERENCE_CALL_STATS_SQL = """
 SELECT model, count(*) AS requests,

@@ -265,3 +265,37 @@ def test_reading_cadence_gaps(spark, data_dir):
     got = {(g.device_id, g.gap_start.timestamp(), g.gap_end.timestamp(), g.gap_s, g.usual_gap_s)
            for g in detection.reading_cadence_gaps(spark, data_dir, factor=3.0).collect()}
     assert got == exp
+
+
+def test_alert_escalation_runs(spark, data_dir):
+    latest = _latest_calls(data_dir, "fire_model")
+    hours = {}
+    for k, e in B.detect(read_rows(data_dir, "sensor_messages")).items():
+        c = latest.get(k)
+        if not e["is_fire_risk"] or not c or c["reply"] is None:
+            continue
+        try:
+            v = B.loads_exact(c["reply"])
+        except Exception:
+            continue
+        if isinstance(v, dict) and v and v.get("confirmed_risk"):
+            per = hours.setdefault(e["device_id"], {})
+            h = _utc_hour(c["request_ts"])
+            per[h] = per.get(h, 0) + 1
+    exp = set()
+    one = datetime.timedelta(hours=1)
+    for d, per in hours.items():
+        run = []
+        for h in sorted(per) + [None]:
+            if run and (h is None or h - run[-1] != one):
+                exp.add((d, run[0], run[-1], len(run), sum(per[x] for x in run)))
+                run = []
+            if h is not None:
+                run.append(h)
+    got = {(g.device_id, _utc_naive(g.run_start), _utc_naive(g.run_end), g.hours, g.alerts)
+           for g in scoring.alert_escalation_runs(spark, data_dir).collect()}
+    assert got == exp
+
+
+def _utc_naive(ts):
+    return datetime.datetime.fromtimestamp(ts.timestamp(), datetime.timezone.utc).replace(tzinfo=None)
