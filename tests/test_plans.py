@@ -108,3 +108,10 @@ def test_cadence_windows_are_keyed_by_device_and_hour(spark, small_dir):
     assert "EvalPython" not in plan
     assert "Exchange hashpartitioning(device_id" in plan
     assert "windowspecdefinition(device_id" in plan and "bucket" in plan
+
+
+def test_alert_runs_aggregate_where_the_device_window_left_them(spark, small_dir):
+    lines = _plan(scoring.alert_escalation_runs(spark, small_dir)).splitlines()
+    window_at = next(i for i, line in enumerate(lines) if "Window [row_number()" in line)
+    first_exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+    assert window_at < first_exchange  # no shuffle between the window and the run counts
