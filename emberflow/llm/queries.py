@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberflow.llm import bpe_table, line_dedup, prefix_hash, source_mix, token_files
+from emberflow.llm import bpe_table, line_dedup, minhash, prefix_hash, source_mix, token_files, vector_join
 from emberflow.session import checkpoint_root
 from emberflow.sources.tables import table_path
 
@@ -69,3 +69,13 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = source_mix.document_sizes(_documents(spark, data_dir))
     taken = source_mix.copies_by_document(sizes, MIX_WEIGHTS, MIX_SHARE, MIX_MOST)
     return taken.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their runs of four words."""
+    return minhash.near_duplicate_groups(_documents(spark, data_dir), words=4, percent=80)
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of 0.95 or more."""
+    return vector_join.similar_vectors(spark.read.parquet(table_path(data_dir, "embeddings")), 0.95)
