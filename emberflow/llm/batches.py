@@ -33,3 +33,11 @@ def map_columns(rows: DataFrame, function: Callable[[Iterator[Columns]], Iterato
 def by_column(names: list[str], rows: list[tuple]) -> Columns:
     """Rows as column lists."""
     return dict(zip(names, map(list, zip(*rows, strict=True)), strict=True)) if rows else {n: [] for n in names}
+
+
+class Numbers(dict):
+    """Numbers words in the order in which they are first asked for."""
+
+    def __missing__(self, word) -> int:
+        self[word] = number = len(self)
+        return number

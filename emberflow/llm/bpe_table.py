@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberflow.llm.batches import Columns, by_column, map_columns
+from emberflow.llm.batches import Columns, Numbers, by_column, map_columns
 from emberflow.llm.bpe_words import WordEncoder
 from emberflow.sources.tables import materialize
 
@@ -38,14 +38,6 @@ _WORDS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _PACKED = "slice bigint, bucket int, doc_id {id_type}, n int, payload binary"
 
 
-class _Numbers(dict):
-    """Numbers words in the order in which they are first asked for."""
-
-    def __missing__(self, word: str) -> int:
-        self[word] = number = len(self)
-        return number
-
-
 def _pack(data: bytes) -> bytes:
     return zstandard.compress(data, 1)
 
@@ -84,7 +76,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
                     rows.append((slice_no, b, None, end - begin, _pack(lengths + b"".join(own))))
             return by_column(["slice", "bucket", "doc_id", "n", "payload"], rows)
 
-        numbers, doc_ids, coded, size = _Numbers(), [], [], 0
+        numbers, doc_ids, coded, size = Numbers(), [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 words = _WORDS.findall(text)
@@ -93,7 +85,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
                 size += len(text)
                 if size >= SLICE_CHARS:
                     yield finish()
-                    slice_no, numbers, doc_ids, coded, size = slice_no + 1, _Numbers(), [], [], 0
+                    slice_no, numbers, doc_ids, coded, size = slice_no + 1, Numbers(), [], [], 0
         if doc_ids:
             yield finish()
 

@@ -13,7 +13,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberflow.llm import bpe_table, line_dedup, minhash, prefix_hash, source_mix, token_files, vector_join
+from emberflow.llm import (
+    bpe_table, language_id, line_dedup, minhash, ppm, prefix_hash, quality_rules, source_mix, token_files, vector_join,
+)
 from emberflow.session import checkpoint_root
 from emberflow.sources.tables import table_path
 
@@ -79,3 +81,35 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of embeddings with a cosine of 0.95 or more."""
     return vector_join.similar_vectors(spark.read.parquet(table_path(data_dir, "embeddings")), 0.95)
+
+
+def _remainder(divisor: int) -> Column:
+    """crc32 of the document id as text, which splits documents into training and held-out ones."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def text_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every text by PPM and by single words; a tenth of the documents is held out of the training."""
+    scored = ppm.score_texts(_documents(spark, data_dir), _remainder(10) != 0)
+    held_out = (~F.col("training")).alias("held_out")
+    return scored.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every text; a quarter of the documents is held out of the training."""
+    docs = _documents(spark, data_dir)
+    models = language_id.train(docs.filter(_remainder(4) != 2))
+    held_out = F.coalesce(_remainder(4) == 2, F.lit(False)).alias("held_out")
+    return language_id.identify(docs.select("doc_id", "text"), models).select(
+        "doc_id", held_out, "lang_pred", F.col("lang_score").alias("score")
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every text, learned from the labelled documents of three quarters."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    labels = spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", "quality")
+    rules = quality_rules.train(docs.join(labels, "doc_id").filter(_remainder(4) != 2))
+    held_out = F.coalesce(_remainder(4) == 2, F.lit(False)).alias("held_out")
+    score = F.col("quality_score")
+    return rules.score(docs).select("doc_id", held_out, score.alias("score"), (score >= 0.7).cast("int").alias("predicted"))
