@@ -8,50 +8,48 @@ one column expression, so scoring a corpus is a projection that Spark generates
 from __future__ import annotations
 
 from dataclasses import dataclass
+from operator import eq
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+import numpy as np
+import pandas as pd
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MOST_TRAINING_ROWS = 20_000
 TREES, DEPTH, LASSO = 30, 3, 0.002
-_SPACE = r"[\x20\x09-\x0D]+"
+STATISTICS = (
+    "log_words", "word_length", "upper_share", "digit_share", "symbol_share", "mark_share", "line_share",
+    "sentence_share", "repeated_share",
+)
 
 Rule = tuple[tuple[str, bool, float], ...]  # (statistic, whether above, threshold), all of which must hold
 
+# Kinds of bytes: 1 upper case, 2 digit, 3 symbol, 4 ! or ?, 5 newline, 6 full stop; bytes of other scripts are letters.
+_KINDS = np.zeros(256, np.uint8)
+for _kind, _bytes in enumerate((b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"#$%&*+/<=>@[\\]^_`{|}~", b"!?", b"\n", b"."), 1):
+    _KINDS[list(_bytes)] = _kind
 
-def text_statistics(text: Column) -> dict[str, Column]:
-    """Statistics of a whole text as column expressions; a null text counts as empty."""
-    text = F.coalesce(text, F.lit(""))
-    words = F.greatest(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(1))
-    chars = F.greatest(F.length(text), F.lit(1))
 
-    def per(pattern: str, whole: Column) -> Column:
-        return F.regexp_count(text, F.lit(pattern)) / whole
-
-    return {
-        "log_words": F.log1p(words),
-        "word_length": chars / words,
-        "upper_share": per(r"\p{Lu}", chars),
-        "digit_share": per(r"[0-9]", chars),
-        "symbol_share": per(r"[^\p{L}\p{N}\s.,;:'\"?!()-]", chars),
-        "mark_share": per(r"[!?]", chars),
-        "line_share": per(r"\n", words),
-        "sentence_share": per(r"[.?!](?=\s|$)", words),
-        "repeated_share": per(r"(?<![^\x20\x09-\x0D])([^\x20\x09-\x0D]+)(?=[\x20\x09-\x0D]+\1(?![^\x20\x09-\x0D]))", words),
-    }
+def _statistics(text: bytes | None) -> tuple[float, ...]:
+    words = (text or b"").split()
+    n, size = max(1, len(words)), max(1, len(text or b""))
+    kinds = np.bincount(_KINDS[np.frombuffer(text or b"", np.uint8)], minlength=7)
+    return (
+        np.log1p(len(words)), size / n, kinds[1] / size, kinds[2] / size, kinds[3] / size, kinds[4] / size,
+        kinds[5] / n, kinds[6] / n, sum(map(eq, words, words[1:])) / n,
+    )
 
 
 def with_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add one struct column ``_stats``.
+    """Add a struct column ``_stats`` with ``STATISTICS`` of the whole text; null counts as empty."""
 
-    Its last field isn't deterministic by Spark's rules, so the many rules that read the struct don't each get a copy of
-    the patterns that make it.
-    """
-    stats = (c.cast("double").alias(n) for n, c in text_statistics(F.col(text_col)).items())
-    return docs.withColumn("_stats", F.struct(*stats, F.spark_partition_id().alias("partition")))
+    @F.pandas_udf(", ".join(f"{name} double" for name in STATISTICS))
+    def statistics(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(list(map(_statistics, texts)), columns=STATISTICS, dtype=float)
+
+    return docs.withColumn("_stats", statistics(F.col(text_col).cast("binary")))
 
 
 def _paths(node, names: list[str], before: Rule = ()) -> list[Rule]:
@@ -90,34 +88,42 @@ class RuleEnsemble:
         return with_statistics(docs, text_col).withColumn("quality_score", 1 / (1 + F.exp(-total))).drop("_stats")
 
 
+def _lasso(met: np.ndarray, label: np.ndarray, penalty: float, steps: int = 400) -> tuple[float, np.ndarray]:
+    """Bias and weights of a logistic regression with an L1 penalty, by accelerated proximal gradient steps."""
+    mean, scale = met.mean(axis=0), met.std(axis=0) + 1e-9
+    x = np.hstack([(met - mean) / scale, np.ones((len(met), 1))])
+    rate = 4 * len(x) / np.linalg.norm(x, 2) ** 2
+    now = ahead = np.zeros(x.shape[1])
+    for step in range(steps):
+        gradient = x.T @ (1 / (1 + np.exp(-(x @ ahead))) - label) / len(x)
+        moved = ahead - rate * gradient
+        moved[:-1] = np.sign(moved[:-1]) * np.maximum(0, np.abs(moved[:-1]) - rate * penalty)
+        ahead, now = moved + step / (step + 3) * (moved - now), moved
+    weights = now[:-1] / scale
+    return float(now[-1] - weights @ mean), weights
+
+
 def train(labelled: DataFrame, label_col: str = "quality", text_col: str = "text", key_col: str = "doc_id") -> RuleEnsemble:
-    """Fit rules to rows with a text and a label of 0 or 1.
+    """Fit rules to rows with a label of 0 or 1.
 
-    At most ``MOST_TRAINING_ROWS`` rows are used, those with the smallest hash of ``key_col``; more
-    would not change rules this coarse. With one label only, or no row, the score is the share of label 1 (0.5 without rows).
+    At most ``MOST_TRAINING_ROWS`` rows are used, those with the smallest hash of ``key_col``: more would not change
+    rules this coarse, and so many statistics fit on the driver. With one label only, or no row, the score is the share of label
+    1 (0.5 without rows).
     """
     rows = labelled.filter(F.col(label_col).isin(0, 1)).select(key_col, F.col(label_col).cast("double").alias("label"), text_col)
     keys = rows.select(key_col).distinct().orderBy(F.xxhash64(key_col)).limit(MOST_TRAINING_ROWS)
-    sample = with_statistics(rows.join(keys, key_col, "left_semi"), text_col)
-    names = list(text_statistics(F.lit("")))
-    sample = VectorAssembler(inputCols=names, outputCol="stats").transform(sample.select("label", "_stats", *(F.col(f"_stats.{n}") for n in names)))
-    sample = sample.select("label", "_stats", "stats").cache()
-    total, ones = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+    sample = with_statistics(rows.join(keys, key_col, "left_semi"), text_col).select("label", "_stats.*").toPandas()
+    ones, total = sample["label"].sum(), len(sample)
     if ones in (0, total):
         share = min(max(ones / total if total else 0.5, 0.001), 0.999)
-        return RuleEnsemble(float(_log_odds(share)), {})
+        return RuleEnsemble(float(np.log(share / (1 - share))), {})
+    few = labelled.sparkSession.createDataFrame(sample).coalesce(1)
     forest = RandomForestClassifier(
         featuresCol="stats", labelCol="label", numTrees=TREES, maxDepth=DEPTH, maxBins=64, featureSubsetStrategy="onethird", seed=7
-    ).fit(sample)
-    rules = sorted({rule for tree in forest.trees for rule in _paths(tree._call_java("rootNode"), names)})
-    met = sample.select("label", array_to_vector(F.array(*(_holds(r).cast("double") for r in rules))).alias("rules"))
-    fitted = LogisticRegression(featuresCol="rules", labelCol="label", elasticNetParam=1.0, regParam=LASSO, maxIter=60).fit(met)
-    sample.unpersist()
-    weights = {r: float(w) for r, w in zip(rules, fitted.coefficients, strict=True) if w}
-    return RuleEnsemble(float(fitted.intercept), weights)
-
-
-def _log_odds(share: float) -> float:
-    from math import log
-
-    return log(share / (1 - share))
+    ).fit(VectorAssembler(inputCols=list(STATISTICS), outputCol="stats").transform(few))
+    rules = sorted({rule for tree in forest.trees for rule in _paths(tree._call_java("rootNode"), list(STATISTICS))})
+    met = np.array([
+        np.logical_and.reduce([(sample[n] > t) if above else (sample[n] <= t) for n, above, t in rule]) for rule in rules
+    ], float).T
+    bias, weights = _lasso(met, sample["label"].to_numpy(), LASSO)
+    return RuleEnsemble(bias, {r: float(w) for r, w in zip(rules, weights, strict=True) if w})
