@@ -62,11 +62,10 @@ def write_token_files(
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 words = text.split()  # of bytes: at ASCII white space only
-                if new := set(words) - known.keys():
+                if new := [w for w in set(words) if w not in known]:
                     if len(known) > _MOST_WORDS:
                         known.clear()
-                        new = set(words)
-                    new = list(new)
+                        new = list(set(words))
                     known.update(zip(new, encoder.encode([w.decode() for w in new]), strict=True))
                 coded.append(b"".join([*map(known.__getitem__, words), end]))
                 doc_ids.append(doc_id)
