@@ -14,13 +14,8 @@ from pyspark.sql import functions as F
 
 _SPACE = "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x85\\xA0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000]"
 
-# Field patterns of a %Y-%m-%d %H:%M:%S strptime: 4-digit year from 0001, month 1-12,
-# day 1-31 (zero- or space-padded), hour 0-23, minute 0-59, second 0-59.
-READING_TIME_PATTERN = (
-    "^(?!0000)([0-9]{4})-(1[0-2]|0[1-9]|[1-9])-(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])"
-    + _SPACE
-    + "+(2[0-3]|[01][0-9]|[0-9]):([0-5][0-9]|[0-9]):([0-5][0-9]|[0-9])$"
-)
+# The shape only: which numbers are a date and a time is for ``time_from_fields`` to judge.
+READING_TIME_SHAPE = f"^[0-9]{{4}}-[0-9]{{1,2}}-([0-9]{{1,2}}| [0-9]){_SPACE}+[0-9]{{1,2}}(:[0-9]{{1,2}}){{2}}$"
 
 # How readings and messages write a wall-clock time.
 READING_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -28,13 +23,16 @@ READING_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 def reading_time_fields(text: Column) -> Column:
     """The six numbers of a reading time text, null when it does not have the shape."""
-    return F.when(text.rlike(READING_TIME_PATTERN), F.regexp_extract_all(text, F.lit("[0-9]+"), 0))
+    return F.when(text.rlike(READING_TIME_SHAPE), F.regexp_extract_all(text, F.lit("[0-9]+"), 0))
 
 
 def time_from_fields(fields: Column) -> Column:
-    """TIMESTAMP_NTZ from :func:`reading_time_fields`, null for impossible dates."""
+    """TIMESTAMP_NTZ from :func:`reading_time_fields`, null for impossible dates and times.
+
+    Spark itself would take year 0 and second 60.
+    """
     part = [F.try_element_at(fields, F.lit(i)).try_cast("int") for i in range(1, 7)]
-    return F.try_make_timestamp_ntz(*part)
+    return F.when((part[0] > 0) & (part[5] < 60), F.try_make_timestamp_ntz(*part))
 
 
 def parse_reading_time(text: Column) -> Column:

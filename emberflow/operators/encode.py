@@ -40,9 +40,11 @@ def triage_message() -> Column:
     Expects the columns of ``triage_readings``; ``model_prediction`` holds the
     reply's JSON text and is nested as a JSON value.
     """
-    model = _json(*_reading_fields(), F.col("is_abnormal"),
-                  F.parse_json(F.col("model_prediction")).alias("model_prediction"),
-                  F.col("alert_level"))
+    # The reply is appended as it is: only the reading's own measures are rewritten.
+    reading = _json(*_reading_fields(), F.col("is_abnormal"))
+    reply = F.to_json(F.struct(F.parse_json(F.col("model_prediction")).alias("model_prediction"),
+                               F.col("alert_level")), _KEEP_NULLS)
+    model = F.concat(F.regexp_replace(reading, "\\}$", ","), F.substring(reply, 2, 2**31 - 1))
     fallback = _json(*_reading_fields(), F.col("is_abnormal"), F.col("alert_level"),
                      F.col("model_failed"))
     return (

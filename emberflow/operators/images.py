@@ -7,9 +7,6 @@ of boxes per image sent; requests carry one image, so the boxes are the first li
 
 from __future__ import annotations
 
-import base64
-import hashlib
-import json
 import sys
 
 import pandas as pd
@@ -56,16 +53,18 @@ def class_names(docs: DataFrame, file_name: str = CLASS_FILE) -> DataFrame:
     """Class dictionary rows ``(class_key, class_id, name)`` from the dictionary file.
 
     The file is one JSON object from class index text to name; keys that are not
-    decimal integers are dropped and a repeated key keeps its last value.
+    integers in plain decimal form (no sign +, no leading zeros) are dropped, a repeated
+    key keeps its last value, and a number outside 32 bits is an error.
     """
     doc = with_exact_json(docs.filter(F.col("file_name") == file_name), "doc", "v").select("v")
     entries = doc.select(F.explode(F.try_variant_get(F.col("v"), "$", "map<string,variant>")).alias("k", "val"))
-    decimal = F.col("k").rlike("^[+-]?[0-9]+$")
+    decimal = F.col("k").rlike("^(0|-?[1-9][0-9]*)$")
     return entries.filter(decimal).select(
         F.col("k").alias("class_key"),
-        F.col("k").try_cast("int").alias("class_id"),
+        F.coalesce(F.col("k").try_cast("int"), F.raise_error(F.concat(F.lit("class index outside 32 bits: "), "k")).cast("int"))
+        .alias("class_id"),
         text_of_value(F.col("val")).alias("name"),
-    ).filter(F.col("class_id").isNotNull())
+    )
 
 
 def reply_boxes(calls: DataFrame) -> DataFrame:
@@ -118,31 +117,6 @@ def label_boxes(boxes: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
-class StandInDetector:
-    """Deterministic stand-in for the image detector, for dry runs and tests.
-
-    It derives up to four boxes per image from a digest of the image bytes and keeps
-    those scoring at least the request's threshold. Replies have the detector's shape.
-    """
-
-    def __call__(self, request: str) -> str:
-        body = json.loads(request)
-        threshold = float(body.get("threshold", DEFAULT_THRESHOLD))
-        replies = []
-        for image in body.get("data", []):
-            digest = hashlib.sha256(base64.b64decode(image)).digest()
-            boxes = []
-            for i in range(4):
-                b = digest[i * 8:(i + 1) * 8]
-                x, y = b[0] * 2.5, b[1] * 1.9
-                w, h = 10 + b[2] / 2, 10 + b[3] / 3
-                score = round(b[4] / 255, 3)
-                if score >= threshold:
-                    boxes.append([round(x, 3), round(y, 3), round(x + w, 3), round(y + h, 3), score, float(b[5] % 4)])
-            replies.append(boxes)
-        return json.dumps(replies)
-
-
 def run_detector(requests: DataFrame, detector) -> DataFrame:
     """Score each request with ``detector`` (request text -> reply text) on the executors."""
 

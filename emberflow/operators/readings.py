@@ -77,27 +77,14 @@ def alert_level(is_risk: Column) -> Column:
     return F.when(is_risk, F.lit("HIGH")).otherwise(F.lit("NORMAL"))
 
 
-def by_record(messages: DataFrame) -> DataFrame:
-    """Spread landed records over the cluster before parsing, when they need it.
-
-    A table landed in fewer scan partitions than the cluster has cores (few files,
-    single row groups) is dealt round-robin over the cores first, so the parse runs
-    everywhere. Round-robin keeps even a record landed a great many times from
-    piling up in one task; its copies are folded later by the de-duplication's
-    map-side partial aggregate. A table that already scans in enough partitions is
-    parsed where it lies. Streams are left as they are.
+def by_record(messages: DataFrame, spread: int | None = None) -> DataFrame:
+    """Landed records, dealt round-robin over ``spread`` partitions before parsing.
+
+    By default records are parsed where they lie. Set ``spread`` for a table that
+    scans in too few partitions (few files with single row groups); it costs a shuffle of
+    the raw text and leaves the result unchanged.
     """
-    if messages.isStreaming:
-        return messages
-    try:
-        parallelism = messages.sparkSession.sparkContext.defaultParallelism
-        partitions = messages.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) parse in place.
-        return messages
-    if partitions >= parallelism:
-        return messages
-    return messages.repartition(parallelism)
+    return messages.repartition(spread) if spread else messages
 
 
 def distinct_messages(rows: DataFrame) -> DataFrame:

@@ -102,6 +102,8 @@ class HttpScorer:
                                      headers={"Content-Type": "application/json"}, method="POST")
         try:
             with urllib.request.urlopen(req, timeout=self.timeout_s) as resp:
+                if resp.status != 200 and not self.any_status:
+                    return None
                 return resp.read().decode("utf-8")
         except urllib.error.HTTPError as err:
             return err.read().decode("utf-8", "replace") if self.any_status else None

@@ -28,8 +28,7 @@ __all__ = [
 
 
 def messages(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
-    """Landed records (key, raw text and ``extra`` columns), spread over the cluster
-    when the table scans in too few partitions (see ``by_record``)."""
+    """Landed records (key, raw text and ``extra`` columns)."""
     table = read_table(spark, data_dir, "sensor_messages")
     return R.by_record(table.select(*R.MESSAGE_KEY, "raw", *extra))
 
@@ -52,14 +51,35 @@ def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def abnormal_readings(spark: SparkSession, data_dir: str, gate: R.AbnormalGate = R.AbnormalGate()) -> DataFrame:
     """Readable readings that pass the abnormal gate, with the raw text a scorer gets."""
+    return R.distinct_messages(_abnormal(spark, data_dir, gate))
+
+
+def _abnormal(spark: SparkSession, data_dir: str, gate: R.AbnormalGate) -> DataFrame:
     msgs = messages(spark, data_dir)
     parsed = R.with_parsed_message(msgs).withColumn("error", R.detection_error())
     v = R.reading_values()
     rows = parsed.select(*R.MESSAGE_KEY, v["device_id"].alias("device_id"),
                          *[v[m].alias(m) for m in R.MEASURES], "raw", "error")
     keep = F.col("error").isNull() & R.abnormal(F.col("temperature"), F.col("smoke"), gate)
-    out = filter_computed(rows, keep).drop("error")
-    return R.distinct_messages(out)
+    return filter_computed(rows, keep).drop("error")
+
+
+def rule_hits(spark: SparkSession, data_dir: str, rule: R.RiskRule = R.RiskRule()) -> DataFrame:
+    """Only the fire risks of :func:`detect_fire_risk`, with the same columns.
+
+    Other records and the text of unreadable ones are left behind before the shuffle
+    that folds records landed twice.
+    """
+    results = R.classify_messages(messages(spark, data_dir), rule)
+    hits = filter_computed(results, F.coalesce(F.col("is_fire_risk"), F.lit(False)))
+    one = R.distinct_messages(hits.drop("error", "original_data"))
+    nothing = F.lit(None).cast("string")
+    return one.select(*[nothing.alias(c) if c in ("error", "original_data") else c for c in results.columns])
+
+
+def abnormal_keys(spark: SparkSession, data_dir: str, gate: R.AbnormalGate = R.AbnormalGate()) -> DataFrame:
+    """Keys of the records of :func:`abnormal_readings`, without moving their text."""
+    return R.distinct_messages(_abnormal(spark, data_dir, gate).select(*R.MESSAGE_KEY))
 
 
 def rule_result_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ __all__ = [
     "class_dictionary_rows",
     "image_requests",
     "detect_image_objects",
-    "score_images",
 ]
 
 
@@ -41,11 +40,11 @@ def detect_image_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.label_boxes(G.reply_boxes(known), names)
 
 
-def score_images(spark: SparkSession, data_dir: str, detector=None) -> DataFrame:
+def score_images(spark: SparkSession, data_dir: str, detector) -> DataFrame:
     """Run the image detector over every camera frame in bulk: the raw reply and the
     boxes it found, ``[xmin, ymin, xmax, ymax, score, cls]`` each, per image."""
     reqs = image_requests(spark, data_dir)
-    scored = G.run_detector(reqs, detector or G.StandInDetector())
+    scored = G.run_detector(reqs, detector)
     boxes = F.try_element_at(F.from_json(F.col("reply"), "array<array<array<double>>>"), F.lit(1))
     return scored.select("path", "reply", boxes.alias("boxes"),
                          F.coalesce(F.size(boxes), F.lit(0)).alias("box_count"))
@@ -64,5 +63,5 @@ CLASS_DICTIONARY_ROWS_SQL = """
 WITH d AS (SELECT doc FROM class_dictionary WHERE file_name = 'index_to_name.json'),
 k AS (SELECT doc, unnest(json_keys(doc)) AS key FROM d)
 SELECT CAST(key AS INTEGER) AS class_id, json_extract_string(doc, '$."' || key || '"') AS name
-FROM k WHERE regexp_full_match(key, '[+-]?[0-9]+')
+FROM k WHERE regexp_full_match(key, '0|-?[1-9][0-9]*')
 """

@@ -16,7 +16,7 @@ from emberflow.operators.encode import rule_message, triage_message
 from emberflow.operators.fence import filter_computed
 from emberflow.operators.summaries import inference_call_stats as _call_stats
 from emberflow.operators.summaries import reply_shape_counts as _shape_counts
-from emberflow.plans.detection import abnormal_readings, detect_fire_risk
+from emberflow.plans.detection import abnormal_keys, rule_hits
 from emberflow.plans.detection import messages as detection_messages
 from emberflow.sources.tables import materialize, read_table
 
@@ -104,7 +104,7 @@ def confirm_hits(results: DataFrame, scorer: S.Scorer, concurrency: int = 1, dur
 
 def confirm_fire_alerts(spark: SparkSession, data_dir: str, scorer: S.Scorer | None = None) -> DataFrame:
     """Ask the confirmation model about each rule hit; alert only on confirmed hits."""
-    return confirm_hits(detect_fire_risk(spark, data_dir), scorer or S.StandInScorer(), durable=True)
+    return confirm_hits(rule_hits(spark, data_dir), scorer or S.StandInScorer(), durable=True)
 
 
 def _latest_calls(calls: DataFrame, model: str) -> DataFrame:
@@ -117,7 +117,7 @@ def _latest_calls(calls: DataFrame, model: str) -> DataFrame:
 
 def replay_detector_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Triage outcome of each abnormal reading rebuilt from recorded detector calls."""
-    readings = abnormal_readings(spark, data_dir).select(*R.MESSAGE_KEY)
+    readings = abnormal_keys(spark, data_dir)
     calls = _latest_calls(read_table(spark, data_dir, "inference_calls"), "fire_detector")
     joined = readings.join(calls, R.MESSAGE_KEY, "left")
     usable = F.when(F.col("status") == 200, F.col("reply"))
@@ -133,7 +133,7 @@ def replay_detector_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_confirmations(spark: SparkSession, data_dir: str, with_request_time: bool = False) -> DataFrame:
     """Confirmed alerts rebuilt from recorded confirmation-model calls; with
     ``with_request_time`` each alert also carries its call's ``request_ts``."""
-    hits = filter_computed(detect_fire_risk(spark, data_dir), F.coalesce(F.col("is_fire_risk"), F.lit(False)))
+    hits = rule_hits(spark, data_dir)
     calls = _latest_calls(read_table(spark, data_dir, "inference_calls"), "fire_model")
     joined = hits.select(*R.MESSAGE_KEY, "device_id").join(calls, R.MESSAGE_KEY, "inner")
     joined = with_exact_json(joined, "reply", "reply_json")
@@ -221,7 +221,7 @@ def detector_call_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     with the number of recorded calls. Both sides are keyed by record, so the full
     outer join shuffles each once.
     """
-    abnormal = abnormal_readings(spark, data_dir).select(*R.MESSAGE_KEY, F.lit(True).alias("abnormal"))
+    abnormal = abnormal_keys(spark, data_dir).withColumn("abnormal", F.lit(True))
     calls = read_table(spark, data_dir, "inference_calls").filter(
         (F.col("model") == "fire_detector") & F.col("topic_partition").isNotNull() & F.col("msg_offset").isNotNull()
     ).groupBy(*R.MESSAGE_KEY).agg(F.count(F.lit(1)).alias("calls"))

@@ -7,10 +7,11 @@ return lazy DataFrames, so the column pruning and filters of each job reach the
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberflow.session import configure_session
+from emberflow.session import checkpoint_root, configure_session
 
 TABLES = (
     "sensor_messages", "sensor_rows", "inference_calls", "metric_samples", "jmx_beans",
@@ -33,19 +34,9 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
     Cuts the lineage after expensive or side-effecting steps (model calls): a lost
     executor later in the job re-reads the table instead of calling the model again.
-    Without a configured checkpoint folder the lineage is kept (with a warning): a
-    machine-local folder would not survive the loss of that machine.
+    The work starts when this is called. Without a checkpoint folder it fails before
+    any of it, since each later action would repeat the calls.
     """
-    import uuid
-    import warnings
-
-    from emberflow.session import checkpoint_root
-
-    try:
-        root = checkpoint_root(df.sparkSession)
-    except RuntimeError:
-        warnings.warn("spark.checkpoint.dir is not set; keeping the lineage of " + name)
-        return df
-    path = f"{root}/{name}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -84,7 +84,7 @@ def start_ingest(messages: DataFrame, table_path: str, rejects_path: str, forwar
     return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
 
 
-def start_triage(messages: DataFrame, results_path: str, scorer: S.Scorer | None = None,
+def start_triage(messages: DataFrame, results_path: str, scorer: S.Scorer,
                  checkpoint: str | None = None, gate: R.AbnormalGate = R.AbnormalGate(),
                  dedup_delay: str | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Model triage of a message stream: abnormal readings scored, error records kept,
@@ -94,7 +94,7 @@ def start_triage(messages: DataFrame, results_path: str, scorer: S.Scorer | None
 
     configure_session(messages.sparkSession)
     one = distinct_landed(messages.select(*R.MESSAGE_KEY, "broker_ts", "raw"), dedup_delay)
-    results = triage_readings(one, scorer or S.StandInScorer(), gate, deduplicate=False)
+    results = triage_readings(one, scorer, gate, deduplicate=False)
     results = results.withColumn("message", triage_message())
     writer = (results.writeStream.format("parquet").option("path", results_path)
               .option("checkpointLocation", _checkpoint(messages, "triage", checkpoint))
@@ -102,11 +102,11 @@ def start_triage(messages: DataFrame, results_path: str, scorer: S.Scorer | None
     return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
 
 
-def start_confirmation(results: DataFrame, alerts_path: str, scorer: S.Scorer | None = None,
+def start_confirmation(results: DataFrame, alerts_path: str, scorer: S.Scorer,
                        checkpoint: str | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Alerts for a stream of rule results: each hit, and each hit the model confirms."""
     configure_session(results.sparkSession)
-    alerts = confirm_hits(results, scorer or S.StandInScorer())
+    alerts = confirm_hits(results, scorer)
     writer = (alerts.writeStream.format("parquet").option("path", alerts_path)
               .option("checkpointLocation", _checkpoint(results, "confirmation", checkpoint))
               .outputMode("append"))
@@ -155,7 +155,7 @@ def _ensure_dir(spark, path: str) -> None:
     jpath.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(jpath)
 
 
-def start_alert_chain(messages: DataFrame, base_path: str, scorer: S.Scorer | None = None, now=None,
+def start_alert_chain(messages: DataFrame, base_path: str, scorer: S.Scorer, now=None,
                       trigger: dict | None = None, sequential: bool = False,
                       checkpoint: str | None = None) -> list[StreamingQuery]:
     """Ingest, rule detection on what ingest forwards, and confirmation of the hits.

@@ -1,5 +1,6 @@
 """Image requests and detections, the class dictionary, and JMX relabelling."""
 
+import hashlib
 import base64
 import json
 import re
@@ -69,8 +70,33 @@ def test_report_rounds_like_python(spark):
     assert got == [f"{v:.1f}" for v in vals]
 
 
+class StandInDetector:
+    """Made up for the tests: boxes that stand in for an image detector's.
+
+    It derives up to four boxes per image from a digest of the image bytes and keeps
+    those scoring at least the request's threshold. Replies have the detector's shape.
+    """
+
+    def __call__(self, request: str) -> str:
+        body = json.loads(request)
+        threshold = float(body.get("threshold", 0.25))
+        replies = []
+        for image in body.get("data", []):
+            digest = hashlib.sha256(base64.b64decode(image)).digest()
+            boxes = []
+            for i in range(4):
+                b = digest[i * 8:(i + 1) * 8]
+                x, y = b[0] * 2.5, b[1] * 1.9
+                w, h = 10 + b[2] / 2, 10 + b[3] / 3
+                score = round(b[4] / 255, 3)
+                if score >= threshold:
+                    boxes.append([round(x, 3), round(y, 3), round(x + w, 3), round(y + h, 3), score, float(b[5] % 4)])
+            replies.append(boxes)
+        return json.dumps(replies)
+
+
 def test_score_images_runs_every_frame(spark, small_dir):
-    out = images.score_images(spark, small_dir).collect()
+    out = images.score_images(spark, small_dir, StandInDetector()).collect()
     assert len(out) == images.image_requests(spark, small_dir).count()
     for r in out:
         reply = json.loads(r.reply)

@@ -60,20 +60,24 @@ def test_metric_filters_reach_the_scan(spark, small_dir):
     assert "ReadSchema: struct<metric:string,labels:array<struct<name:string,value:string>>,ts:timestamp,value:double>" in plan
 
 
-def test_widely_landed_tables_are_parsed_in_place(spark, small_dir):
+def test_records_are_parsed_in_place_unless_told_to_spread(spark, small_dir):
     from emberflow.operators import readings as R
     msgs = spark.read.parquet(f"{small_dir}/sensor_messages.parquet").select(*R.MESSAGE_KEY, "raw")
-    narrow = R.distinct_messages(R.classify_messages(R.by_record(msgs)))
-    wide_input = msgs.repartition(2 * spark.sparkContext.defaultParallelism)
-    wide = R.distinct_messages(R.classify_messages(R.by_record(wide_input)))
-    assert _plan(narrow).count("RoundRobinPartitioning") == 1
-    # The wide input's own repartition is the only one: nothing is added for it.
-    assert _plan(wide).count("RoundRobinPartitioning") == 1
+    in_place = R.distinct_messages(R.classify_messages(R.by_record(msgs)))
+    spread = R.distinct_messages(R.classify_messages(R.by_record(msgs, 6)))
+    assert _plan(in_place).count("RoundRobinPartitioning") == 0
+    assert _plan(spread).count("RoundRobinPartitioning(6)") == 1
 
     def rows(df):
         return sorted((tuple("NaN" if v != v else v for v in r) for r in df.collect()), key=repr)
 
-    assert rows(narrow) == rows(wide)
+    assert rows(in_place) == rows(spread)
+
+
+def test_replays_leave_other_records_and_texts_before_the_shuffle(spark, small_dir):
+    for job in (scoring.replay_confirmations, scoring.replay_detector_replies, scoring.detector_call_gaps):
+        exchanges = [line for line in _plan(job(spark, small_dir)).splitlines() if "Exchange hashpartitioning" in line]
+        assert exchanges and not any("raw" in line or "original_data" in line for line in exchanges)
 
 
 def test_range_queries_never_window_a_whole_series(spark, small_dir):

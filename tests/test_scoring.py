@@ -4,6 +4,7 @@ import datetime
 import json
 import sys
 
+import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
@@ -243,3 +244,52 @@ def test_durable_triage_calls_the_model_once_per_reading(spark, small_dir):
     out.count()
     out.collect()
     assert len(os.listdir(folder)) == gated
+
+
+@pytest.mark.parametrize("status, any_status, reply", [
+    (200, False, "{}"), (200, True, "{}"), (204, False, None), (204, True, "{}"), (500, False, None), (500, True, "{}"),
+    (None, False, None), (None, True, None),
+])
+def test_http_scorer_takes_replies_by_status(monkeypatch, status, any_status, reply):
+    import io
+    import urllib.error
+    import urllib.request
+
+    class Reply(io.BytesIO):
+        pass
+
+    def urlopen(request, timeout):
+        if status is None:
+            raise TimeoutError
+        if status >= 400:
+            raise urllib.error.HTTPError(request.full_url, status, "failed", {}, io.BytesIO(b"{}"))
+        answer = Reply(b"{}")
+        answer.status = status
+        return answer
+
+    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
+    assert S.HttpScorer("http://model.invalid", any_status=any_status)("{}") == reply
+
+
+def test_a_model_that_echoes_its_input_is_published_unchanged(spark):
+    from emberflow.operators.encode import triage_message
+    nan = float("nan")
+    row = spark.createDataFrame(
+        [("t", "d", nan, 1.0, 2.0, True, '{"smoke":"NaN","a":[1]}', "HIGH", None, None, None)],
+        "timestamp string, device_id string, temperature double, humidity double, smoke double, is_abnormal boolean, "
+        "model_prediction string, alert_level string, error string, original_data string, model_failed boolean")
+    text = row.select(triage_message()).first()[0]
+    assert '"temperature":NaN' in text
+    assert json.loads(text)["model_prediction"] == {"smoke": "NaN", "a": [1]}
+    assert list(json.loads(text))[-2:] == ["model_prediction", "alert_level"]
+
+
+def test_without_a_checkpoint_folder_no_model_is_called(spark, monkeypatch):
+    from emberflow.sources import tables
+
+    def missing(_):
+        raise RuntimeError("spark.checkpoint.dir is not set")
+
+    monkeypatch.setattr(tables, "checkpoint_root", missing)
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        tables.materialize(spark.range(3), "replies")

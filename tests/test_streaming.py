@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emberflow.operators import readings as R
+from emberflow.operators.scoring import StandInScorer
 from emberflow.plans import detection, ingest, monitoring, scoring
 from emberflow.sources.streams import MESSAGE_SCHEMA, latest_per_key, read_batches, read_landed_stream
 from emberflow.streaming import jobs
@@ -63,7 +64,7 @@ def test_confirmation_stream_equals_batch(spark, small_dir, landing):
     schema = spark.read.parquet(results).schema
     stream = spark.readStream.schema(schema).parquet(results)
     out = os.path.join(landing, "alerts")
-    _run(jobs.start_confirmation(stream, out, checkpoint=os.path.join(landing, "ck-confirm"), trigger=ONCE))
+    _run(jobs.start_confirmation(stream, out, StandInScorer(), checkpoint=os.path.join(landing, "ck-confirm"), trigger=ONCE))
     cols = ["topic_partition", "msg_offset", "stage", "device_id", "level"]
     assert _rows(spark.read.parquet(out), cols) == _rows(scoring.confirm_fire_alerts(spark, small_dir), cols)
 
@@ -114,7 +115,7 @@ def test_alert_chain_end_to_end(spark, small_dir, landing):
     base = os.path.join(landing, "chain")
     stream = read_landed_stream(spark, os.path.join(landing, "landing"), max_files_per_trigger=2)
     now = F.lit(NOW).cast("timestamp_ntz")
-    for q in jobs.start_alert_chain(stream, base, now=now, trigger=ONCE, sequential=True,
+    for q in jobs.start_alert_chain(stream, base, StandInScorer(), now=now, trigger=ONCE, sequential=True,
                                     checkpoint=os.path.join(landing, "ck-chain-all")):
         _run(q)
     chain = scoring.fire_alert_chain(spark, small_dir, now=NOW)
@@ -127,7 +128,7 @@ def test_alert_chain_end_to_end(spark, small_dir, landing):
 def test_triage_stream_equals_batch(spark, small_dir, landing):
     stream = read_landed_stream(spark, os.path.join(landing, "landing"), max_files_per_trigger=1)
     out = os.path.join(landing, "triage")
-    _run(jobs.start_triage(stream, out, checkpoint=os.path.join(landing, "ck-triage"), trigger=ONCE))
+    _run(jobs.start_triage(stream, out, StandInScorer(), checkpoint=os.path.join(landing, "ck-triage"), trigger=ONCE))
     cols = ["topic_partition", "msg_offset", "alert_level", "model_failed", "model_prediction", "error"]
     assert _rows(spark.read.parquet(out), cols) == _rows(scoring.triage_abnormal_readings(spark, small_dir), cols)
 
