@@ -145,10 +145,10 @@ def train(docs: DataFrame, text_col: str = "text", language_col: str = "lang", m
 
     rows = docs.select(F.col(text_col).alias("text"), F.col(language_col).cast("string").alias("lang")).dropna()
     counts = map_columns(rows, count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    kept = most_frequent(materialize(counts, "letter-grams"), most_grams).toPandas()
-    if kept.empty:
+    kept = most_frequent(materialize(counts, "letter-grams"), most_grams).toArrow()
+    if not kept.num_rows:
         return None
-    return build_models(kept["gram"].to_numpy(np.int64).astype(np.uint64), kept["lang"].tolist(), kept["n"].to_numpy())
+    return build_models(kept["gram"].to_numpy().astype(np.uint64), kept["lang"].to_pylist(), kept["n"].to_numpy())
 
 
 def identify(docs: DataFrame, models: LanguageModels | None, text_col: str = "text") -> DataFrame:

@@ -24,7 +24,7 @@ from emberflow.llm.gram_table import GramTable, most_frequent
 from emberflow.sources.tables import materialize
 
 ORDER = 5
-MOST_GRAMS = 1 << 21
+MOST_GRAMS = 1 << 20
 END = b"\n"
 _CHUNK = 1 << 22
 _SLICE_BYTES = 24_000_000
@@ -151,8 +151,8 @@ def train(texts: DataFrame, most_grams: int = MOST_GRAMS) -> PpmModel:
 
     ``most_grams`` bounds the model, which every task holds: rarer continuations than fit are left to shorter contexts.
     """
-    kept = most_frequent(materialize(count_grams(texts), "byte-grams"), most_grams).toPandas()
-    return PpmModel(kept["gram"].to_numpy(np.int64).view(np.uint64), kept["n"].to_numpy(np.int64))
+    kept = most_frequent(materialize(count_grams(texts), "byte-grams"), most_grams).toArrow()
+    return PpmModel(kept["gram"].to_numpy().astype(np.uint64), kept["n"].to_numpy())
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
