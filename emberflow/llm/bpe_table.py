@@ -46,6 +46,15 @@ def _unpack(data: bytes) -> bytes:
     return zstandard.decompress(data)
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """Unsigned 32-bit integers as all their first bytes, all their second ones and so on; small numbers pack well so."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_planes(data: bytes, n: int, offset: int = 0) -> np.ndarray:
+    return np.frombuffer(data, np.uint8, 4 * n, offset).reshape(4, n).T.copy().view("<u4").ravel().astype(np.int64)
+
+
 def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id`` and ``ids`` (unsigned 32-bit little-endian) of every row's whole text.
 
@@ -60,20 +69,23 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
         slice_no = TaskContext.get().partitionId() << 24
 
         def finish() -> Columns:
-            words = list(numbers)
-            raw = [w.encode() for w in words]
+            # Frequent words get small numbers.
+            words, uses = list(numbers), np.bincount(np.concatenate([*coded, np.zeros(0, np.int64)]), minlength=len(numbers))
+            by_use = np.argsort(-uses, kind="stable")
+            rank = np.empty(len(words), np.int64)
+            rank[by_use] = np.arange(len(words))
+            raw = [words[i].encode() for i in by_use]
             bucket = np.array([zlib.crc32(w) % BUCKETS for w in raw], np.int64)
             order = np.argsort(bucket, kind="stable")
-            # Numbered anew by bucket: the ids of bucket after bucket are then in order.
-            rank = np.empty(len(words), "<u4")
-            rank[order] = np.arange(len(words))
             ends = np.cumsum(np.bincount(bucket, minlength=BUCKETS))
-            rows = [(slice_no, -1, d, len(t), _pack(rank[t].tobytes())) for d, t in zip(doc_ids, coded, strict=True)]
+            rows = [(slice_no, -1, d, len(t), _pack(_planes(rank[t]))) for d, t in zip(doc_ids, coded, strict=True)]
             for b, (begin, end) in enumerate(zip([0, *ends], ends, strict=False)):
                 if end > begin:
-                    own = [raw[i] for i in order[begin:end]]
-                    lengths = np.array([len(w) for w in own], "<u4").tobytes()
-                    rows.append((slice_no, b, None, end - begin, _pack(lengths + b"".join(own))))
+                    own = order[begin:end]  # ascending, so the gaps between them are small
+                    mine = [raw[i] for i in own]
+                    lengths = np.fromiter(map(len, mine), np.int64, len(mine))
+                    payload = _planes(np.diff(own, prepend=0)) + _planes(lengths) + b"".join(mine)
+                    rows.append((slice_no, b, None, end - begin, _pack(payload)))
             return by_column(["slice", "bucket", "doc_id", "n", "payload"], rows)
 
         numbers, doc_ids, coded, size = Numbers(), [], [], 0
@@ -96,34 +108,37 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
             out = []
             for payload, n in zip(batch["payload"], batch["n"], strict=True):
                 data = _unpack(payload)
-                ends = np.cumsum(np.frombuffer(data, "<u4", n)).astype(np.int64) + 4 * n
-                words = [data[a:b] for a, b in zip([4 * n, *ends.tolist()], ends.tolist(), strict=False)]
+                ends = (np.cumsum(_from_planes(data, n, 4 * n)) + 8 * n).tolist()
+                words = [data[a:b] for a, b in zip([8 * n, *ends], ends, strict=False)]
                 if len(known) > _MOST_WORDS:
                     known.clear()
                 new = [w for w in words if w not in known]
                 known.update(zip(new, encoder.encode([w.decode() for w in new]), strict=True))
                 ids = [known[w] for w in words]
-                lengths = np.array([len(i) // encoder.dtype.itemsize for i in ids], "<u4").tobytes()
-                out.append(_pack(lengths + b"".join(ids)))
+                lengths = np.array([len(i) // encoder.dtype.itemsize for i in ids])
+                out.append(_pack(data[: 4 * n] + _planes(lengths) + b"".join(ids)))
             yield batch | {"payload": out}
 
     def replace(batches: Iterator[Columns]) -> Iterator[Columns]:
         dtype = WordEncoder(tokenizer_file).dtype
-        current, lengths, ids, begins = None, [], [], None
+        current, numbers, lengths, ids, begins = None, [], [], [], None
         for batch in batches:
             doc_ids, out = [], []
             for slice_no, bucket, doc_id, n, payload in zip(*batch.values(), strict=True):
                 if slice_no != current:
-                    current, lengths, ids, begins = slice_no, [], [], None
+                    current, numbers, lengths, ids, begins = slice_no, [], [], [], None
                 data = _unpack(payload)
                 if bucket >= 0:
-                    lengths.append(np.frombuffer(data, "<u4", n).astype(np.int64))
-                    ids.append(np.frombuffer(data, dtype, offset=4 * n))
+                    numbers.append(np.cumsum(_from_planes(data, n)))
+                    lengths.append(_from_planes(data, n, 4 * n))
+                    ids.append(np.frombuffer(data, dtype, offset=8 * n))
                     continue
                 if begins is None:
-                    size = np.concatenate([*lengths, np.zeros(0, np.int64)])
-                    begins, table = np.cumsum(size) - size, np.concatenate([*ids, np.zeros(0, dtype)])
-                words = np.frombuffer(data, "<u4")
+                    none = np.zeros(0, np.int64)
+                    place, came = np.argsort(np.concatenate([*numbers, none])), np.concatenate([*lengths, none])
+                    size, begins = came[place], (np.cumsum(came) - came)[place]
+                    table = np.concatenate([*ids, np.zeros(0, dtype)])
+                words = _from_planes(data, n)
                 counts = size[words]
                 shift = begins[words] - (np.cumsum(counts) - counts)
                 doc_ids.append(doc_id)
