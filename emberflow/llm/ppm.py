@@ -5,8 +5,10 @@ from the longest context that the model holds. If it never followed there, the m
 context, leaving out the bytes that the longer one has already ruled out. Each distinct byte of a context gives half a
 count to the escape (method D). Below the empty context, all remaining bytes are equally likely.
 
-The model is trained beforehand, so what is ruled out at each step is known in advance: it is stored with the longer
-context, and scoring is a few table lookups per byte for whole batches. Each document's code length is summed over its whole text.
+Every continuation counts, however rare, so the counts grow with the corpus and stay in Spark. A byte's probability
+depends only on itself and the five bytes before it. Each slice of documents therefore lists its distinct runs of six bytes, and
+all runs get their probability at once, from short contexts to long ones. A context has at most 256 continuations, so no key is
+frequent. The probabilities then return to their slices, where each document's are summed over its whole text.
 """
 
 from __future__ import annotations
@@ -14,27 +16,23 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberflow.llm.batches import Columns, Numbers, map_columns
-from emberflow.llm.gram_table import GramTable, most_frequent
+from emberflow.llm.gram_table import GramTable
 from emberflow.sources.tables import materialize
 
 ORDER = 5
-MOST_GRAMS = 1 << 20
 END = b"\n"
 _CHUNK = 1 << 22
 _SLICE_BYTES = 24_000_000
 
 
-def _key(grams: np.ndarray, length: int) -> np.ndarray:
-    """Key of the last ``length`` bytes of packed grams; the length is part of it."""
-    return (grams & np.uint64((1 << 8 * length) - 1)) | np.uint64(length << 56)
-
-
 def _pieces(texts: list[bytes]) -> Iterator[tuple[list[int], list[bytes]]]:
     """Groups of text numbers and pieces, each piece with the ``ORDER`` bytes before it (zeros at a start)."""
     numbers, pieces, size = [], [], 0
@@ -65,94 +63,62 @@ def _normal(text: bytes) -> list[bytes]:
     return text.lower().split()
 
 
-def count_grams(texts: DataFrame) -> DataFrame:
-    """``gram`` and ``n`` of all contexts' continuations, of every order, over the column ``text`` (binary)."""
+def _joined(words: list[bytes]) -> bytes:
+    """The text that is scored: the end follows the last word after no space."""
+    return b" ".join(words[:-1]) + words[-1]
 
-    def count(batches: Iterator[Columns]) -> Iterator[Columns]:
-        for batch in batches:
-            for _, pieces in _pieces([b" ".join(_normal(text)) + END for text in batch["text"]]):
-                grams, n = np.unique(_grams(pieces)[0], return_counts=True)
-                yield {"gram": grams.astype(np.int64), "n": n}
 
-    longest = map_columns(texts, count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
-    keys = F.array(*[
-        F.col("gram").bitwiseAND(F.lit((1 << 8 * k) - 1)).bitwiseOR(F.lit(k << 56)) for k in range(1, ORDER + 2)
-    ])
-    return longest.select(F.explode(keys).alias("gram"), "n").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-class PpmModel:
-    """Lookup tables of a trained model."""
-
-    def __init__(self, grams: np.ndarray, n: np.ndarray) -> None:
-        """``grams`` and ``n`` as from ``count_grams``, all above some count."""
-        order = np.argsort(grams)
-        grams, n = grams[order].astype(np.uint64), n[order].astype(np.float64)
-        length = (grams >> np.uint64(56)).astype(np.int64)
-        body = grams & np.uint64((1 << 56) - 1)
-        # A context is what stands before the last byte, with that length.
-        context = (body >> np.uint64(8)) | ((length - 1).astype(np.uint64) << np.uint64(56))
-        contexts, owner = np.unique(context, return_inverse=True)
-        total = np.bincount(owner, n, minlength=len(contexts))
-        kinds = np.bincount(owner, minlength=len(contexts)).astype(np.float64)
-        self.gram_table, self.context_table = GramTable(grams), GramTable(contexts)
-        # What a context rules out in the next shorter one.
-        shorter = np.where(length > 1, self.gram_table.find(_shorten(grams)), 0)
-        gone = np.bincount(owner, np.where(length > 1, n[shorter], 0), minlength=len(contexts))
-        parent = np.where(contexts >> np.uint64(56) > 0, self.context_table.find(_shorten(contexts)), 0)
-        left_total = np.maximum(0, total[parent] - gone) if len(contexts) else total
-        left_kinds = np.maximum(0, kinds[parent] - kinds) if len(contexts) else kinds
-        with np.errstate(divide="ignore", invalid="ignore"):
-            self.log_n = np.log10(n - 0.5)
-            # Columns: log of the denominator and of the escape, entering here and coming from this context.
-            self.entered = np.stack([np.log10(total), np.log10(kinds / 2 / total)], 1)
-            self.escaped = np.stack(
-                [np.log10(left_total), np.where(left_total > 0, np.log10(left_kinds / 2 / left_total), 0.0)], 1
-            )
-        root = self.context_table.find(np.zeros(1, np.uint64))[0] if len(contexts) else -1
-        self.log_unseen = -np.log10(max(1.0, 256 - (kinds[root] if root >= 0 else 0)))
-
-    def log10_probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """Of the last byte of each packed gram of ``ORDER`` + 1 bytes, given the others."""
-        out = np.zeros(len(grams))
-        left = np.arange(len(grams))
-        state = np.full((len(grams), 2), np.nan)  # denominator and escape that hold now; NaN: none entered yet
-        for length in range(ORDER + 1, 0, -1):
-            now = grams[left]
-            found = self.gram_table.find(_key(now, length))
-            context = self.context_table.find(_key(now >> np.uint64(8), length - 1))
-            holds = context >= 0
-            state = np.where(np.isnan(state) & holds[:, None], self.entered[context], state)
-            hit = found >= 0
-            out[left[hit]] += self.log_n[found[hit]] - state[hit, 0]
-            left, context, state = left[~hit], context[~hit], state[~hit]
-            out[left] += np.nan_to_num(state[:, 1])
-            state = np.where((context >= 0)[:, None], self.escaped[context], np.nan)
-        out[left] += self.log_unseen
-        return out
-
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """log10 probability of each text."""
-        out = np.zeros(len(texts))
-        for numbers, pieces in _pieces(texts):
-            grams, owner = _grams(pieces)
-            np.add.at(out, numbers, np.bincount(owner, self.log10_probabilities(grams), minlength=len(pieces)))
-        return out
-
-
-def _shorten(keys: np.ndarray) -> np.ndarray:
-    """Keys without their first byte; keys of length 0 stay."""
-    length = np.maximum(keys >> np.uint64(56), np.uint64(1)) - np.uint64(1)
-    return (keys & ((np.uint64(1) << (length * np.uint64(8))) - np.uint64(1))) | (length << np.uint64(56))
-
-
-def train(texts: DataFrame, most_grams: int = MOST_GRAMS) -> PpmModel:
-    """Model of the column ``text`` (binary), counted over all rows.
-
-    ``most_grams`` bounds the model, which every task holds: rarer continuations than fit are left to shorter contexts.
+def _packed(numbers: np.ndarray) -> bytes:
+    """Word numbers as all their first bytes, all their second ones and so on, compressed."""
+    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+
+
+def _distinct(texts: list[bytes], trains: list[bool]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct packed grams of ``texts``, and how often each occurs where ``trains`` is true."""
+    for counts in (True, False):
+        for _, pieces in _pieces([t for t, own in zip(texts, trains, strict=True) if own == counts]):
+            grams, n = np.unique(_grams(pieces)[0], return_counts=True)
+            yield grams, n * counts
+
+
+def log10_probabilities(grams: DataFrame) -> DataFrame:
+    """``gram`` and ``log_p``: log10 probability of the last byte of each packed gram of ``ORDER`` + 1 bytes, given the others.
+
+    ``grams`` has each gram once, with ``n``, how often it occurs in training: 0 for those that are only asked for.
     """
-    kept = most_frequent(materialize(count_grams(texts), "byte-grams"), most_grams).toArrow()
-    return PpmModel(kept["gram"].to_numpy().astype(np.uint64), kept["n"].to_numpy())
+    ends = F.array(*[
+        F.struct(F.lit(k).alias("length"), F.col("gram").bitwiseAND(F.lit((1 << 8 * k) - 1)).alias("gram")) for k in range(1, ORDER + 2)
+    ])
+    counted = materialize(
+        grams.select(F.explode(ends).alias("end"), "n").groupBy("end.length", "end.gram").agg(F.sum("n").alias("n")), "byte-grams"
+    )
+    same = Window.partitionBy(F.shiftright("gram", 8))
+    n, total, kinds = F.col("n"), F.col("total"), F.col("kinds")
+    scored = None
+    for length in range(1, ORDER + 2):
+        rows = counted.filter(F.col("length") == length).select("gram", "n")
+        if scored is not None:
+            shorter = scored.select(F.col("gram").alias("end"), *[F.col(c).alias(f"end_{c}") for c in scored.columns[1:]])
+            rows = rows.withColumn("end", F.col("gram").bitwiseAND(F.lit((1 << 8 * (length - 1)) - 1))).join(shorter, "end")
+        rows = rows.withColumns({"total": F.sum("n").over(same), "kinds": F.count_if(n > 0).over(same)})
+        if scored is None:
+            below = escaped = -F.log10(F.greatest(F.lit(1), 256 - kinds))
+        else:
+            # What the context has ruled out is missing from the next shorter one.
+            rows = rows.withColumn("left", F.col("end_total") - F.sum(F.when(n > 0, F.col("end_n")).otherwise(0)).over(same))
+            left, end_n = F.col("left"), F.col("end_n")
+            further = F.when(left > 0, F.log10((F.col("end_kinds") - kinds) / 2 / left)).otherwise(0.0) + F.col("end_escaped")
+            escaped = F.when(end_n > 0, F.log10(end_n - 0.5) - F.log10(left)).otherwise(further)
+            below = F.col("end_log_p")
+        # ``escaped`` holds after an escape from the gram's context, ``log_p`` when the context is the first one tried.
+        rows = rows.withColumn("escaped", escaped)
+        seen = F.when(n > 0, F.log10(n - 0.5) - F.log10(total)).otherwise(F.log10(kinds / 2 / total) + F.col("escaped"))
+        scored = rows.select("gram", "n", "total", "kinds", "escaped", F.when(total > 0, seen).otherwise(below).alias("log_p"))
+    return scored.select("gram", "log_p")
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -168,42 +134,43 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
         F.col(id_col).alias("doc_id"), F.coalesce(training, F.lit(False)).alias("training"),
         F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"),
     )
-    shared = docs.sparkSession.sparkContext.broadcast(train(rows.filter("training").select("text")))
 
     def cut(batches: Iterator[Columns]) -> Iterator[Columns]:
-        """Rows of documents, with words as numbers, and one row per slice with its distinct words."""
-        slice_no, numbers, known, size = TaskContext.get().partitionId() << 24, Numbers(), [], 0
+        """Rows of documents, with words as numbers, and one row per slice with its distinct words and grams."""
+        slice_no, numbers, known, grams, size = TaskContext.get().partitionId() << 24, Numbers(), [], [], 0
 
-        def words_row() -> Columns:
+        def slice_row() -> Columns:
             hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in numbers], np.uint64).view(np.int64)
             counts = np.bincount(np.concatenate([*known, np.zeros(0, np.int64)]), minlength=len(numbers))
-            return {"slice": [slice_no], "words": [hashes], "counts": [counts]} | {c: [None] for c in columns[3:]}
+            distinct, place = np.unique(np.concatenate([g for g, _ in grams]), return_inverse=True)
+            uses = np.bincount(place, np.concatenate([n for _, n in grams])).astype(np.int64)
+            own = [[slice_no], [hashes], [counts], [b" ".join(numbers)], [distinct.astype(np.int64)], [uses]]
+            return dict(zip(columns, own, strict=False)) | {c: [None] for c in columns[6:]}
 
         for batch in batches:
             for begin in range(0, len(batch["text"]), 250):
                 end = begin + 250
-                tokens = [[*_normal(t), END] for t in batch["text"][begin:end]]
-                # The end follows the last word after no space, as in training.
-                scores = shared.value.score([b" ".join(t[:-1]) + END for t in tokens])
+                tokens, trains = [[*_normal(t), END] for t in batch["text"][begin:end]], batch["training"][begin:end]
+                grams += _distinct([_joined(t) for t in tokens], trains)
                 coded = []
-                for words, trains in zip(tokens, batch["training"][begin:end], strict=True):
+                for words, counts in zip(tokens, trains, strict=True):
                     coded.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
                     size += sum(map(len, words))
-                    if trains:
+                    if counts:
                         known.append(coded[-1])
                 n = len(coded)
-                yield {
-                    "slice": [slice_no] * n, "words": [None] * n, "counts": [None] * n, "doc_id": batch["doc_id"][begin:end],
-                    "training": batch["training"][begin:end], "score": scores, "tokens": [c.astype("<u4").tobytes() for c in coded],
+                yield {c: [None] * n for c in columns[1:6]} | {
+                    "slice": [slice_no] * n, "doc_id": batch["doc_id"][begin:end], "training": trains,
+                    "tokens": [_packed(c) for c in coded],
                 }
                 if size >= _SLICE_BYTES:
-                    yield words_row()
-                    slice_no, numbers, known, size = slice_no + 1, Numbers(), [], 0
+                    yield slice_row()
+                    slice_no, numbers, known, grams, size = slice_no + 1, Numbers(), [], [], 0
         if numbers:
-            yield words_row()
+            yield slice_row()
 
-    document = f"doc_id {id_type}, training boolean, score double, tokens binary"
-    schema = f"slice bigint, words array<bigint>, counts array<bigint>, {document}"
+    document = f"doc_id {id_type}, training boolean, tokens binary"
+    schema = f"slice bigint, words array<bigint>, counts array<bigint>, spelled binary, grams array<bigint>, uses array<bigint>, {document}"
     columns = [c.split()[0] for c in schema.split(", ")]
     cut_up = materialize(map_columns(rows, cut, schema), "scored-slices")
     words = cut_up.filter("words is not null").select("slice", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "w"))
@@ -217,24 +184,38 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     total = counted.filter("first").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     unit = np.log10(total + 0.1 * (distinct + 1))
 
-    def add_up(batches: Iterator[Columns]) -> Iterator[Columns]:
-        log_p = n = None
-        for batch in batches:
-            out = []
-            for table, doc_id, trains, score, tokens in zip(*map(batch.get, ("table", *columns[3:])), strict=True):
-                if table is not None:
-                    n = np.array(table, np.int64)
-                    log_p = np.log10(n + 0.1) - unit
-                    continue
-                own = np.frombuffer(tokens, "<u4")
-                out.append((doc_id, trains, len(own), int(np.count_nonzero(n[own])), total, float(log_p[own].sum()), score))
-            yield {c: [row[i] for row in out] for i, c in enumerate(result)}
-
-    result = ["doc_id", "training", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    runs = cut_up.filter("words is not null").select("slice", F.explode(F.arrays_zip("grams", "uses")).alias("g")).select(
+        "slice", F.col("g.grams").alias("gram"), F.col("g.uses").alias("n")
+    )
+    logs = log10_probabilities(runs.groupBy("gram").agg(F.sum("n").alias("n")))
+
+    def add_up(rows: pa.Table, probabilities: pa.Table) -> pa.Table:
+        """Scores of one slice's documents, from its word counts, its words and the probabilities of its grams."""
+        table = rows.filter(rows["table"].is_valid())
+        n, words = table["table"].combine_chunks().flatten().to_numpy(), table["spelled"][0].as_py().split(b" ")
+        log_p = np.log10(n + 0.1) - unit
+        found = GramTable(probabilities["gram"].to_numpy().astype(np.uint64))
+        logs, out = probabilities["log_p"].to_numpy(), []
+        texts = rows.filter(rows["table"].is_null()).select(["doc_id", "training", "tokens"])
+        for batch in texts.to_batches(max_chunksize=250):
+            coded = [_unpacked(t) for t in batch["tokens"].to_pylist()]
+            scores = np.zeros(len(coded))
+            for numbers, pieces in _pieces([_joined([words[i] for i in own.tolist()]) for own in coded]):
+                grams, owner = _grams(pieces)
+                np.add.at(scores, numbers, np.bincount(owner, logs[found.find(grams)], minlength=len(pieces)))
+            out.append(pa.table({
+                "doc_id": batch["doc_id"], "training": batch["training"], "n_tokens": [len(own) for own in coded],
+                "n_known": [int(np.count_nonzero(n[own])) for own in coded], "train_tokens": [total] * len(coded),
+                "base_score": [float(log_p[own].sum()) for own in coded], "score": scores,
+            }))
+        return pa.concat_tables(out)
+
     in_order = F.transform(F.array_sort(F.collect_list(F.struct("place", "n"))), lambda x: x["n"])
     tables = counted.groupBy("slice").agg(in_order.alias("table"))
-    both = tables.unionByName(cut_up.filter("words is null").drop("words", "counts"), allowMissingColumns=True)
-    placed = both.repartition("slice").sortWithinPartitions("slice", F.col("table").isNull())
-    return map_columns(placed, add_up, (
+    spelled = cut_up.filter("words is not null").select("slice", "spelled")
+    texts = cut_up.filter("words is null").select("slice", "doc_id", "training", "tokens")
+    both = tables.join(spelled, "slice").unionByName(texts, allowMissingColumns=True)
+    probabilities = runs.select("slice", "gram").join(logs, "gram")
+    return both.groupBy("slice").cogroup(probabilities.groupBy("slice")).applyInArrow(add_up, (
         f"doc_id {id_type}, training boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     ))

@@ -169,16 +169,32 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert all(abs(taken[s] - target[s]) <= 7 for s in target)
 
 
-def test_ppm_probabilities_sum_to_one():
+def test_ppm_probabilities_sum_to_one(spark):
     counts = collections.Counter()
     for _, pieces in ppm._pieces([b"the cat sat on the mat and the cat ran\n"]):
-        for gram in ppm._grams(pieces)[0].tolist():
-            for k in range(1, ppm.ORDER + 2):
-                counts[gram & ((1 << 8 * k) - 1) | k << 56] += 1
-    model = ppm.PpmModel(np.array(list(counts), np.uint64), np.array(list(counts.values())))
-    for context in (bytes(5), b"e cat", b"zz th", b"zzzzz"):
-        grams = np.array([int.from_bytes(context + bytes([b]), "big") for b in range(256)], np.uint64)
-        assert (10 ** model.log10_probabilities(grams)).sum() == pytest.approx(1)
+        counts.update(ppm._grams(pieces)[0].tolist())
+    asked = {c: [int.from_bytes(c + bytes([b]), "big") for b in range(256)] for c in (bytes(5), b"e cat", b"zz th", b"zzzzz")}
+    rows = [(g, counts[g]) for g in {*counts, *sum(asked.values(), [])}]
+    got = dict(map(tuple, ppm.log10_probabilities(spark.createDataFrame(rows, "gram long, n long")).collect()))
+    for grams in asked.values():
+        assert sum(10 ** got[g] for g in grams) == pytest.approx(1)
+
+
+def test_ppm_keeps_continuations_seen_once(spark):
+    # Random letters made up for this test: over a million different runs of four to six.
+    letters = np.random.default_rng(6).choice(list(b"abcdefghijklmnopqrstuvwxyz0123456789"), (40, 12_000)).astype(np.uint8)
+    texts = [row.tobytes() for row in letters]
+    rows = spark.createDataFrame([(i, t.decode()) for i, t in enumerate(texts)], "doc_id long, text string")
+    runs, contexts = collections.Counter(), collections.Counter()
+    padded = [bytes(5) + t + b"\n" for t in texts]
+    for t in padded:
+        runs.update(t[i : i + 6] for i in range(len(t) - 5))
+        contexts.update(t[i : i + 5] for i in range(len(t) - 5))
+    got = {r.doc_id: r.score for r in ppm.score_texts(rows, rows["doc_id"] >= 0).collect()}
+    for i, t in enumerate(padded):
+        # All runs are known, so none escapes to a shorter context.
+        expected = sum(np.log10((runs[t[k : k + 6]] - 0.5) / contexts[t[k : k + 5]]) for k in range(len(t) - 5))
+        assert got[i] == pytest.approx(expected)
 
 
 def test_scores_of_null_and_seen_texts(spark):
