@@ -1,10 +1,8 @@
-"""Hash tables of packed n-grams that look up whole arrays at once, and models cut to a given size."""
+"""Hash tables of packed n-grams that look up whole arrays at once."""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 _EMPTY = np.uint64(2**64 - 1)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -45,18 +43,3 @@ class GramTable:
             go_on = ~same & (held != _EMPTY)
             left, slots = left[go_on], slots[go_on]
         return out
-
-
-def most_frequent(counts: DataFrame, most: int) -> DataFrame:
-    """Rows of ``counts`` (with a count ``n``) from the smallest power of two on that leaves at most ``most`` rows.
-
-    A limit by count keeps every part of an n-gram that it keeps itself.
-    """
-    sizes = counts.groupBy(F.floor(F.log2("n")).cast("int").alias("power")).count().collect()  # 64 rows at most
-    total, least = 0, 64
-    for power, rows in sorted(((r["power"], r["count"]) for r in sizes), reverse=True):
-        total += rows
-        if total > most:
-            break
-        least = power
-    return counts.filter(F.col("n") >= F.lit(float(2**least)))

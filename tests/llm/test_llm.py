@@ -212,6 +212,18 @@ def test_languages_are_told_apart(spark):
     assert {r.lang_pred for r in language_id.identify(docs, language_id.train(docs.limit(0))).collect()} == {"und"}
 
 
+def test_languages_keep_trigrams_that_tasks_do_not_hold(spark):
+    rows = [("the house and the tree", "en"), ("das haus und der baum", "de"), ("今日は良い天気です", "ja"), ("今天天气很好", "zh")] * 5
+    asked = [("tree house", None), ("天气", None), ("天気です", None), ("und 天", None), (None, None), ("Ω", None)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows + asked)], "doc_id long, text string, lang string")
+    whole, split = (
+        sorted(map(tuple, language_id.identify(docs, language_id.train(docs, most_grams=most)).collect())) for most in (1 << 20, 10)
+    )
+    assert [r[3] for r in split[:4]] == ["en", "de", "ja", "zh"]
+    for x, y in zip(whole, split, strict=True):
+        assert x[:4] == y[:4] and x[4] == pytest.approx(y[4]) and x[5] == y[5]
+
+
 def test_quality_rules_learn_shouting(spark):
     rows = [(i, "Some plain words in a row." if i % 2 else "BUY!! NOW!! BUY!!", i % 2) for i in range(60)] + [(99, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
