@@ -158,7 +158,7 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str, ids_col: str = "ids") ->
     """Add ``decoded``: the text of byte-level ``ids_col`` (unsigned 32-bit little-endian), special
     tokens included.
 
-    Each id is joined to its piece of text. The table of pieces is as large as the vocabulary, which no
+    Each id is its piece's place in an array. The array of pieces is as large as the vocabulary, which no
     corpus changes, so every task holds a copy. Null ids give an empty text, bytes that aren't UTF-8 give replacement
     characters, and an id outside the vocabulary gives nothing.
     """
