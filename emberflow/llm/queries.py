@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberflow.llm import (
-    bpe_table, language_id, line_dedup, minhash, ppm, prefix_hash, quality_rules, source_mix, token_files, vector_join,
+    bpe_table, language_id, lexical_search, line_dedup, minhash, passage_dedup, ppm, prefix_hash, quality_rules, source_mix,
+    token_files, vector_join,
 )
 from emberflow.session import checkpoint_root
 from emberflow.sources.tables import table_path
@@ -113,3 +114,16 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(_remainder(4) == 2, F.lit(False)).alias("held_out")
     score = F.col("quality_score")
     return rules.score(docs).select("doc_id", held_out, score.alias("score"), (score >= 0.7).cast("int").alias("predicted"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    items = spark.read.parquet(table_path(data_dir, "benchmark"))
+    return lexical_search.rank_documents(_documents(spark, data_dir), items)
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document keeps once passages of 50 bytes or more stay in the first document only."""
+    return passage_dedup.drop_repeated_passages(_documents(spark, data_dir)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
