@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from emberflow.operators import metrics as M
 from emberflow.operators.jmx import relabel_beans
 from emberflow.operators.readings import MESSAGE_KEY, distinct_messages
+from emberflow.operators.runs import runs_by_state
 from emberflow.operators.summaries import stream_throughput as _throughput
 from emberflow.sources.tables import read_table
 from emberflow.plans import sqltext as Q
@@ -23,6 +24,7 @@ __all__ = [
     "heap_usage_overlay",
     "error_request_bands",
     "service_health_status",
+    "service_outages",
     "series_legends",
     "postgres_transaction_rates",
     "postgres_row_changes",
@@ -162,6 +164,18 @@ def service_health_status(spark: SparkSession, data_dir: str, jobs: tuple[str, .
     return joined.select("job", "series", "value", status.alias("status"))
 
 
+def service_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every outage of each monitored service: successive ``up`` samples other than 1.
+
+    An outage starts with its first down sample and ends with the series' next sample that is up (null if none follows). Missing scrapes and
+    stale markers neither start nor end one. Returns ``series``, ``job``, ``started_at``, ``ended_at`` and ``down_samples``.
+    """
+    live = samples(spark, data_dir, ("up",)).filter(~F.isnan("value")).withColumn("job", M.label_value(F.col("labels"), "job"))
+    states = M.distinct_samples(live, ["series", "job"]).withColumn("down", F.col("value") != 1.0)
+    runs = runs_by_state(states, ["series", "job"], "down")
+    return runs.filter("down").select("series", "job", "started_at", "ended_at", F.col("rows").alias("down_samples"))
+
+
 def series_legends(spark: SparkSession, data_dir: str, templates: dict[str, str] | None = None) -> DataFrame:
     """Display name of every series of the legended panels."""
     templates = templates or LEGENDS
@@ -549,6 +563,20 @@ SELECT w.job, l.series, l.value,
 FROM wanted w LEFT JOIN last l USING (job)
 """
 
+SERVICE_OUTAGES_SQL = f"""
+WITH s AS (
+  SELECT {Q.SERIES} AS series, {Q.label('job')} AS job, ts, max(value) <> 1 AS down
+  FROM metric_samples WHERE metric = 'up' AND NOT {Q.NAN} GROUP BY ALL
+), numbered AS (
+  SELECT *, count(*) FILTER (WHERE NOT down) OVER (PARTITION BY series ORDER BY ts) AS ups,
+         min(ts) FILTER (WHERE NOT down) OVER (
+           PARTITION BY series ORDER BY ts ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS up_again
+  FROM s
+)
+SELECT series, job, min(ts) AS started_at, any_value(up_again) AS ended_at, count(*) AS down_samples
+FROM numbered WHERE down GROUP BY series, job, ups
+"""
+
 POSTGRES_TRANSACTION_RATES_SQL = f"""
 WITH s AS (
   SELECT {Q.LABELS} AS labels, metric, {Q.SERIES} AS series, epoch_us(ts) AS t, max(value) AS value

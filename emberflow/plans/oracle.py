@@ -28,6 +28,7 @@ ORACLE_SQL: dict[str, str] = {
     "flink_job_panels": monitoring.FLINK_JOB_PANELS_SQL,
     "stack_overview_panels": monitoring.STACK_OVERVIEW_PANELS_SQL,
     "service_health_status": monitoring.SERVICE_HEALTH_STATUS_SQL,
+    "service_outages": monitoring.SERVICE_OUTAGES_SQL,
     "postgres_transaction_rates": monitoring.POSTGRES_TRANSACTION_RATES_SQL,
     "relabel_jmx_beans": monitoring.RELABEL_JMX_BEANS_SQL,
     "jmx_broker_tiles": monitoring.JMX_BROKER_TILES_SQL,
