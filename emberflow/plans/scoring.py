@@ -107,7 +107,7 @@ def confirm_fire_alerts(spark: SparkSession, data_dir: str, scorer: S.Scorer | N
     return confirm_hits(rule_hits(spark, data_dir), scorer or S.StandInScorer(), durable=True)
 
 
-def _latest_calls(calls: DataFrame, model: str) -> DataFrame:
+def latest_calls(calls: DataFrame, model: str) -> DataFrame:
     """Per scored record, its latest call of ``model`` (greatest call_id)."""
     mine = calls.filter(F.col("model") == model).select(*R.MESSAGE_KEY, "call_id", "request_ts", "status", "reply")
     latest = mine.groupBy(*R.MESSAGE_KEY).agg(
@@ -118,7 +118,7 @@ def _latest_calls(calls: DataFrame, model: str) -> DataFrame:
 def replay_detector_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Triage outcome of each abnormal reading rebuilt from recorded detector calls."""
     readings = abnormal_keys(spark, data_dir)
-    calls = _latest_calls(read_table(spark, data_dir, "inference_calls"), "fire_detector")
+    calls = latest_calls(read_table(spark, data_dir, "inference_calls"), "fire_detector")
     joined = readings.join(calls, R.MESSAGE_KEY, "left")
     usable = F.when(F.col("status") == 200, F.col("reply"))
     joined = with_exact_json(joined.withColumn("reply_text", usable), "reply_text", "reply_json")
@@ -134,7 +134,7 @@ def replay_confirmations(spark: SparkSession, data_dir: str, with_request_time:
     """Confirmed alerts rebuilt from recorded confirmation-model calls; with
     ``with_request_time`` each alert also carries its call's ``request_ts``."""
     hits = rule_hits(spark, data_dir)
-    calls = _latest_calls(read_table(spark, data_dir, "inference_calls"), "fire_model")
+    calls = latest_calls(read_table(spark, data_dir, "inference_calls"), "fire_model")
     joined = hits.select(*R.MESSAGE_KEY, "device_id").join(calls, R.MESSAGE_KEY, "inner")
     joined = with_exact_json(joined, "reply", "reply_json")
     flag, level = S.confirmed_level(F.col("reply"), F.col("reply_json"))
@@ -256,7 +256,7 @@ def triage_outcome_rates(spark: SparkSession, data_dir: str, gate: R.AbnormalGat
     # Copies of a record are identical, so max() keeps their common values.
     records = filter_computed(rows, keep).groupBy(*R.MESSAGE_KEY).agg(
         F.max("broker_ts").alias("broker_ts"), F.max("unreadable").alias("unreadable"))
-    calls = _latest_calls(read_table(spark, data_dir, "inference_calls"), "fire_detector")
+    calls = latest_calls(read_table(spark, data_dir, "inference_calls"), "fire_detector")
     joined = records.join(calls, R.MESSAGE_KEY, "left")
     usable = F.when(~F.col("unreadable") & (F.col("status") == 200), F.col("reply"))
     joined = with_exact_json(joined.withColumn("reply_text", usable), "reply_text", "reply_json")
