@@ -2,20 +2,24 @@
 
     python -m emberflow <job> <data_dir> <output_dir> [--format parquet|json|csv]
     python -m emberflow --list
+
+Jobs that ask a model need ``--scorer`` with the address of its server.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
 
-from emberflow.plans import detection, images, ingest, monitoring, scoring
+from emberflow.operators.scoring import HttpScorer
+from emberflow.plans import detection, history, images, incidents, ingest, monitoring, scoring, tuning
 
 JOBS = {
     name: getattr(module, name)
-    for module in (detection, ingest, scoring, images, monitoring)
+    for module in (detection, ingest, scoring, images, monitoring, incidents, tuning, history)
     for name in getattr(module, "__all__", ())
 }
 
@@ -26,6 +30,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?")
     parser.add_argument("output_dir", nargs="?")
     parser.add_argument("--format", default="parquet")
+    parser.add_argument("--scorer", metavar="URL", help="model server that triage or confirmation asks")
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args(argv)
     if args.list or not args.job:
@@ -33,8 +38,14 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in JOBS or not args.data_dir or not args.output_dir:
         parser.error("need a known job, a data folder and an output folder")
+    options = {}
+    if "scorer" in inspect.signature(JOBS[args.job]).parameters:
+        if not args.scorer:
+            parser.error(f"{args.job} asks a model: give its server's address with --scorer")
+        # Confirmation reads a reply whatever its status, triage only successful ones.
+        options["scorer"] = HttpScorer(args.scorer, any_status=not args.job.startswith("triage"))
     spark = SparkSession.builder.appName(f"emberflow-{args.job}").getOrCreate()
-    JOBS[args.job](spark, args.data_dir).write.mode("overwrite").format(args.format).save(args.output_dir)
+    JOBS[args.job](spark, args.data_dir, **options).write.mode("overwrite").format(args.format).save(args.output_dir)
     return 0
 
 

@@ -6,7 +6,7 @@ registered as DuckDB views under their own names.
 
 from __future__ import annotations
 
-from emberflow.plans import detection, images, ingest, monitoring, scoring
+from emberflow.plans import detection, history, images, ingest, monitoring, scoring
 
 ORACLE_SQL: dict[str, str] = {
     "series_at_steps": monitoring.SERIES_AT_STEPS_SQL,
@@ -37,6 +37,7 @@ ORACLE_SQL: dict[str, str] = {
     "class_dictionary_rows": images.CLASS_DICTIONARY_ROWS_SQL,
     "inference_call_stats": scoring.INFERENCE_CALL_STATS_SQL,
     "model_call_delay": scoring.MODEL_CALL_DELAY_SQL,
+    "stored_reading_conflicts": history.STORED_READING_CONFLICTS_SQL,
     "rules_over_stored_readings": detection.RULES_OVER_STORED_READINGS_SQL,
     "image_requests": images.IMAGE_REQUESTS_SQL,
 }

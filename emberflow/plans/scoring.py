@@ -68,14 +68,14 @@ def triage_readings(messages: DataFrame, scorer: S.Scorer, gate: R.AbnormalGate
     return S.merge_triage(scored.withColumn("original_data", F.when(F.col("error").isNotNull(), F.col("raw"))))
 
 
-def triage_abnormal_readings(spark: SparkSession, data_dir: str, scorer: S.Scorer | None = None) -> DataFrame:
+def triage_abnormal_readings(spark: SparkSession, data_dir: str, scorer: S.Scorer) -> DataFrame:
     """Send only abnormal readings to the detector model, merge its reply or fall back
     to HIGH, and keep error records; normal readings produce nothing."""
     msgs = read_table(spark, data_dir, "sensor_messages")
-    return triage_readings(msgs, scorer or S.StandInScorer(), durable=True)
+    return triage_readings(msgs, scorer, durable=True)
 
 
-def triage_result_messages(spark: SparkSession, data_dir: str, scorer: S.Scorer | None = None) -> DataFrame:
+def triage_result_messages(spark: SparkSession, data_dir: str, scorer: S.Scorer) -> DataFrame:
     """The JSON text triage publishes on the model output topic for each row."""
     res = triage_abnormal_readings(spark, data_dir, scorer)
     return res.select(*R.MESSAGE_KEY, triage_message().alias("message"))
@@ -102,9 +102,9 @@ def confirm_hits(results: DataFrame, scorer: S.Scorer, concurrency: int = 1, dur
     return staged.select(*R.MESSAGE_KEY, "a.stage", "device_id", "a.level")
 
 
-def confirm_fire_alerts(spark: SparkSession, data_dir: str, scorer: S.Scorer | None = None) -> DataFrame:
+def confirm_fire_alerts(spark: SparkSession, data_dir: str, scorer: S.Scorer) -> DataFrame:
     """Ask the confirmation model about each rule hit; alert only on confirmed hits."""
-    return confirm_hits(rule_hits(spark, data_dir), scorer or S.StandInScorer(), durable=True)
+    return confirm_hits(rule_hits(spark, data_dir), scorer, durable=True)
 
 
 def latest_calls(calls: DataFrame, model: str) -> DataFrame:
@@ -173,12 +173,12 @@ def chain_results(messages: DataFrame, scorer: S.Scorer, now=None, concurrency:
                          level.alias("confirmed_level"))
 
 
-def fire_alert_chain(spark: SparkSession, data_dir: str, scorer: S.Scorer | None = None,
+def fire_alert_chain(spark: SparkSession, data_dir: str, scorer: S.Scorer,
                      now: datetime | None = None) -> DataFrame:
     """Ingest, then rule detection on forwarded messages, then confirmation."""
     msgs = read_table(spark, data_dir, "sensor_messages")
     now_col = None if now is None else F.lit(now).cast("timestamp_ntz")
-    return chain_results(msgs, scorer or S.StandInScorer(), now_col, durable=True)
+    return chain_results(msgs, scorer, now_col, durable=True)
 
 
 def inference_call_stats(spark: SparkSession, data_dir: str) -> DataFrame:

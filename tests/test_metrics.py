@@ -9,41 +9,10 @@ from pyspark.sql import functions as F
 
 from emberflow.operators import metrics as M
 from emberflow.plans import detection, images, ingest, monitoring, scoring
+from emberflow.__main__ import JOBS
 from emberflow.plans.oracle import ORACLE_SQL
 from emberflow.session import configure_session
 
-JOBS = {
-    "series_at_steps": monitoring.series_at_steps,
-    "series_last_value": monitoring.series_last_value,
-    "select_series": monitoring.select_series,
-    "counter_rate": monitoring.counter_rate,
-    "gpu_utilization_percent": monitoring.gpu_utilization_percent,
-    "series_legends": monitoring.series_legends,
-    "postgres_status_tiles": monitoring.postgres_status_tiles,
-    "inference_call_stats": scoring.inference_call_stats,
-    "stream_throughput": monitoring.stream_throughput,
-    "rules_over_stored_readings": detection.rules_over_stored_readings,
-    "image_requests": images.image_requests,
-    "series_count_by_label": monitoring.series_count_by_label,
-    "heap_usage_overlay": monitoring.heap_usage_overlay,
-    "kafka_broker_tiles": monitoring.kafka_broker_tiles,
-    "torchserve_tiles": monitoring.torchserve_tiles,
-    "error_request_bands": monitoring.error_request_bands,
-    "postgres_row_changes": monitoring.postgres_row_changes,
-    "broker_host_resources": monitoring.broker_host_resources,
-    "kafka_topic_rates": monitoring.kafka_topic_rates,
-    "flink_job_panels": monitoring.flink_job_panels,
-    "stack_overview_panels": monitoring.stack_overview_panels,
-    "service_health_status": monitoring.service_health_status,
-    "postgres_transaction_rates": monitoring.postgres_transaction_rates,
-    "relabel_jmx_beans": monitoring.relabel_jmx_beans,
-    "jmx_broker_tiles": monitoring.jmx_broker_tiles,
-    "stale_series_report": monitoring.stale_series_report,
-    "duplicate_landing_report": ingest.duplicate_landing_report,
-    "class_dictionary_rows": images.class_dictionary_rows,
-    "model_call_delay": scoring.model_call_delay,
-}
-
 
 def _norm(v):
     if isinstance(v, datetime.datetime):

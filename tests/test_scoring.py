@@ -47,7 +47,7 @@ def test_triage_matches_bruteforce(spark, data_dir):
         else:
             exp[k] = ("error", None, None)
     got = {}
-    for g in scoring.triage_abnormal_readings(spark, data_dir).collect():
+    for g in scoring.triage_abnormal_readings(spark, data_dir, S.StandInScorer()).collect():
         kind = "error" if g.error else ("fallback" if g.model_failed else "model")
         got[(g.topic_partition, g.msg_offset)] = (
             kind, g.alert_level, None if g.model_prediction is None else json.loads(g.model_prediction))
@@ -55,7 +55,7 @@ def test_triage_matches_bruteforce(spark, data_dir):
 
 
 def test_triage_messages_shapes(spark, small_dir):
-    shapes = {frozenset(json.loads(r.message)) for r in scoring.triage_result_messages(spark, small_dir).collect()}
+    shapes = {frozenset(json.loads(r.message)) for r in scoring.triage_result_messages(spark, small_dir, S.StandInScorer()).collect()}
     reading = {"timestamp", "device_id", "temperature", "humidity", "smoke", "is_abnormal", "alert_level"}
     assert shapes <= {frozenset({"error", "original_data"}), frozenset(reading | {"model_prediction"}),
                       frozenset(reading | {"model_failed"})}
@@ -92,7 +92,7 @@ def test_confirm_matches_bruteforce(spark, data_dir):
         if confirmed:
             exp.add((k, "confirmed", e["device_id"], level))
     got = {((g.topic_partition, g.msg_offset), g.stage, g.device_id, g.level)
-           for g in scoring.confirm_fire_alerts(spark, data_dir).collect()}
+           for g in scoring.confirm_fire_alerts(spark, data_dir, S.StandInScorer()).collect()}
     assert got == exp
 
 
@@ -110,7 +110,7 @@ def test_chain_matches_bruteforce(spark, data_dir):
                                                         "HIGH" if risk else "NORMAL", level)
     got = {(g.topic_partition, g.msg_offset): (g.device_id, g.rule_timestamp, g.is_fire_risk, g.alert_level,
                                                g.confirmed_level)
-           for g in scoring.fire_alert_chain(spark, data_dir, now=now).collect()}
+           for g in scoring.fire_alert_chain(spark, data_dir, S.StandInScorer(), now=now).collect()}
     assert got == exp
 
 

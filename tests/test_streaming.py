@@ -66,7 +66,7 @@ def test_confirmation_stream_equals_batch(spark, small_dir, landing):
     out = os.path.join(landing, "alerts")
     _run(jobs.start_confirmation(stream, out, StandInScorer(), checkpoint=os.path.join(landing, "ck-confirm"), trigger=ONCE))
     cols = ["topic_partition", "msg_offset", "stage", "device_id", "level"]
-    assert _rows(spark.read.parquet(out), cols) == _rows(scoring.confirm_fire_alerts(spark, small_dir), cols)
+    assert _rows(spark.read.parquet(out), cols) == _rows(scoring.confirm_fire_alerts(spark, small_dir, StandInScorer()), cols)
 
 
 def test_ingest_stream_stores_then_forwards(spark, small_dir, landing):
@@ -90,7 +90,7 @@ def test_ingest_stream_stores_then_forwards(spark, small_dir, landing):
     fwd_stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(forward)
     out = os.path.join(landing, "chain-results")
     _run(jobs.start_detection(fwd_stream, out, os.path.join(landing, "ck-chain"), trigger=ONCE))
-    chain = scoring.fire_alert_chain(spark, small_dir, now=NOW)
+    chain = scoring.fire_alert_chain(spark, small_dir, StandInScorer(), now=NOW)
     got = spark.read.parquet(out).select(*R.MESSAGE_KEY, F.col("timestamp").alias("rule_timestamp"),
                                          "is_fire_risk", "alert_level")
     assert _rows(got, got.columns) == _rows(chain, got.columns)
@@ -118,7 +118,7 @@ def test_alert_chain_end_to_end(spark, small_dir, landing):
     for q in jobs.start_alert_chain(stream, base, StandInScorer(), now=now, trigger=ONCE, sequential=True,
                                     checkpoint=os.path.join(landing, "ck-chain-all")):
         _run(q)
-    chain = scoring.fire_alert_chain(spark, small_dir, now=NOW)
+    chain = scoring.fire_alert_chain(spark, small_dir, StandInScorer(), now=NOW)
     confirmed = spark.read.parquet(os.path.join(base, "alerts")).filter(F.col("stage") == "confirmed")
     assert _rows(confirmed, ["topic_partition", "msg_offset", "level"]) == _rows(
         chain.filter(F.col("confirmed_level").isNotNull()), ["topic_partition", "msg_offset", "confirmed_level"])
@@ -130,7 +130,7 @@ def test_triage_stream_equals_batch(spark, small_dir, landing):
     out = os.path.join(landing, "triage")
     _run(jobs.start_triage(stream, out, StandInScorer(), checkpoint=os.path.join(landing, "ck-triage"), trigger=ONCE))
     cols = ["topic_partition", "msg_offset", "alert_level", "model_failed", "model_prediction", "error"]
-    assert _rows(spark.read.parquet(out), cols) == _rows(scoring.triage_abnormal_readings(spark, small_dir), cols)
+    assert _rows(spark.read.parquet(out), cols) == _rows(scoring.triage_abnormal_readings(spark, small_dir, StandInScorer()), cols)
 
 
 def test_restart_resumes_and_stores_each_record_once(spark, small_dir):
