@@ -6,6 +6,7 @@ batches hold plain Python values or whatever arrays the function makes.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -30,6 +31,21 @@ def map_columns(rows: DataFrame, function: Callable[[Iterator[Columns]], Iterato
     return rows.mapInArrow(run, struct)
 
 
+def sparing(*names: str) -> Callable:
+    """For operators that add columns of these names while they work: the input's own such columns pass through unchanged."""
+
+    def wrap(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @functools.wraps(operator)
+        def run(docs: DataFrame, *args, **kwargs) -> DataFrame:
+            hidden = {c: f"{c}_{i}_of_input" for i, c in enumerate(docs.columns) if c.lower() in names}
+            done = operator(docs.withColumnsRenamed(hidden), *args, **kwargs)
+            return done.withColumnsRenamed({new: old for old, new in hidden.items()})
+
+        return run
+
+    return wrap
+
+
 def by_column(names: list[str], rows: list[tuple]) -> Columns:
     """Rows as column lists."""
     return dict(zip(names, map(list, zip(*rows, strict=True)), strict=True)) if rows else {n: [] for n in names}

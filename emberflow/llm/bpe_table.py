@@ -63,6 +63,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     packed = _PACKED.format(id_type=id_type)
+    dtype = WordEncoder(tokenizer_file).dtype
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     def cut(batches: Iterator[Columns]) -> Iterator[Columns]:
@@ -120,7 +121,6 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
             yield batch | {"payload": out}
 
     def replace(batches: Iterator[Columns]) -> Iterator[Columns]:
-        dtype = WordEncoder(tokenizer_file).dtype
         current, numbers, lengths, ids, begins = None, [], [], [], None
         for batch in batches:
             doc_ids, out = [], []
@@ -159,12 +159,13 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str, ids_col: str = "ids") ->
     tokens included.
 
     Each id is its piece's place in an array. The array of pieces is as large as the vocabulary, which no
-    corpus changes, so every task holds a copy. Null ids give an empty text, bytes that aren't UTF-8 give replacement
+    corpus changes, so every task gets a copy. Null ids give an empty text, bytes that aren't UTF-8 give replacement
     characters, and an id outside the vocabulary gives nothing.
     """
+    known = piece_bytes(tokenizer_file)
 
     def decode(column: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces = np.array(piece_bytes(tokenizer_file), object)
+        pieces = np.array(known, object)
         for ids in column:
             yield pd.Series([
                 b"".join(pieces[np.minimum(np.frombuffer(i or b"", "<u4"), len(pieces) - 1)]).decode("utf-8", "replace")

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -26,7 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberflow.llm.batches import Columns, map_columns
+from emberflow.llm.batches import Columns, map_columns, sparing
 from emberflow.llm.gram_table import GramTable
 from emberflow.sources.tables import materialize
 
@@ -35,6 +35,19 @@ UNKNOWN = "und"
 _DISCOUNT = 0.75
 _WORD = re.compile(r"[^\W\d_]+")
 _MASK = (1 << 21) - 1
+_STRETCH_CHARS = 2_000_000
+
+
+def _stretches(texts: Iterable[str | None]) -> Iterator[tuple[int, int]]:
+    """Begin and end of successive texts of some million characters together, or of one longer text."""
+    begin, size, end = 0, 0, 0
+    for end, text in enumerate(texts, 1):
+        size += len(text or "") + 50
+        if size >= _STRETCH_CHARS:
+            yield begin, end
+            begin, size = end, 0
+    if begin < end:
+        yield begin, end
 
 
 def _trigrams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -160,9 +173,10 @@ def train(docs: DataFrame, text_col: str = "text", language_col: str = "lang", m
     """
 
     def count(batches: Iterator[Columns]) -> Iterator[Columns]:
-        for batch in batches:
+        stretches = (zip(b["text"][i:j], b["lang"][i:j], strict=True) for b in batches for i, j in _stretches(b["text"]))
+        for stretch in stretches:
             words: dict[str, Counter] = {}
-            for text, language in zip(batch["text"], batch["lang"], strict=True):
+            for text, language in stretch:
                 words.setdefault(language, Counter()).update(_WORD.findall(text.lower()))
             for language, counted in words.items():
                 if counted:
@@ -235,6 +249,7 @@ def _look_up(texts: DataFrame, models: LanguageModels, shared: Broadcast) -> Dat
     return found.join(logs, "gram").groupBy("_row").agg(F.array(*sums).alias("_far"))
 
 
+@sparing("_row", "_far", "_guess")
 def identify(docs: DataFrame, models: LanguageModels | None, text_col: str = "text") -> DataFrame:
     """Add ``lang_pred``, ``lang_score`` and ``lang_foreign`` for the whole ``text_col``.
 
@@ -254,13 +269,14 @@ def identify(docs: DataFrame, models: LanguageModels | None, text_col: str = "te
     @F.pandas_udf("lang string, score double, foreign boolean")
     def guess(texts: pd.Series, far: pd.Series) -> pd.DataFrame:
         models, out = shared.value, []
-        for begin in range(0, len(texts), 1000):
-            found = [_WORD.findall(t.lower()) if t else [] for t in texts.iloc[begin : begin + 1000]]
+        for begin, end in _stretches(texts):
+            found = [_WORD.findall(t.lower()) if t else [] for t in texts.iloc[begin:end]]
             numbers = {w: i for i, w in enumerate({w for words in found for w in words})}
             if models and numbers:
                 scores, letters = models.score_words(list(numbers))
-            for words, more in zip(found, far.iloc[begin : begin + 1000], strict=True):
-                if not words or not models:
+            for words, more in zip(found, far.iloc[begin:end], strict=True):
+                # Superscripts and fractions count as word characters, but not as letters.
+                if not models or not any(c.isalpha() for word in words for c in word):
                     out.append((UNKNOWN, 0.0, True))
                     continue
                 own = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberflow.llm.batches import Columns, by_column, map_columns
+from emberflow.llm.batches import Columns, by_column, map_columns, sparing
 from emberflow.sources.tables import materialize
 
 SPACE = b" \t\n\r\x0b\x0c"
@@ -96,6 +96,7 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     )
 
 
+@sparing("_row_hash", "_lost_id", "_lost_hash", "_keep", "_new")
 def drop_repeated_lines(
     docs: DataFrame, min_chars: int = 10, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:

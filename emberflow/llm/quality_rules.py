@@ -17,6 +17,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberflow.llm.batches import sparing
+
 MOST_TRAINING_ROWS = 20_000
 TREES, DEPTH, LASSO = 30, 3, 0.002
 STATISTICS = (
@@ -85,7 +87,12 @@ class RuleEnsemble:
         total = F.lit(self.bias)
         for rule, weight in self.weights.items():
             total = total + F.when(_holds(rule), F.lit(weight)).otherwise(F.lit(0.0))
-        return with_statistics(docs, text_col).withColumn("quality_score", 1 / (1 + F.exp(-total))).drop("_stats")
+
+        @sparing("_stats")
+        def scored(rows: DataFrame) -> DataFrame:
+            return with_statistics(rows, text_col).withColumn("quality_score", 1 / (1 + F.exp(-total))).drop("_stats")
+
+        return scored(docs)
 
 
 def _lasso(met: np.ndarray, label: np.ndarray, penalty: float, steps: int = 400) -> tuple[float, np.ndarray]:
@@ -103,21 +110,25 @@ def _lasso(met: np.ndarray, label: np.ndarray, penalty: float, steps: int = 400)
     return float(now[-1] - weights @ mean), weights
 
 
-def train(labelled: DataFrame, label_col: str = "quality", text_col: str = "text", key_col: str = "doc_id") -> RuleEnsemble:
-    """Fit rules to rows with a label of 0 or 1.
+def train(
+    docs: DataFrame, labels: DataFrame, label_col: str = "quality", text_col: str = "text", key_col: str = "doc_id"
+) -> RuleEnsemble:
+    """Fit rules to the texts of ``docs`` whose ``key_col`` has a label of 0 or 1 in ``labels``.
 
-    At most ``MOST_TRAINING_ROWS`` rows are used, those with the smallest hash of ``key_col``: more would not change
-    rules this coarse, and so many statistics fit on the driver. With one label only, or no row, the score is the share of label
-    1 (0.5 without rows).
+    At most ``MOST_TRAINING_ROWS`` labels are used, those with the smallest hash of ``key_col``, and as many texts: more would not change
+    rules this coarse, and so many statistics fit on the driver. They are chosen before any text is read, and texts are not shuffled. With one label only,
+    or no row, the score is the share of label 1 (0.5 without rows).
     """
-    rows = labelled.filter(F.col(label_col).isin(0, 1)).select(key_col, F.col(label_col).cast("double").alias("label"), text_col)
-    keys = rows.select(key_col).distinct().orderBy(F.xxhash64(key_col)).limit(MOST_TRAINING_ROWS)
-    sample = with_statistics(rows.join(keys, key_col, "left_semi"), text_col).select("label", "_stats.*").toPandas()
+    label = F.col(label_col).cast("double").alias("label")
+    order = [F.xxhash64(key_col), key_col, "label"]
+    chosen = labels.filter(F.col(label_col).isin(0, 1)).select(key_col, label).orderBy(*order).limit(MOST_TRAINING_ROWS)
+    texts = with_statistics(docs.select(key_col, text_col).join(F.broadcast(chosen), key_col), text_col)
+    sample = texts.select(key_col, "label", "_stats").orderBy(*order, "_stats").limit(MOST_TRAINING_ROWS).select("label", "_stats.*").toPandas()
     ones, total = sample["label"].sum(), len(sample)
     if ones in (0, total):
         share = min(max(ones / total if total else 0.5, 0.001), 0.999)
         return RuleEnsemble(float(np.log(share / (1 - share))), {})
-    few = labelled.sparkSession.createDataFrame(sample).coalesce(1)
+    few = docs.sparkSession.createDataFrame(sample).coalesce(1)
     forest = RandomForestClassifier(
         featuresCol="stats", labelCol="label", numTrees=TREES, maxDepth=DEPTH, maxBins=64, featureSubsetStrategy="onethird", seed=7
     ).fit(VectorAssembler(inputCols=list(STATISTICS), outputCol="stats").transform(few))

@@ -109,8 +109,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every text, learned from the labelled documents of three quarters."""
     docs = _documents(spark, data_dir).select("doc_id", "text")
-    labels = spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", "quality")
-    rules = quality_rules.train(docs.join(labels, "doc_id").filter(_remainder(4) != 2))
+    labels = spark.read.parquet(table_path(data_dir, "labels"))
+    rules = quality_rules.train(docs, labels.filter(_remainder(4) != 2))
     held_out = F.coalesce(_remainder(4) == 2, F.lit(False)).alias("held_out")
     score = F.col("quality_score")
     return rules.score(docs).select("doc_id", held_out, score.alias("score"), (score >= 0.7).cast("int").alias("predicted"))

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberflow.llm.batches import sparing
 from emberflow.sources.tables import materialize
 
 GROUP = 64
@@ -129,6 +130,7 @@ def document_sizes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
 
 
+@sparing("_id", "_hash", "_times", "_row", "_copy")
 def mix_sources(docs: DataFrame, weights: list[float], share: float, most: float = 2.0, seed: int = 0) -> DataFrame:
     """The mixed corpus: rows of ``docs`` (``doc_id``, ``text``, ``source`` and others), each as often as taken.
 

@@ -62,6 +62,8 @@ def similar_vectors(
     # Vectors of one direction are compared once.
     classes = materialize(linked.groupBy("unit").agg(F.min("vec_id").alias("a"), F.count("*").alias("n")), "directions")
     total = classes.count()
+    if not total:
+        return rows.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     n_pivots = min(MOST_PIVOTS, -(-total // BLOCK))
     pivots = [np.frombuffer(r.unit) for r in classes.orderBy(F.xxhash64("unit")).limit(n_pivots).collect()]
     table = np.array(pivots).reshape(n_pivots, -1)

@@ -227,12 +227,51 @@ def test_languages_keep_trigrams_that_tasks_do_not_hold(spark):
 def test_quality_rules_learn_shouting(spark):
     rows = [(i, "Some plain words in a row." if i % 2 else "BUY!! NOW!! BUY!!", i % 2) for i in range(60)] + [(99, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
-    scores = {r.doc_id: r.quality_score for r in quality_rules.train(docs).score(docs).collect()}
+    scores = {r.doc_id: r.quality_score for r in quality_rules.train(docs, docs).score(docs).collect()}
     assert scores[1] > 0.7 > 0.3 > scores[0] and 0 <= scores[99] <= 1
-    assert quality_rules.train(docs.limit(0)).bias == 0
+    assert quality_rules.train(docs, docs.limit(0)).bias == 0
 
 
 def test_gram_table_finds_what_it_holds():
     keys = np.random.default_rng(5).integers(0, 2**63, 5000).astype(np.uint64)
     table = gram_table.GramTable(keys)
     assert (table.find(keys) == np.arange(5000)).all() and (table.find(keys + np.uint64(1)) == -1).all()
+
+
+def test_columns_that_operators_use_themselves_pass_through(spark):
+    rows = spark.sql("select 1L doc_id, 'some plain words' text, 'en' lang, 's' source, 1 _keep, 2 _times, 3 _guess, 4 _stats")
+    models = language_id.train(rows)
+    for done in (
+        line_dedup.drop_repeated_lines(rows), source_mix.mix_sources(rows, [1.0], 1.0), language_id.identify(rows, models),
+        quality_rules.RuleEnsemble(0.0, {}).score(rows),
+    ):
+        assert done.select("_keep", "_times", "_guess", "_stats").collect() == [(1, 2, 3, 4)]
+
+
+def test_numbers_beyond_digits_are_no_letters(spark):
+    rows = spark.createDataFrame([("12 ½ ²", "en"), ("plain words", "en"), ("x²", "en")], "text string, lang string")
+    got = {r.text: r.lang_pred for r in language_id.identify(rows, language_id.train(rows)).collect()}
+    assert got == {"12 ½ ²": "und", "plain words": "en", "x²": "en"}
+
+
+def test_vectors_without_a_direction_link_with_nothing(spark):
+    rows = spark.createDataFrame([(1, None), (2, [0.0, 0.0]), (3, [float("nan"), 1.0])], "vec_id long, embedding array<double>")
+    for vectors in (rows, rows.limit(0)):
+        got = sorted(map(tuple, vector_join.similar_vectors(vectors).collect()))
+        assert got == [(r.vec_id, 0, r.vec_id, True) for r in vectors.collect()]
+
+
+def test_vectors_in_several_cells_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(vector_join, "BLOCK", 32)
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(60, 8))
+    vectors = centres[rng.integers(0, 60, 360)] + rng.normal(size=(360, 8)) * 0.12
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.95
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r for r in vector_join.similar_vectors(table).collect()}
+    least = np.arange(360)
+    while (spread := np.where(linked, least, 360).min(axis=1)).tolist() != least.tolist():
+        least = spread
+    assert [got[i].n_links for i in range(360)] == (linked.sum(axis=1) - 1).tolist()
+    assert [got[i].component_id for i in range(360)] == least.tolist()
