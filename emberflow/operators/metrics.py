@@ -137,6 +137,16 @@ def explode_to_steps(samples: DataFrame, grid: StepGrid = DEFAULT_GRID) -> DataF
     return samples.withColumn("k", F.explode(ks))
 
 
+def newest_per_cell(samples: DataFrame, keys: list[str], grid: StepGrid = DEFAULT_GRID) -> DataFrame:
+    """The newest sample of each key between two steps; older ones there can't be the newest at any step.
+
+    This leaves a row per key and step before samples are copied to all the steps whose lookback holds them.
+    """
+    cell = -_floor_div(F.lit(grid.start_us) - _micros(F.col("ts")), grid.step_s * MICROS)
+    newest = samples.groupBy(*keys, cell.alias("cell")).agg(F.max(F.struct("ts", "value")).alias("s"))
+    return newest.select(*keys, "s.ts", "s.value")
+
+
 def step_ts(grid: StepGrid = DEFAULT_GRID) -> Column:
     return F.timestamp_micros(F.lit(grid.start_us) + F.col("k") * F.lit(grid.step_s * MICROS))
 
@@ -144,7 +154,7 @@ def step_ts(grid: StepGrid = DEFAULT_GRID) -> Column:
 def values_at_steps(samples: DataFrame, keys: list[str], grid: StepGrid = DEFAULT_GRID) -> DataFrame:
     """Value of each series key at each step: its newest sample within the lookback,
     none when that sample is NaN. Columns: keys, step_ts, value."""
-    exploded = explode_to_steps(samples.select(*keys, "ts", "value"), grid)
+    exploded = explode_to_steps(newest_per_cell(samples, keys, grid), grid)
     newest = exploded.groupBy(*keys, "k").agg(F.max(F.struct("ts", "value")).alias("s"))
     live = newest.filter(~F.isnan(F.col("s.value")))
     return live.select(*keys, step_ts(grid).alias("step_ts"), F.col("s.value").alias("value"))
@@ -152,12 +162,12 @@ def values_at_steps(samples: DataFrame, keys: list[str], grid: StepGrid = DEFAUL
 
 def pivot_at_steps(samples: DataFrame, keys: list[str], metrics: dict[str, str],
                    grid: StepGrid = DEFAULT_GRID) -> DataFrame:
-    """Several metrics side by side per key and step (one aggregation, one shuffle).
+    """Several metrics side by side per key and step.
 
     ``metrics`` maps metric name to output column. Rows where every column is empty
     are dropped.
     """
-    exploded = explode_to_steps(samples.select(*keys, "metric", "ts", "value"), grid)
+    exploded = explode_to_steps(newest_per_cell(samples, [*keys, "metric"], grid), grid)
     aggs = [F.max(F.when(F.col("metric") == m, F.struct("ts", "value"))).alias(out) for m, out in metrics.items()]
     grouped = exploded.groupBy(*keys, "k").agg(*aggs)
     vals = {out: F.when(~F.isnan(F.col(f"{out}.value")), F.col(f"{out}.value")) for out in metrics.values()}

@@ -6,10 +6,13 @@ from pyspark.sql import SparkSession
 
 # Settings every job needs for correct results:
 # * a repeated JSON key keeps its last value instead of failing the parse;
-# * timestamps are rendered and bucketed in UTC.
+# * timestamps are rendered and bucketed in UTC;
+# * streams keep what they remember (such as the keys of all records seen) on disk, not in the heap.
 REQUIRED_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

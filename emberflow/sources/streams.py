@@ -4,13 +4,15 @@ Landed messages have the shape ``(topic_partition, msg_offset, broker_ts, raw)``
 They can be read from Kafka (the readings topic) or from a folder of landed files,
 both as a stream; every job accepts either.
 
-Sinks are idempotent per micro-batch: a batch writes into its own
-``batch_id=<n>`` folder with overwrite, so a batch replayed after a failure
-replaces its earlier attempt instead of adding to it.
+Sinks write each micro-batch once: it is written beside the table and then moved to its own
+``batch_id=<n>`` folder. A batch replayed after a failure finds that folder and leaves it as it is, so files
+that another job is reading never change.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -61,8 +63,21 @@ def read_kafka_messages(spark: SparkSession, bootstrap_servers: str, topic: str,
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one micro-batch to ``<path>/batch_id=<n>``, replacing an earlier attempt."""
-    df.write.mode("overwrite").format(fmt).save(f"{path.rstrip('/')}/batch_id={batch_id}")
+    """Write one micro-batch to ``<path>/batch_id=<n>``, unless it is there already.
+
+    The move is atomic on file systems that rename folders at once, as HDFS does. What an interrupted attempt leaves behind
+    has a name that readers skip.
+    """
+    spark, path = df.sparkSession, path.rstrip("/")
+    staged, final = (spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{name}") for name in (
+        f"_batch-{batch_id}-{uuid.uuid4().hex}", f"batch_id={batch_id}"
+    ))
+    files = final.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(final):
+        return
+    df.write.format(fmt).save(staged.toString())
+    if not files.rename(staged, final):
+        raise OSError(f"cannot move {staged} to {final}")
 
 
 def publish_kafka(df: DataFrame, bootstrap_servers: str, topic: str, value_col: str = "message") -> None:

@@ -7,9 +7,9 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from emberflow.operators import metrics as M
-from emberflow.plans import detection, images, ingest, monitoring, scoring
 from emberflow.__main__ import JOBS
+from emberflow.operators import metrics as M
+from emberflow.plans import monitoring
 from emberflow.plans.oracle import ORACLE_SQL
 from emberflow.session import configure_session
 
@@ -211,3 +211,12 @@ def test_jmx_tiles_recompose_from_relabelled_rows(spark, data_dir):
     got = {(r.instance, r.metric, r.label_type, r.label_name): (r.scrape_ts, r.value)
            for r in monitoring.jmx_broker_tiles(spark, data_dir).collect()}
     assert got == newest
+
+
+def test_newest_sample_when_the_lookback_is_no_multiple_of_the_step(spark):
+    grid = M.StepGrid(BASE, BASE + datetime.timedelta(minutes=11), step_s=60, lookback_s=100)
+    at = [-130, -99, -40, 0, 1, 59, 60, 61, 200, 219, 220, 300, 305, 460, 700, 800]
+    samples = _samples(spark, [("m", s, math.nan if s == 305 else float(s)) for s in at])
+    got = {_offset(r.step_ts): r.value for r in M.values_at_steps(samples, ["metric"], grid).collect()}
+    newest = {t: max((s for s in at if t - 100 < s <= t), default=305) for t in range(0, 720, 60)}
+    assert got == {t: s for t, s in newest.items() if s != 305}

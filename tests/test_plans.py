@@ -119,3 +119,9 @@ def test_alert_runs_aggregate_where_the_device_window_left_them(spark, small_dir
     window_at = next(i for i, line in enumerate(lines) if "Window [row_number()" in line)
     first_exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
     assert window_at < first_exchange  # no shuffle between the window and the run counts
+
+
+def test_samples_are_reduced_before_they_are_copied_to_steps(spark, small_dir):
+    for job in (monitoring.series_at_steps, monitoring.heap_usage_overlay):
+        below = _plan(job(spark, small_dir)).split("Generate explode", 1)[1]
+        assert "partial_max(struct(ts" in below

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from emberflow.operators import readings as R
 from emberflow.operators.scoring import StandInScorer
 from emberflow.plans import detection, ingest, monitoring, scoring
-from emberflow.sources.streams import MESSAGE_SCHEMA, latest_per_key, read_batches, read_landed_stream
+from emberflow.sources.streams import MESSAGE_SCHEMA, latest_per_key, read_batches, read_landed_stream, write_batch
 from emberflow.streaming import jobs
 
 ONCE = {"availableNow": True}
@@ -58,9 +58,8 @@ def test_detection_stream_equals_batch(spark, small_dir, landing):
 
 
 def test_confirmation_stream_equals_batch(spark, small_dir, landing):
-    results = os.path.join(landing, "results")
-    if not os.path.isdir(results):
-        pytest.skip("detection stream did not run")
+    results = os.path.join(landing, "rule-results")
+    detection.detect_fire_risk(spark, small_dir).write.parquet(results)
     schema = spark.read.parquet(results).schema
     stream = spark.readStream.schema(schema).parquet(results)
     out = os.path.join(landing, "alerts")
@@ -153,3 +152,29 @@ def test_restart_resumes_and_stores_each_record_once(spark, small_dir):
     assert stored.count() > first
     assert stored.count() == stored.select(*R.MESSAGE_KEY).distinct().count()
     assert stored.count() == ingest.ingest_sensor_messages(spark, small_dir, now=NOW).count()
+
+
+def test_replayed_batch_leaves_planned_files_alone(spark, landing):
+    table = os.path.join(landing, "once")
+    write_batch(spark.range(100), table, 0)
+    planned = spark.read.parquet(table)
+    files = planned.inputFiles()
+    write_batch(spark.range(100), table, 0)
+    write_batch(spark.range(5), table, 1)
+    assert planned.count() == 100
+    assert set(files) < set(spark.read.parquet(table).inputFiles())
+    assert read_batches(spark, table).groupBy("batch_id").count().orderBy("batch_id").collect() == [(0, 100), (1, 5)]
+
+
+def test_copies_within_the_delay_are_dropped(spark, landing):
+    # Records made up for the test: a copy in the same file, one in a later file, and late ones that are new.
+    folder = os.path.join(landing, "copies")
+    start = datetime.datetime(2024, 1, 1, 12)
+    for minutes in ([0, 0, 1], [1, 2, 0], [30, 2, 31], [31, 30]):
+        rows = [(0, m, start + datetime.timedelta(minutes=m), "{}") for m in minutes]
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    stream = read_landed_stream(spark, folder, max_files_per_trigger=1)
+    out = os.path.join(landing, "copies-out")
+    _run(jobs.start_detection(stream, out, os.path.join(landing, "ck-copies"), dedup_delay="1 hour", trigger=ONCE))
+    assert sorted(r.msg_offset for r in spark.read.parquet(out).collect()) == [0, 1, 2, 30, 31]
+    assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
