@@ -12,14 +12,15 @@ from emberflow.functions.jsontext import field, is_truthy, json_kind_of_text, wi
 from emberflow.operators import readings as R
 from emberflow.operators import scoring as S
 from emberflow.operators.confirmation_model import learn_confirmation, probability, save_tree
+from emberflow.operators.encode import rule_message
 from emberflow.operators.fence import filter_computed
-from emberflow.plans.detection import messages
+from emberflow.plans.detection import messages, rule_hits
 from emberflow.plans.scoring import latest_calls
 from emberflow.session import checkpoint_root
 from emberflow.sources.tables import materialize, read_table
 
 # Jobs of this module, each (spark, data_dir) -> DataFrame.
-__all__ = ["rule_threshold_backtest", "learn_hit_confirmation", "model_disagreement_by_device"]
+__all__ = ["rule_threshold_backtest", "learn_hit_confirmation", "model_disagreement_by_device", "recover_unanswered_hits"]
 
 TEMPERATURE_LIMITS = (35.0, 40.0, 45.0, 50.0, 55.0, 60.0)
 HUMIDITY_LIMITS = (40.0, 30.0, 20.0, 10.0)
@@ -44,13 +45,19 @@ def with_verdict(records: DataFrame, calls: DataFrame) -> DataFrame:
     """
     last = latest_calls(calls, "fire_model").select(*R.MESSAGE_KEY, "status", "reply")
     joined = with_exact_json(records.join(last, R.MESSAGE_KEY, "left"), "reply", "reply_json")
-    parsed, (confirmed, _) = F.col("reply_json"), S.confirmed_level(F.col("reply"), F.col("reply_json"))
-    flag = field(parsed, "confirmed_risk")
-    answered = (F.col("status") == 200) & (json_kind_of_text(F.col("reply"), parsed) == "object") & flag.isNotNull()
-    verdict = F.when(confirmed, "confirmed").when(answered & ~F.coalesce(is_truthy(flag), F.lit(False)), "rejected")
+    confirmed, rejected, _ = _reply_verdict()
+    verdict = F.when(confirmed, "confirmed").when(rejected & (F.col("status") == 200), "rejected")
     return joined.withColumn("verdict", verdict.otherwise("unjudged")).select(*records.columns, "verdict")
 
 
+def _reply_verdict() -> tuple[Column, Column, Column]:
+    """Whether ``reply`` (parsed: ``reply_json``) confirms or rejects a hit, and the level of the alert."""
+    confirmed, level = S.confirmed_level(F.col("reply"), F.col("reply_json"))
+    flag = field(F.col("reply_json"), "confirmed_risk")
+    is_object = json_kind_of_text(F.col("reply"), F.col("reply_json")) == "object"
+    return confirmed, is_object & flag.isNotNull() & ~F.coalesce(is_truthy(flag), F.lit(False)), level
+
+
 def rule_threshold_backtest(
     spark: SparkSession, data_dir: str, temperature_limits: tuple[float, ...] = TEMPERATURE_LIMITS,
     humidity_limits: tuple[float, ...] = HUMIDITY_LIMITS, smoke_limits: tuple[float, ...] = SMOKE_LIMITS,
@@ -134,3 +141,35 @@ def model_disagreement_by_device(
         F.count_if("abnormal").alias("abnormal"), F.count_if("rated").alias("abnormal_rated"),
         F.count_if(F.col("rated") & ~F.col("agrees")).alias("abnormal_disagreed"),
     )
+
+
+def recover_unanswered_hits(spark: SparkSession, data_dir: str, scorer: S.Scorer, root: str | None = None) -> DataFrame:
+    """Ask the confirmation model again about rule hits without a verdict, and raise the alerts that were lost.
+
+    ``cause`` tells why there was none: ``never_called``, ``failed`` (the latest call) or ``no_verdict`` (in its reply). ``outcome`` is what the new reply says:
+    ``confirmed`` (with the alert's ``level``), ``rejected`` or ``unanswered``. Under ``root`` (by default new in the checkpoint folder) the table ``verdicts`` keeps all
+    answers, so that a later run asks only about hits still unanswered, and ``alerts`` takes the recovered alerts.
+    """
+    root = root or f"{checkpoint_root(spark)}/recovered-{uuid.uuid4().hex}"
+    schema = "topic_partition int, msg_offset bigint, device_id string, cause string, outcome string, level string"
+    for name in ("verdicts", "alerts"):
+        spark.createDataFrame([], schema).write.mode("append").parquet(f"{root}/{name}")
+    calls = read_table(spark, data_dir, "inference_calls")
+    open_ = with_verdict(rule_hits(spark, data_dir), calls).filter("verdict = 'unjudged'")
+    answered = spark.read.parquet(f"{root}/verdicts").filter("outcome <> 'unanswered'").select(*R.MESSAGE_KEY)
+    last = latest_calls(calls, "fire_model").select(*R.MESSAGE_KEY, "call_id", "status")
+    asked = open_.join(answered, R.MESSAGE_KEY, "left_anti").join(last, R.MESSAGE_KEY, "left")
+    cause = F.when(F.col("call_id").isNull(), "never_called").when(F.col("status") == 200, "no_verdict").otherwise("failed")
+    # Written before it is used, so that no hit is asked about twice.
+    replies = materialize(asked.select(*R.MESSAGE_KEY, "device_id", cause.alias("cause"), S.score(rule_message(), scorer).alias("reply")), "recovery-replies")
+    confirmed, rejected, level = _reply_verdict()
+    outcome = F.when(confirmed, "confirmed").when(rejected, "rejected").otherwise("unanswered")
+    verdicts = with_exact_json(replies, "reply", "reply_json").select(
+        *R.MESSAGE_KEY, "device_id", "cause", outcome.alias("outcome"), F.when(confirmed, level).alias("level")
+    )
+    # Alerts go first, so that none is lost if the run stops in between.
+    verdicts.filter("outcome = 'confirmed'").join(
+        spark.read.parquet(f"{root}/alerts"), R.MESSAGE_KEY, "left_anti"
+    ).write.mode("append").parquet(f"{root}/alerts")
+    verdicts.write.mode("append").parquet(f"{root}/verdicts")
+    return verdicts

@@ -19,7 +19,7 @@ def test_runs_a_job(spark, small_dir):
     assert spark.read.parquet(out).count() == spark.read.parquet(f"{small_dir}/sensor_rows.parquet").count()
 
 
-@pytest.mark.parametrize("job", ["triage_abnormal_readings", "triage_result_messages", "confirm_fire_alerts", "fire_alert_chain"])
+@pytest.mark.parametrize("job", ["triage_abnormal_readings", "triage_result_messages", "confirm_fire_alerts", "fire_alert_chain", "recover_unanswered_hits"])
 def test_jobs_that_ask_a_model_need_one(small_dir, capsys, job):
     with pytest.raises(SystemExit):
         main([job, small_dir, "unused"])

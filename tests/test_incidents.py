@@ -99,3 +99,29 @@ def test_runs_cross_hours(spark):
     expected = [(odd, list(own)) for odd, own in itertools.groupby(once, lambda m: m % 2)]
     assert [(r.odd, (utc(r.started_at) - T0).total_seconds() / 60, r.rows) for r in got] == [(o, m[0], len(m)) for o, m in expected]
     assert [r.ended_at for r in got] == [r.started_at for r in got[1:]] + [None]
+
+
+def test_dossiers(spark, data_dir):
+    placements, seen = by_asset(data_dir), defaultdict(list)
+    for r in B.distinct(read_rows(data_dir, "sensor_messages")):
+        reading, error = B.parse_reading(r["raw"])
+        if not error:
+            ts, device = utc(r["broker_ts"]), reading["device_id"]
+            seen[location_of(placements, device, ts)[1] or device].append((ts, device, reading, None))
+    for r in read_rows(data_dir, "image_files"):
+        folders, ts = r["path"].strip("/").split("/")[:-1], utc(r["modification_time"])
+        camera = "/".join(folders[2:4]) if len(folders) > 3 else r["path"]
+        seen[location_of(placements, camera, ts)[1] or camera].append((ts, camera, None, r["path"]))
+    expected = {}
+    for i in incidents.location_fire_incidents(spark, data_dir).collect():
+        begin, end = utc(i.started_at) - dt.timedelta(seconds=600), utc(i.ended_at)
+        own = [e for e in seen[i.location] if begin <= e[0] <= end]
+        readings = [e for e in own if e[2]]
+        hits = [e[0] for e in readings if B.is_risk(e[2])]
+        highest = [max((e[2][m] for e in readings if e[2][m] == e[2][m]), default=None) for m in ("temperature", "smoke")]
+        images_seen = [(e[0], e[3]) for e in own if e[3]]
+        expected[i.location, utc(i.started_at), end] = (
+            len(readings), len({e[1] for e in readings}), len(hits), min(hits, default=None), *highest, max(images_seen, default=(0, None))[1],
+        )
+    got = incidents.fire_incident_dossiers(spark, data_dir).collect()
+    assert {(r[0], utc(r[1]), utc(r[2])): (*r[3:6], r[6] and utc(r[6]), *r[7:]) for r in got} == expected

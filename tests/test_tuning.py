@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from emberflow.operators import confirmation_model as C
+from emberflow.operators.scoring import StandInScorer
 from emberflow.plans import scoring, tuning
 from tests import bruteforce as B
 from tests.helpers import read_rows
@@ -114,3 +115,25 @@ def test_saved_model_confirms_alerts(spark, small_dir, scratch_dir):
     chance = {(r.topic_partition, r.msg_offset): r.probability for r in scored}
     confirmed = {(r.topic_partition, r.msg_offset) for r in alerts if r.stage == "confirmed"}
     assert {k for k, p in chance.items() if p > 0.5} == confirmed & set(chance)
+
+
+def test_lost_alerts_are_recovered_once(spark, small_dir, scratch_dir):
+    calls, root = last_calls(small_dir, "fire_model"), f"{scratch_dir}/recovered"
+    expected = {}
+    for key, _, reading in readings(small_dir):
+        call = calls.get(key)
+        if B.is_risk(reading) and verdict(call) == "unjudged":
+            said = json.loads(B.stub_reply(reading["smoke"]) or "null")
+            judged = isinstance(said, dict) and "confirmed_risk" in said
+            outcome = ("confirmed" if said["confirmed_risk"] else "rejected") if judged else "unanswered"
+            level = said.get("risk_level", "HIGH") if outcome == "confirmed" else None
+            cause = "never_called" if call is None else "no_verdict" if call["status"] == 200 else "failed"
+            expected[key] = reading["device_id"], cause, outcome, level
+
+    def run():
+        got = tuning.recover_unanswered_hits(spark, small_dir, StandInScorer(), root).collect()
+        return {(r.topic_partition, r.msg_offset): tuple(r[2:]) for r in got}
+
+    assert run() == expected
+    assert run() == {k: v for k, v in expected.items() if v[2] == "unanswered"}
+    assert spark.read.parquet(f"{root}/alerts").count() == sum(v[2] == "confirmed" for v in expected.values())
