@@ -32,6 +32,7 @@ from emberflow.sources.tables import materialize
 SLICE_CHARS = 24_000_000
 BUCKETS = 128
 _MOST_WORDS = 1 << 20
+_BATCH_BYTES = 4_000_000
 # White space by Unicode; a word is any white space and what follows it.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORDS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
@@ -55,15 +56,20 @@ def _from_planes(data: bytes, n: int, offset: int = 0) -> np.ndarray:
     return np.frombuffer(data, np.uint8, 4 * n, offset).reshape(4, n).T.copy().view("<u4").ravel().astype(np.int64)
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_texts(
+    docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", with_decoded: bool = False
+) -> DataFrame:
     """``doc_id`` and ``ids`` (unsigned 32-bit little-endian) of every row's whole text.
 
+    ``with_decoded`` adds ``decoded``, which ``decode_ids`` makes of the ids, without sending them to another Python worker.
+
     The ids are those of the tokenizer file without added start or end tokens. A null text counts as empty
     and gives no ids; repeated and null document ids keep a row each; other columns are ignored.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     packed = _PACKED.format(id_type=id_type)
     dtype = WordEncoder(tokenizer_file).dtype
+    pieces = piece_bytes(tokenizer_file) if with_decoded else []
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     def cut(batches: Iterator[Columns]) -> Iterator[Columns]:
@@ -122,8 +128,13 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
 
     def replace(batches: Iterator[Columns]) -> Iterator[Columns]:
         current, numbers, lengths, ids, begins = None, [], [], [], None
+        table_of_pieces, doc_ids, out, held = np.array(pieces, object), [], [], 0
+
+        def finish() -> Columns:
+            decoded = {"decoded": [_text(i, table_of_pieces) for i in out]} if with_decoded else {}
+            return {"doc_id": doc_ids, "ids": out} | decoded
+
         for batch in batches:
-            doc_ids, out = [], []
             for slice_no, bucket, doc_id, n, payload in zip(*batch.values(), strict=True):
                 if slice_no != current:
                     current, numbers, lengths, ids, begins = slice_no, [], [], [], None
@@ -143,15 +154,24 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
                 shift = begins[words] - (np.cumsum(counts) - counts)
                 doc_ids.append(doc_id)
                 out.append(table[np.repeat(shift, counts) + np.arange(counts.sum())].astype("<u4").tobytes())
-            if out:
-                yield {"doc_id": doc_ids, "ids": out}
+                held += len(out[-1])
+                if held >= _BATCH_BYTES:
+                    yield finish()
+                    doc_ids, out, held = [], [], 0
+        if out:
+            yield finish()
 
     cut_up = materialize(map_columns(texts, cut, packed), "word-slices")
     words = map_columns(cut_up.filter("bucket >= 0").repartition("bucket"), encode, packed)
     # Within a slice, the word ids come before the texts that need them.
     back = words.withColumn("text_row", F.lit(0)).unionByName(cut_up.filter("bucket < 0").withColumn("text_row", F.lit(1)))
     placed = back.repartition("slice").sortWithinPartitions("slice", "text_row", "bucket").drop("text_row")
-    return map_columns(placed, replace, f"doc_id {id_type}, ids binary")
+    return map_columns(placed, replace, f"doc_id {id_type}, ids binary" + ", decoded string" * with_decoded)
+
+
+def _text(ids: bytes | None, pieces: np.ndarray) -> str:
+    """Text of packed ids, given the bytes of each and an empty entry after the last."""
+    return b"".join(pieces[np.minimum(np.frombuffer(ids or b"", "<u4"), len(pieces) - 1)]).decode("utf-8", "replace")
 
 
 def decode_ids(encoded: DataFrame, tokenizer_file: str, ids_col: str = "ids") -> DataFrame:
@@ -167,10 +187,7 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str, ids_col: str = "ids") ->
     def decode(column: Iterator[pd.Series]) -> Iterator[pd.Series]:
         pieces = np.array(known, object)
         for ids in column:
-            yield pd.Series([
-                b"".join(pieces[np.minimum(np.frombuffer(i or b"", "<u4"), len(pieces) - 1)]).decode("utf-8", "replace")
-                for i in ids
-            ], dtype=object)
+            yield pd.Series([_text(i, pieces) for i in ids], dtype=object)
 
     return encoded.withColumn("decoded", F.pandas_udf(decode, "string")(F.col(ids_col)))
 

@@ -47,8 +47,7 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every text with the byte-level vocabulary and decode the ids again."""
     vocabulary = tokenizer_file("byte_bpe_50k.json")
-    encoded = bpe_table.encode_texts(_documents(spark, data_dir), vocabulary)
-    return bpe_table.decode_ids(encoded, vocabulary).select(
+    return bpe_table.encode_texts(_documents(spark, data_dir), vocabulary, with_decoded=True).select(
         "doc_id", F.expr("cast(octet_length(ids) / 4 as bigint)").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), _sha256(F.col("decoded")).alias("decoded_sha256"),
     )

@@ -68,6 +68,8 @@ def test_word_table_encodes_and_decodes_like_the_tokenizer(docs):
     got = bpe_table.decode_ids(bpe_table.encode_texts(docs, path), path).collect()
     expected = [(str(i), np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes(), t) for i, t in in_order()]
     assert sorted((str(r.doc_id), bytes(r.ids), r.decoded) for r in got) == sorted(expected)
+    at_once = bpe_table.encode_texts(docs, path, with_decoded=True)
+    assert sorted((str(r.doc_id), bytes(r.ids), r.decoded) for r in at_once.collect()) == sorted(expected)
     assert bpe_table.encode_texts(docs.limit(0), path).count() == 0
 
 
