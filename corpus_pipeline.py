@@ -41,9 +41,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``ids`` (unsigned 32-bit little-endian) and the text ``decoded`` from them."""
     vocabulary = tokenizer_file("byte_bpe_50k.json")
-    encoded = bpe_table.encode_texts(docs, vocabulary)
+    encoded = bpe_table.encode_texts(docs, vocabulary, with_decoded=True)
     n_tokens = F.expr("cast(octet_length(ids) / 4 as bigint)")
-    return bpe_table.decode_ids(encoded, vocabulary).select("doc_id", n_tokens.alias("n_tokens"), "ids", "decoded")
+    return encoded.select("doc_id", n_tokens.alias("n_tokens"), "ids", "decoded")
 
 
 STAGES = [
