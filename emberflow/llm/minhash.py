@@ -6,9 +6,10 @@ i puts all shingles into bin i, so every bin is filled, however short the docume
 equal to the similarity of their sets, and the number of agreements is concentrated as if bins were independent.
 
 Candidates share a band of bins. In each bucket of a band, every document meets one leader only, a different one in
-each band, and the groups that come of it are joined. What is left, documents of different groups in one bucket, is then
-compared pair by pair. So a group of many copies costs a few comparisons per document, and no link between different groups is
-lost. All links are confirmed on the full sets.
+each band, and the groups that come of it are joined. What is left are documents of different groups in one bucket. Small
+buckets are compared pair by pair; in crowded ones, ``star_candidates`` finds the pairs that can be linked from what sets
+each document apart from the others. So a group of many copies costs a few comparisons per document, and no link between
+different groups is lost. All links are confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberflow.llm.batches import Columns, map_columns
@@ -27,6 +28,10 @@ from emberflow.sources.tables import materialize
 BANDS, ROWS = 32, 5
 # Documents that agree in fewer of 128 one-bit entries than this are similar at 0.8 with a probability below 1e-6.
 _BITS, _MOST_UNEQUAL = 128, 32
+# Buckets of more documents than this aren't compared pair by pair.
+CROWDED = 64
+# Members of a star whose shingles are counted to find what most of them share.
+_COUNTED = 32
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MOST_WORDS = 1 << 20
 _NONE = np.uint64(2**64 - 1)
@@ -106,8 +111,8 @@ def _sketch_rows(docs: DataFrame, words: int) -> DataFrame:
     ))
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose full sets are similar enough."""
+def _full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """``doc_id`` and the whole set ``shingles`` of the documents in ``wanted``."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def full(batches: Iterator[Columns]) -> Iterator[Columns]:
@@ -117,6 +122,14 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> D
                 known.clear()
             yield {"doc_id": batch["doc_id"], "shingles": [shingle_set(t, words, known).tobytes() for t in batch["text"]]}
 
+    needed = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
+    return materialize(map_columns(needed, full, f"doc_id {id_type}, shingles binary"), "shingles")
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose full sets are similar enough."""
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+
     def compare(batches: Iterator[Columns]) -> Iterator[Columns]:
         for batch in batches:
             keep = []
@@ -126,13 +139,95 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> D
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield {k: [v for v, good in zip(batch[k], keep, strict=True) if good] for k in ("a", "b")}
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = materialize(map_columns(docs.join(needed, "doc_id", "left_semi"), full, f"doc_id {id_type}, shingles binary"), "shingles")
+    sets = _full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), words)
     first = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("first"))
     second = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("second"))
     return map_columns(pairs.join(first, "a").join(second, "b"), compare, f"a {id_type}, b {id_type}")
 
 
+def _differences(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """How each member of a star differs from the shingles that most of a few counted members share.
+
+    Adds ``n`` (size of the set), ``d`` (shingles in the set or the shared ones, but not in both) and ``apart``, the first of
+    these in an order that all members of a star use: those that few counted members differ in come first.
+    """
+    id_type = sets.schema["doc_id"].dataType.simpleString()
+
+    def count(batches: Iterator[Columns]) -> Iterator[Columns]:
+        for batch in batches:
+            found = []
+            for members in batch["members"]:
+                values, times = np.unique(np.concatenate([np.frombuffer(m, np.uint64) for m in members]), return_counts=True)
+                often = 2 * times > len(members)
+                unlike = np.where(often, len(members) - times, times)
+                keep = times > 1
+                found.append((values[keep].tobytes(), often[keep].tobytes(), unlike[keep].astype("<i8").tobytes()))
+            yield {"hub": batch["hub"]} | dict(zip(("known", "often", "unlike"), map(list, zip(*found, strict=True)), strict=True))
+
+    def differ(batches: Iterator[Columns]) -> Iterator[Columns]:
+        for batch in batches:
+            sizes, distances, apart = [], [], []
+            for own, known, often, unlike in zip(*(batch[k] for k in ("shingles", "known", "often", "unlike")), strict=True):
+                own, known = np.frombuffer(own, np.uint64), np.frombuffer(known, np.uint64)
+                shared = known[np.frombuffer(often, bool)]
+                other = np.setxor1d(own, shared, assume_unique=True)
+                at = np.minimum(np.searchsorted(known, other), max(len(known) - 1, 0))
+                rank = np.zeros(len(other), np.int64)
+                if len(known):
+                    rank = np.where(known[at] == other, np.frombuffer(unlike, "<i8")[at], 0)
+                most = len(own) * (100 - percent) // percent + 1
+                sizes.append(len(own))
+                distances.append(len(other))
+                apart.append(other[np.lexsort((other, rank))][:most].view(np.int64))
+            yield {k: batch[k] for k in ("hub", "doc_id", "component")} | {"n": sizes, "d": distances, "apart": apart}
+
+    by_hash = Window.partitionBy("hub").orderBy(F.xxhash64("doc_id"), "doc_id")
+    few = stars.withColumn("place", F.row_number().over(by_hash)).filter(F.col("place") <= _COUNTED)
+    members = few.join(sets, "doc_id").groupBy("hub").agg(F.collect_list("shingles").alias("members"))
+    counted = map_columns(members, count, f"hub {id_type}, known binary, often binary, unlike binary")
+    return map_columns(stars.join(sets, "doc_id").join(counted, "hub"), differ, (
+        f"hub {id_type}, doc_id {id_type}, component {id_type}, n bigint, d bigint, apart array<bigint>"
+    ))
+
+
+def star_candidates(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` that connect all linked documents of one star which are in different components.
+
+    ``stars`` has ``hub``, ``doc_id`` and ``component``. Let a member differ from any fixed set in d shingles. Two members with n
+    and m shingles are linked if they differ from each other in at most s * (n + m) shingles, where s is (100 - percent) /
+    (100 + percent). With the excess e = d - s * n this gives two cases:
+
+    * The excesses of both add up to 0 or less. Then both are linked with the star's centre, the member of the least
+      excess, and the pairs with the centre are enough.
+    * They add up to more. Then at least half that sum of their differing shingles are the same ones. So they share
+      one of the first, if each leaves out as many of its last as that number less one.
+
+    Near copies of one text differ from it in shingles of their own, so few pairs share one of these.
+    """
+    q, s = 100 + percent, 100 - percent
+    found = _differences(stars, sets, percent).withColumn("excess", F.expr(f"{q} * d - {s} * n"))  # times q, to be exact
+    found = materialize(found, "differences")
+    centres = found.groupBy("hub").agg(F.min(F.struct("excess", "doc_id", "component")).alias("centre"))
+    placed = found.join(centres, "hub")
+    central = placed.filter("excess + centre.excess <= 0 and component <> centre.component").select(
+        F.least("doc_id", "centre.doc_id").alias("a"), F.greatest("doc_id", "centre.doc_id").alias("b")
+    )
+    # Of two documents, the one of the larger excess looks for the other. It is not linked with the centre.
+    for_others = f"greatest(1, ceil((greatest(excess, 1 - centre.excess) + excess) / {2 * q}D))"
+    for_itself = f"greatest(1, d - n * {s} div {percent})"
+
+    def first(rows: DataFrame, common: str) -> DataFrame:
+        part = F.expr(f"slice(apart, 1, cast(greatest(0, d - {common} + 1) as int))")
+        return rows.select("hub", "doc_id", "component", "n", "excess", F.explode(part).alias("shingle"))
+
+    looking = first(placed.filter("excess > 0 and excess + centre.excess > 0"), for_itself)
+    pairs = looking.alias("l").join(first(placed, for_others).alias("r"), F.expr(
+        "l.hub = r.hub and l.shingle = r.shingle and l.excess >= r.excess and l.component <> r.component "
+        f"and 100 * least(l.n, r.n) >= {percent} * greatest(l.n, r.n)"
+    )).select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b"))
+    return central.unionByName(pairs).distinct()
+
+
 def near_duplicate_groups(
     docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -153,7 +248,7 @@ def near_duplicate_groups(
     buckets = chosen.select("doc_id", "n_shingles", "bits0", "bits1", F.posexplode("bands").alias("band", "key"))
     order = F.struct(F.xxhash64("doc_id", "band").alias("at"), F.col("doc_id").alias("a"))
     leaders = buckets.groupBy("band", "key").agg(F.min(order).alias("leader"), F.count("*").alias("n")).filter("n > 1")
-    leaders = leaders.select("band", "key", F.col("leader.a").alias("a"))
+    leaders = leaders.select("band", "key", "n", F.col("leader.a").alias("a"))
     shared = materialize(buckets.join(leaders, ["band", "key"]), "buckets")
     met = shared.filter("a <> doc_id").select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
     unique = texts.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text"))
@@ -161,16 +256,25 @@ def near_duplicate_groups(
     groups = connected_components(links)
     # Second pass: documents of one bucket that are still in different groups.
     placed = shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "band", "key", "doc_id", "n_shingles", "bits0", "bits1", F.coalesce("component", "doc_id").alias("component")
+        "band", "key", "n", "doc_id", "n_shingles", "bits0", "bits1", F.coalesce("component", "doc_id").alias("component")
     )
-    mixed = placed.groupBy("band", "key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"))
+    mixed = placed.groupBy("band", "key", "n").agg(F.min("component").alias("x"), F.max("component").alias("y"))
     open_ = placed.join(mixed.filter("x <> y and n > 2").select("band", "key"), ["band", "key"], "left_semi")
     unequal = F.bit_count(F.expr("l.bits0 ^ r.bits0")) + F.bit_count(F.expr("l.bits1 ^ r.bits1"))
-    rest = open_.alias("l").join(open_.alias("r"), (
+    small = open_.filter(F.col("n") <= CROWDED)
+    rest = small.alias("l").join(small.alias("r"), (
         F.expr("l.band = r.band and l.key = r.key and l.doc_id < r.doc_id and l.component <> r.component")
         & F.expr(f"100 * least(l.n_shingles, r.n_shingles) >= {int(percent)} * greatest(l.n_shingles, r.n_shingles)")
         & (unequal <= _MOST_UNEQUAL)
     )).select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).distinct()
+    # A crowded bucket belongs to the star of the document whose own buckets are fullest, as it is like most others.
+    fullness = shared.groupBy("doc_id").agg(F.sum("n").alias("fullness"))
+    crowded = open_.filter(F.col("n") > CROWDED).join(fullness, "doc_id")
+    hubs = crowded.groupBy("band", "key").agg(F.max(F.struct("fullness", "doc_id")).alias("hub"))
+    stars = crowded.join(hubs, ["band", "key"]).select(F.col("hub.doc_id").alias("hub"), "doc_id", "component").distinct()
+    stars = materialize(stars, "stars")
+    if not stars.isEmpty():
+        rest = rest.unionByName(star_candidates(stars, _full_sets(unique, stars, words), percent)).distinct()
     rest = materialize(rest.join(met, ["a", "b"], "left_anti"), "rest")
     if not rest.isEmpty():
         groups = connected_components(links.unionByName(_confirmed(rest, unique, words, percent)))

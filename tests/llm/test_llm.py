@@ -108,32 +108,71 @@ def test_line_kept_bitmap_over_many_lines(spark):
     assert kept[2].split("\n") == [x for x in text.split("\n") if x not in ("line number 3", "line number 9")]
 
 
-def test_near_duplicates_equal_brute_force(spark):
-    rng = np.random.default_rng(3)
+def few_edits(rng):
     base = [list(map(str, rng.integers(0, 500, 60))) for _ in range(4)]
-    texts = []
     for k in range(60):
         words = list(base[k % 4])
         for at in rng.integers(0, 60, k % 3):
             words[at] = "edited"
-        texts.append(" ".join(words))
-    texts += ["", None, "one two", "ONE  two"]
+        yield " ".join(words)
+
+
+def copies_of_one_text(rng):
+    """Most copies differ too much to be linked; some share their edits with others, and so are."""
+    base = list(map(str, rng.integers(0, 500, 120)))
+    variants = [[(at, f"v{v}-{at}") for at in rng.integers(0, 120, 5 + v)] for v in range(8)]
+    for k in range(240):
+        words = list(base)
+        edits = variants[k % 8] if k % 3 == 0 else []
+        for at, word in [*edits, *((at, f"own{k}-{at}") for at in rng.integers(0, 120, k % (3 if edits else 11)))]:
+            words[at] = word
+        yield " ".join(words)
+
+
+@pytest.mark.parametrize("make, crowded", [(few_edits, 64), (few_edits, 2), (copies_of_one_text, 64), (copies_of_one_text, 2)])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, make, crowded):
+    monkeypatch.setattr(minhash, "CROWDED", crowded)
+    texts = [*make(np.random.default_rng(3)), "", None, "one two", "ONE  two"]
     got = {r.doc_id: r for r in minhash.near_duplicate_groups(
         spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), words=4).collect()}
     sets = []
     for text in texts:
         words = (text or "").lower().split()
         sets.append({tuple(words[i : i + 4]) for i in range(max(1, len(words) - 3))} if words else set())
+    links = [(a, b) for b, y in enumerate(sets) for a, x in enumerate(sets[:b]) if x and y and 100 * len(x & y) >= 80 * len(x | y)]
     group = list(range(len(texts)))
     for _ in texts:
-        for a, x in enumerate(sets):
-            for b, y in enumerate(sets):
-                if x and y and 100 * len(x & y) >= 80 * len(x | y):
-                    group[a] = group[b] = min(group[a], group[b])
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
     assert [(got[i].n_shingles, got[i].component_id, got[i].kept) for i in range(len(texts))] == [
         (len(s), g, g == i) for i, (s, g) in enumerate(zip(sets, group, strict=True))]
 
 
+def test_star_candidates_connect_all_linked_documents(spark):
+    """Without the leaders' pass before it: every link found by comparing all pairs lies within one group."""
+    texts = list(copies_of_one_text(np.random.default_rng(5)))
+    known = minhash._WordHashes()
+    sets = [minhash.shingle_set(t.encode(), 4, known) for t in texts]
+    stars = spark.createDataFrame([(0, i, i) for i in range(len(texts))], "hub long, doc_id long, component long")
+    table = spark.createDataFrame([(i, bytearray(s.tobytes())) for i, s in enumerate(sets)], "doc_id long, shingles binary")
+    pairs = {(r.a, r.b) for r in minhash.star_candidates(stars, table, 80).collect()}
+
+    def alike(a, b):
+        both = len(np.intersect1d(sets[a], sets[b]))
+        return 100 * both >= 80 * (len(sets[a]) + len(sets[b]) - both)
+
+    def groups(links):
+        group = list(range(len(texts)))
+        for a, b in links:
+            old, new = max(group[a], group[b]), min(group[a], group[b])
+            group = [new if g == old else g for g in group]
+        return group
+
+    every = [(a, b) for b in range(len(texts)) for a in range(b) if alike(a, b)]
+    assert groups(p for p in pairs if alike(*p)) == groups(every)
+    assert len(pairs) < len(texts) * (len(texts) - 1) / 8
+
+
 def test_every_bin_of_a_sketch_is_filled():
     table = minhash.sketches([np.arange(1, dtype=np.uint64), np.arange(900, dtype=np.uint64)], 160)
     assert (table != np.uint64(2**64 - 1)).all()
