@@ -15,11 +15,11 @@ import sys
 from pyspark.sql import SparkSession
 
 from emberflow.operators.scoring import HttpScorer
-from emberflow.plans import climate, detection, history, images, incidents, ingest, monitoring, scoring, tuning
+from emberflow.plans import climate, detection, history, images, incidents, ingest, monitoring, redrive, scoring, tuning
 
 JOBS = {
     name: getattr(module, name)
-    for module in (detection, ingest, scoring, images, monitoring, incidents, tuning, history, climate)
+    for module in (detection, ingest, scoring, images, monitoring, incidents, tuning, history, climate, redrive)
     for name in getattr(module, "__all__", ())
 }
 

@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 _SPACE = "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x85\\xA0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000]"
 
 # The shape only: which numbers are a date and a time is for ``time_from_fields`` to judge.
-READING_TIME_SHAPE = f"^[0-9]{{4}}-[0-9]{{1,2}}-([0-9]{{1,2}}| [0-9]){_SPACE}+[0-9]{{1,2}}(:[0-9]{{1,2}}){{2}}$"
+READING_TIME_SHAPE = f"^[0-9]{{4}}-[0-9]{{1,2}}-([0-9]{{1,2}}| [0-9]){_SPACE}+[0-9]{{1,2}}(:[0-9]{{1,2}}){{2}}\\z"
 
 # How readings and messages write a wall-clock time.
 READING_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+# How far the site's wall clock is ahead of UTC.
+SITE_OFFSET_MINUTES = 480
+
 
 def reading_time_fields(text: Column) -> Column:
     """The six numbers of a reading time text, null when it does not have the shape."""
@@ -41,8 +44,13 @@ def parse_reading_time(text: Column) -> Column:
     return time_from_fields(reading_time_fields(text))
 
 
-def site_now(zone: str = "+08:00") -> Column:
-    """Current wall-clock time at the site, whole seconds, as TIMESTAMP_NTZ."""
-    utc_now = F.current_timestamp().cast("timestamp_ntz")
-    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_now)
+def site_time(instant: Column) -> Column:
+    """Wall-clock time at the site, whole seconds, as TIMESTAMP_NTZ."""
+    # Sessions render time in UTC.
+    local = instant.cast("timestamp_ntz") + F.make_dt_interval(mins=F.lit(SITE_OFFSET_MINUTES))
     return F.date_trunc("second", local).cast("timestamp_ntz")
+
+
+def site_now() -> Column:
+    """Current wall-clock time at the site, whole seconds, as TIMESTAMP_NTZ."""
+    return site_time(F.current_timestamp())

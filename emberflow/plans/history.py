@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from emberflow.operators import ingest as I
 from emberflow.operators.readings import MEASURES
 from emberflow.session import checkpoint_root
-from emberflow.sources.tables import materialize, read_table
+from emberflow.sources.tables import append_missing, materialize, read_table
 
 # Jobs of this module, each (spark, data_dir) -> DataFrame.
 __all__ = ["load_legacy_readings", "stored_reading_conflicts"]
 
 READING = ["device_id", "timestamp", *MEASURES]
 STORED_SCHEMA = "id bigint, device_id string, timestamp timestamp_ntz, temperature double, humidity double, smoke double"
-REJECT_SCHEMA = "line_no bigint, outcome string, line string"
 
 
 def legacy_outcomes(lines: DataFrame, stored: DataFrame) -> DataFrame:
@@ -47,12 +46,6 @@ def legacy_outcomes(lines: DataFrame, stored: DataFrame) -> DataFrame:
     return good.unionByName(parsed.filter("refused is not null").select("line_no", F.col("refused").alias("outcome"), *none, "line"))
 
 
-def _append_missing(rows: DataFrame, path: str, keys: list[str]) -> None:
-    """Append the rows whose keys the table at ``path`` lacks; the table exists."""
-    there = rows.sparkSession.read.parquet(path).select(*keys)
-    rows.join(there, keys, "left_anti").write.mode("append").parquet(path)
-
-
 def load_legacy_readings(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Load an old text dump into the readings table and report the outcome of every line.
 
@@ -61,13 +54,12 @@ def load_legacy_readings(spark: SparkSession, data_dir: str, table_path: str | N
     repeated or resumed load finds what it has stored already and adds only the rest.
     """
     table_path = table_path or f"{checkpoint_root(spark)}/legacy-readings-{uuid.uuid4().hex}"
-    for path, schema in ((table_path, STORED_SCHEMA), (f"{table_path}-rejects", REJECT_SCHEMA)):
-        spark.createDataFrame([], schema).write.mode("append").parquet(path)
+    spark.createDataFrame([], STORED_SCHEMA).write.mode("append").parquet(table_path)
     stored = read_table(spark, data_dir, "sensor_rows").select("id", *READING).unionByName(spark.read.parquet(table_path))
     lines = read_table(spark, data_dir, "legacy_dump").select("line_no", "line")
     outcomes = materialize(legacy_outcomes(lines, stored), "legacy-outcomes")
     refused = outcomes.filter(F.col("outcome").isin("unreadable", "rejected")).select("line_no", "outcome", "line")
-    _append_missing(refused, f"{table_path}-rejects", ["line_no", "line"])
+    append_missing(refused, f"{table_path}-rejects", ["line_no", "line"])
     # Line numbers are unique, so they also number the new rows.
     last_id, first_line = stored.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0], lines.agg(F.min("line_no")).first()[0]
     new_id = F.col("line_no") - F.lit(first_line) + F.lit(last_id + 1)

@@ -10,6 +10,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emberflow.session import checkpoint_root, configure_session
 
@@ -40,3 +41,11 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def append_missing(rows: DataFrame, path: str, keys: list[str]) -> None:
+    """Append the rows whose ``keys`` the table at ``path`` lacks, creating the table if need be. A null key equals a null key."""
+    rows.limit(0).write.mode("append").parquet(path)
+    there = rows.sparkSession.read.schema(rows.schema).parquet(path).select(*keys).alias("there")
+    same = [F.col(f"new.{k}").eqNullSafe(F.col(f"there.{k}")) for k in keys]
+    rows.alias("new").join(there, same, "left_anti").write.mode("append").parquet(path)
