@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberflow.llm.batches import Columns, map_columns
+from emberflow.llm.batches import Columns, map_columns, sparing
 from emberflow.llm.components import connected_components
 from emberflow.sources.tables import materialize
 
@@ -236,7 +236,7 @@ def near_duplicate_groups(
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable by links) and ``kept`` (whether that is the
     row's own id), one row per row of ``docs``. ``percent`` must be at least 80, for which the bands are made. Texts without
     words are linked with nothing. Rows with a null id are grouped with nothing, get a null component
-    and are kept; rows that repeat an id count as one document whose first text by order decides links.
+    and are kept. Ids should be unique: of several texts under one id, only one is compared with texts that are not equal to it.
     """
     if percent < 80:
         raise ValueError("the bands find pairs of a similarity of 0.8 or more")
@@ -286,3 +286,20 @@ def near_duplicate_groups(
     return out.join(of_class, "set_hash", "left").select(
         "doc_id", "n_shingles", own.alias("component_id"), F.coalesce(own == F.col("doc_id"), F.lit(True)).alias("kept")
     )
+
+
+@sparing("_node")
+def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` (``doc_id``, ``text`` and others) with one row of each group of near duplicates, that of the smallest id.
+
+    Rows without words or with a null id all stay. Different texts under one id are documents of their own; of rows that repeat both id and text, one stays.
+    """
+    named = F.col("doc_id").isNotNull()
+    key, rows = "doc_id", docs
+    if not docs.filter(named).groupBy("doc_id").count().filter("count > 1").isEmpty():
+        # Ids of equal length sort as texts like numbers do.
+        node = F.concat_ws("-", F.lpad(F.col("doc_id").cast("string"), 20, "0"), F.hex(F.xxhash64("text")))
+        key, rows = "_node", docs.withColumn("_node", F.when(named, node))
+        rows = rows.filter(named).dropDuplicates(["_node"]).unionByName(rows.filter(~named))
+    others = near_duplicate_groups(rows, words, percent, id_col=key).filter("not kept").select(F.col("doc_id").alias(key))
+    return rows.join(others.distinct(), key, "left_anti").select(docs.columns)
