@@ -1,6 +1,6 @@
 """From raw documents to training tokens, in five stages.
 
-Every stage takes (spark, docs, data_dir) and works on all documents that the one before it kept; ``run`` writes each
+Every stage accepts an empty table, null and empty texts, and repeated rows. Every stage takes (spark, docs, data_dir) and works on all documents that the one before it kept; ``run`` writes each
 stage's result to the shared checkpoint folder and reads it again. All stages but the last return the columns
 of ``documents``. TOKENIZER_DIR names the folder of the tokenizer files.
 """
@@ -16,30 +16,29 @@ from emberflow.sources.tables import materialize, table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter and those in a language that no model knows."""
+    """Drop documents without a letter (null and empty texts too) and those in a language that no model knows."""
     named = language_id.identify(docs, language_id.train(docs))
     return named.filter(~F.col("lang_foreign")).select(docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep each longer line in the first document that has it."""
+    """Keep each line of ten characters or more in the document of smallest id that has it; null texts stay null."""
     left = line_dedup.drop_repeated_lines(docs)
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares four fifths of its runs of five words."""
-    others = minhash.near_duplicate_groups(docs, words=5, percent=80).filter("not kept").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep the first document of each group that shares four fifths of its runs of five words; texts without words stay."""
+    return minhash.drop_near_duplicates(docs, words=5, percent=80)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources have their target sizes."""
+    """Repeat or leave out documents until the sources have their target sizes. A null source is one of its own."""
     return source_mix.mix_sources(docs, MIX_WEIGHTS, MIX_SHARE, MIX_MOST)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``ids`` (unsigned 32-bit little-endian) and the text ``decoded`` from them."""
+    """``doc_id``, ``n_tokens``, ``ids`` (unsigned 32-bit little-endian) and the text ``decoded`` from them, none for null texts."""
     vocabulary = tokenizer_file("byte_bpe_50k.json")
     encoded = bpe_table.encode_texts(docs, vocabulary, with_decoded=True)
     n_tokens = F.expr("cast(octet_length(ids) / 4 as bigint)")
