@@ -149,7 +149,8 @@ def _differences(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """How each member of a star differs from the shingles that most of a few counted members share.
 
     Adds ``n`` (size of the set), ``d`` (shingles in the set or the shared ones, but not in both) and ``apart``, the first of
-    these in an order that all members of a star use: those that few counted members differ in come first.
+    these in an order that all members of a star use: those that few counted members differ in come first. The 256 bits of ``odd`` tell
+    which hash values an odd number of them has. Two members differ in at least as many shingles as in these bits.
     """
     id_type = sets.schema["doc_id"].dataType.simpleString()
 
@@ -166,7 +167,7 @@ def _differences(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     def differ(batches: Iterator[Columns]) -> Iterator[Columns]:
         for batch in batches:
-            sizes, distances, apart = [], [], []
+            sizes, distances, apart, odd = [], [], [], []
             for own, known, often, unlike in zip(*(batch[k] for k in ("shingles", "known", "often", "unlike")), strict=True):
                 own, known = np.frombuffer(own, np.uint64), np.frombuffer(known, np.uint64)
                 shared = known[np.frombuffer(often, bool)]
@@ -179,14 +180,17 @@ def _differences(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 sizes.append(len(own))
                 distances.append(len(other))
                 apart.append(other[np.lexsort((other, rank))][:most].view(np.int64))
-            yield {k: batch[k] for k in ("hub", "doc_id", "component")} | {"n": sizes, "d": distances, "apart": apart}
+                times = np.bincount((other % np.uint64(256)).astype(np.int64), minlength=256)
+                odd.append(np.packbits((times & 1).astype(np.uint8)).view("<i8"))
+            kept = {k: batch[k] for k in ("hub", "doc_id", "component")}
+            yield kept | {"n": sizes, "d": distances, "apart": apart, "odd": odd}
 
     by_hash = Window.partitionBy("hub").orderBy(F.xxhash64("doc_id"), "doc_id")
     few = stars.withColumn("place", F.row_number().over(by_hash)).filter(F.col("place") <= _COUNTED)
     members = few.join(sets, "doc_id").groupBy("hub").agg(F.collect_list("shingles").alias("members"))
     counted = map_columns(members, count, f"hub {id_type}, known binary, often binary, unlike binary")
     return map_columns(stars.join(sets, "doc_id").join(counted, "hub"), differ, (
-        f"hub {id_type}, doc_id {id_type}, component {id_type}, n bigint, d bigint, apart array<bigint>"
+        f"hub {id_type}, doc_id {id_type}, component {id_type}, n bigint, d bigint, apart array<bigint>, odd array<bigint>"
     ))
 
 
@@ -202,7 +206,8 @@ def star_candidates(stars: DataFrame, sets: DataFrame, percent: int) -> DataFram
     * They add up to more. Then at least half that sum of their differing shingles are the same ones. So they share
       one of the first, if each leaves out as many of its last as that number less one.
 
-    Near copies of one text differ from it in shingles of their own, so few pairs share one of these.
+    Near copies of one text differ from it in shingles of their own, so few pairs share one of these. Their first common one must leave
+    enough others behind it in both, and ``odd`` must not already show too many differences; most other pairs fail here.
     """
     q, s = 100 + percent, 100 - percent
     found = _differences(stars, sets, percent).withColumn("excess", F.expr(f"{q} * d - {s} * n"))  # times q, to be exact
@@ -218,12 +223,14 @@ def star_candidates(stars: DataFrame, sets: DataFrame, percent: int) -> DataFram
 
     def first(rows: DataFrame, common: str) -> DataFrame:
         part = F.expr(f"slice(apart, 1, cast(greatest(0, d - {common} + 1) as int))")
-        return rows.select("hub", "doc_id", "component", "n", "excess", F.explode(part).alias("shingle"))
+        return rows.select("hub", "doc_id", "component", "n", "d", "excess", "odd", F.posexplode(part).alias("place", "shingle"))
 
     looking = first(placed.filter("excess > 0 and excess + centre.excess > 0"), for_itself)
+    unequal = " + ".join(f"bit_count(l.odd[{i}] ^ r.odd[{i}])" for i in range(4))
     pairs = looking.alias("l").join(first(placed, for_others).alias("r"), F.expr(
         "l.hub = r.hub and l.shingle = r.shingle and l.excess >= r.excess and l.component <> r.component "
-        f"and 100 * least(l.n, r.n) >= {percent} * greatest(l.n, r.n)"
+        f"and 100 * least(l.n, r.n) >= {percent} * greatest(l.n, r.n) "
+        f"and {2 * q} * least(l.d - l.place, r.d - r.place) >= l.excess + r.excess and {q} * ({unequal}) <= {s} * (l.n + r.n)"
     )).select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b"))
     return central.unionByName(pairs).distinct()
 
