@@ -93,16 +93,17 @@ def duplicate_landing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     landed_rows counts table rows; records distinct (topic_partition, msg_offset);
     extra_copies = landed_rows - records (records landed more than once); resent_records
     counts records whose non-null text also landed under another position. Texts are
-    counted with a map-side-combined aggregate and joined back on the text, so a text
-    repeated very often is split by the skew-join handling instead of one task.
+    compared by a SHA-256 digest made at the scan. Digests are counted with a map-side-combined aggregate and
+    joined back, so one repeated very often is split by the skew-join handling instead of one task.
     """
-    msgs = read_table(spark, data_dir, "sensor_messages").select(*MESSAGE_KEY, "broker_ts", "raw")
+    msgs = read_table(spark, data_dir, "sensor_messages").select(
+        *MESSAGE_KEY, "broker_ts", F.unhex(F.sha2("raw", 256)).alias("text"))
     # Copies of a record are identical rows, so grouping by the whole row is grouping
     # by record, and keeps the aggregate hash-based.
-    per_record = msgs.groupBy(*MESSAGE_KEY, "broker_ts", "raw").agg(F.count(F.lit(1)).alias("copies"))
-    texts = per_record.filter(F.col("raw").isNotNull()).groupBy("raw").agg(F.count(F.lit(1)).alias("positions"))
-    resent = texts.filter(F.col("positions") > 1).select("raw", F.lit(True).alias("resent"))
-    flagged = per_record.join(resent, "raw", "left")
+    per_record = msgs.groupBy(*MESSAGE_KEY, "broker_ts", "text").agg(F.count(F.lit(1)).alias("copies"))
+    texts = per_record.filter(F.col("text").isNotNull()).groupBy("text").agg(F.count(F.lit(1)).alias("positions"))
+    resent = texts.filter(F.col("positions") > 1).select("text", F.lit(True).alias("resent"))
+    flagged = per_record.join(resent, "text", "left")
     return flagged.groupBy("topic_partition", F.to_date("broker_ts").alias("day")).agg(
         F.sum("copies").cast("bigint").alias("landed_rows"),
         F.count(F.lit(1)).alias("records"),

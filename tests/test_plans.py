@@ -80,6 +80,12 @@ def test_replays_leave_other_records_and_texts_before_the_shuffle(spark, small_d
         assert exchanges and not any("raw" in line or "original_data" in line for line in exchanges)
 
 
+def test_resent_texts_are_shuffled_and_joined_as_digests(spark, small_dir):
+    lines = _plan(ingest.duplicate_landing_report(spark, small_dir)).splitlines()
+    wide = [line for line in lines if any(step in line for step in ("Exchange", "Aggregate", "Join"))]
+    assert wide and not any("raw#" in line for line in wide)
+
+
 def test_range_queries_never_window_a_whole_series(spark, small_dir):
     plan = _plan(monitoring.series_at_steps(spark, small_dir))
     assert "Window" not in plan and "partial_max" in plan
