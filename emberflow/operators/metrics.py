@@ -188,6 +188,7 @@ def pivot_last_values(samples: DataFrame, keys: list[str], metrics: dict[str, st
 
 # -- counters ------------------------------------------------------------------------
 
+# Least length of the stretches in which samples are put in order.
 BUCKET_S = 3600
 
 
@@ -195,13 +196,13 @@ def counter_increases(samples: DataFrame, keys: list[str], lookback_s: int) -> D
     """Each non-NaN sample with its predecessor, ready for windowed rates.
 
     Columns: keys, ts, value, prev_ts, prev_value (null when the predecessor lies
-    more than ``lookback_s`` before the hour the sample falls in).
+    more than ``lookback_s`` before the stretch of time the sample falls in). Stretches last an
+    hour, or as long as a longer lookback, so a predecessor lies at most one stretch before.
     """
-    if lookback_s > BUCKET_S:
-        raise ValueError("lookback longer than the lag bucket")
+    length = max(BUCKET_S, lookback_s)
     ts_s = F.unix_micros(F.col("ts").cast("timestamp")) / F.lit(MICROS)
-    bucket = F.floor(ts_s / BUCKET_S).cast("bigint")
-    near_end = ts_s >= (bucket + 1) * BUCKET_S - lookback_s
+    bucket = F.floor(ts_s / length).cast("bigint")
+    near_end = ts_s >= (bucket + 1) * length - lookback_s
     home = F.struct(bucket.alias("bucket"), F.lit(False).alias("carry"))
     carry = F.struct((bucket + 1).alias("bucket"), F.lit(True).alias("carry"))
     copies = F.when(near_end, F.array(home, carry)).otherwise(F.array(home))

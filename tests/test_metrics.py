@@ -81,6 +81,16 @@ def test_counter_rate_across_hour_boundary(spark):
     assert got[3600] == pytest.approx(60 / 60)
 
 
+def test_counter_rate_with_a_lookback_of_hours(spark):
+    rows = [("c_total", s, float(s)) for s in range(600, 36_000, 4_000)]
+    df = M.with_series(_samples(spark, rows))
+    grid = M.StepGrid(start=BASE, end=BASE + datetime.timedelta(hours=12), step_s=600, lookback_s=9_000)
+    got = {_offset(r.step_ts): r.rate for r in M.rates_at_steps(df, ["series", "metric"], grid).collect()}
+    seen = {t: [s for _, s, _ in rows if t - 9_000 < s <= t] for t in range(0, 43_201, 600)}
+    # The counter grows by one a second, wherever a window holds two samples.
+    assert got == {t: pytest.approx(1.0) for t, inside in seen.items() if len(inside) > 1}
+
+
 def test_values_at_steps_stale_marker(spark):
     rows = [("g", 30, 1.0), ("g", 90, float("nan")), ("g", 150, 3.0), ("g", 150, 2.0)]
     df = M.with_series(_samples(spark, rows))
