@@ -3,7 +3,9 @@
 import contextlib
 import io
 
-from emberflow.plans import detection, ingest, monitoring, scoring
+import pytest
+
+from emberflow.plans import climate, detection, ingest, monitoring, scoring
 
 
 def _plan(df) -> str:
@@ -131,3 +133,12 @@ def test_samples_are_reduced_before_they_are_copied_to_steps(spark, small_dir):
     for job in (monitoring.series_at_steps, monitoring.heap_usage_overlay):
         below = _plan(job(spark, small_dir)).split("Generate explode", 1)[1]
         assert "partial_max(struct(ts" in below
+
+
+@pytest.mark.parametrize("job", [
+    climate.find_miscalibrated_sensors,
+])
+def test_placements_in_force_are_not_broadcast(spark, small_dir, job):
+    # They grow with the assets and the time covered, not only with the log.
+    joins = [line for line in _plan(job(spark, small_dir)).splitlines() if "_asset" in line and "Join" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
