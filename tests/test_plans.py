@@ -136,7 +136,7 @@ def test_samples_are_reduced_before_they_are_copied_to_steps(spark, small_dir):
 
 
 @pytest.mark.parametrize("job", [
-    climate.find_miscalibrated_sensors,
+    climate.find_miscalibrated_sensors, climate.location_climate_history,
 ])
 def test_placements_in_force_are_not_broadcast(spark, small_dir, job):
     # They grow with the assets and the time covered, not only with the log.
