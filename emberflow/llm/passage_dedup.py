@@ -11,7 +11,7 @@ arrays, each over the suffixes that could share a beginning:
 4. The answers return to the slices, which drop the bytes.
 
 Only hashes, repeated pieces and answers are shuffled. The number of buckets grows with the text, so that
-their size doesn't.
+their size doesn't. Repeats are sought in one part of a bucket after another, as suffixes take many times the memory of their text.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ LEAST, ANCHOR = 50, 20
 SLICE_BYTES = 4_000_000
 BUCKET_BYTES = 1 << 25
 _LEAST_BUCKETS = 192
+PARTS = 16  # of a bucket
 _PLACE = np.uint64((1 << 23) - 1)
 _NO_ID = -(2**63)
 _MESSAGE = "slice bigint, bucket bigint, parts array<binary>"
@@ -97,9 +98,14 @@ def _pieces(text: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.concatenate([*begins, none]), np.concatenate([*ends, none]), key * np.uint64(0xD6E8FEB86659FD93)
 
 
+def _bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """Buckets are ranges of keys."""
+    return ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+
+
 def _bucket_ends(keys: np.ndarray, buckets: int) -> list[tuple[int, int, int]]:
-    """(bucket, first, end) of sorted keys; buckets are ranges of keys."""
-    bucket = ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+    """(bucket, first, end) of sorted keys."""
+    bucket = _bucket_of(keys, buckets)
     first = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]]) if len(keys) else np.zeros(0, np.int64)
     return list(zip(bucket[first].tolist(), first.tolist(), [*first[1:].tolist(), len(keys)], strict=False))
 
@@ -169,17 +175,33 @@ def _send_pieces(slices: DataFrame, buckets: int) -> DataFrame:
                 later = owners > owners[first][piece]
                 rows = [(number, -1 - number % buckets, _pack(begins, piece.astype("<u4"), (ends - begins).astype(np.uint8), later))]
                 by_key = np.argsort(keys[first], kind="stable")
-                texts = list(same)
+                texts, part = list(same), _bucket_of(keys[first][by_key], buckets * PARTS) % np.uint64(PARTS)
                 for b, i, j in _bucket_ends(keys[first][by_key], buckets):
                     own = by_key[i:j]
                     joined = np.frombuffer(b"".join(texts[k] for k in own), np.uint8)
                     size = (ends - begins)[first[own]].astype(np.uint8)
-                    rows.append((number, b, _pack(own.astype("<u4"), owners[first[own]], size, joined)))
+                    in_part = np.bincount(part[i:j].astype(np.int64), minlength=PARTS).astype("<u4")
+                    rows.append((number, b, _pack(own.astype("<u4"), owners[first[own]], size, joined, in_part)))
                 yield by_column(["slice", "bucket", "parts"], rows)
 
     return map_columns(slices, send, _MESSAGE)
 
 
+def _repeated_spans(owners: np.ndarray, sizes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Begin and end of what earlier documents have of each piece; the end is 0 if they have nothing."""
+    ends = np.cumsum(sizes, dtype=np.int64)
+    length, count, piece, offset = maximal_repeats(text, ends - sizes, ends, LEAST, owners)
+    begin, end = np.full(len(sizes), 255, np.uint8), np.zeros(len(sizes), np.uint8)
+    if len(length):
+        earliest = np.minimum.reduceat(owners[piece], np.cumsum(count) - count)
+        gone = owners[piece] > np.repeat(earliest, count)
+        piece, offset, length = piece[gone], offset[gone], np.repeat(length, count)[gone]
+        # All repeats of a piece hold its anchor, so together they are one span.
+        np.minimum.at(begin, piece, offset.astype(np.uint8))
+        np.maximum.at(end, piece, (offset + length).astype(np.uint8))
+    return begin, end
+
+
 def _compare(batches: Iterator[Columns]) -> Iterator[Columns]:
     """For each slice, the part of each of its pieces that earlier documents have."""
     for bucket, rows in _by_bucket(batches):
@@ -188,23 +210,22 @@ def _compare(batches: Iterator[Columns]) -> Iterator[Columns]:
             continue
         slices, pieces = [], []
         for number, _, parts in rows:
+            names, owners, sizes, text, in_part = _unpack(parts, "<u4", "<i8", "u1", "u1", "<u4")
+            cuts = np.cumsum(in_part)[:-1]
+            text_cuts = np.r_[0, np.cumsum(sizes, dtype=np.int64)][cuts]
             slices.append(number)
-            pieces.append(_unpack(parts, "<u4", "<i8", "u1", "u1"))
-        names, owners, sizes, text = map(np.concatenate, zip(*pieces, strict=True))
-        ends = np.cumsum(sizes, dtype=np.int64)
-        length, count, piece, offset = maximal_repeats(text, ends - sizes, ends, LEAST, owners)
-        begin, end = np.full(len(names), 255, np.uint8), np.zeros(len(names), np.uint8)
-        if len(length):
-            earliest = np.minimum.reduceat(owners[piece], np.cumsum(count) - count)
-            gone = owners[piece] > np.repeat(earliest, count)
-            piece, offset, length = piece[gone], offset[gone], np.repeat(length, count)[gone]
-            # All repeats of a piece hold its anchor, so together they are one span.
-            np.minimum.at(begin, piece, offset.astype(np.uint8))
-            np.maximum.at(end, piece, (offset + length).astype(np.uint8))
-        out, at = [], 0
-        for number, own in zip(slices, pieces, strict=True):
-            hit = at + np.flatnonzero(end[at : at + len(own[0])])
-            at += len(own[0])
+            pieces.append((names, np.split(owners, cuts), np.split(sizes, cuts), np.split(text, text_cuts)))
+        spans = [[] for _ in slices]
+        # Pieces with one anchor are in one part.
+        for part in range(PARTS):
+            owners, sizes, text = (np.concatenate([p[k][part] for p in pieces]) for k in (1, 2, 3))
+            own = np.cumsum([len(p[1][part]) for p in pieces])[:-1]
+            for found, *span in zip(spans, *(np.split(s, own) for s in _repeated_spans(owners, sizes, text)), strict=True):
+                found.append(span)
+        out = []
+        for number, (names, *_), found in zip(slices, pieces, spans, strict=True):
+            begin, end = map(np.concatenate, zip(*found, strict=True))
+            hit = np.flatnonzero(end)
             if len(hit):
                 out.append((number, bucket, _pack(names[hit], begin[hit], end[hit])))
         yield by_column(["slice", "bucket", "parts"], out)

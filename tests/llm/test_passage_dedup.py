@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from emberflow.llm import passage_dedup, repeat_groups
 
@@ -77,3 +78,22 @@ def test_text_longer_than_a_hashed_stretch(monkeypatch):
     begins, ends, _ = passage_dedup._pieces(text, np.array([1000, 30, 1970]))
     windows = np.concatenate([np.arange(b, e - 49) for b, e in zip(begins, ends, strict=True)])
     assert windows.tolist() == [*range(951), *range(1030, 2951)]
+
+
+def test_repeats_are_sought_in_parts_of_a_bucket(spark, monkeypatch):
+    # Texts with different passages, each in two documents.
+    rng = random.Random(7)
+    texts = ["".join(rng.choices("abcdefgh ", k=400)) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts * 2)), "doc_id bigint, text string").withColumn("text", F.col("text").cast("binary")).coalesce(1)
+    # All anchors count as repeated, and one bucket takes them.
+    every = F.array(F.struct(F.lit(0).cast("bigint").alias("bucket"), F.lit(b"\xff" * 100_000).alias("bits")))
+    sent = passage_dedup._send_pieces(passage_dedup._slices(docs).withColumn("found", every), 1).filter("bucket = 0").collect()
+    seen, find = [], passage_dedup.maximal_repeats
+
+    def spy(text, *others):
+        seen.append(len(text))
+        return find(text, *others)
+
+    monkeypatch.setattr(passage_dedup, "maximal_repeats", spy)
+    list(passage_dedup._compare([{c: [r[c] for r in sent] for c in ("slice", "bucket", "parts")}]))
+    assert max(seen) < sum(seen) / 8
