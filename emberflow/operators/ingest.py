@@ -49,6 +49,15 @@ def row_id(topic_partition: Column, msg_offset: Column) -> Column:
         F.raise_error(F.lit("topic position outside the row-id range")).cast("bigint"))
 
 
+def position_of(row_id: str) -> tuple[Column, Column]:
+    """The topic position (``topic_partition``, ``msg_offset``) whose ``row_id`` is the value of a column."""
+    value = F.col(row_id)
+    return (
+        F.shiftright(value, OFFSET_BITS).cast("int").alias("topic_partition"),
+        value.bitwiseAND(F.lit((1 << OFFSET_BITS) - 1)).alias("msg_offset"),
+    )
+
+
 def stored_device_id() -> Column:
     return F.when(F.col("m_device_present"), F.col("m_device_text")).otherwise(F.lit("unknown"))
 

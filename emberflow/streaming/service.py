@@ -37,7 +37,8 @@ def service_stages(
     """Functions that start the stages, by name and in order.
 
     ``payloads`` is a stream with ``payload_id``, ``emitted_at``, ``device_no`` and ``payload``. Everything is kept under ``root``: the topics, the tables
-    ``readings`` and ``rejects``, and the checkpoints. Started again after any failure, a stage goes on where it stopped. Payload ids number the messages.
+    ``readings`` and ``rejects``, and the checkpoints. Started again after any failure, a stage goes on where it stopped. Payload ids number the messages, and
+    are the ids of the stored readings.
     """
     spark, trigger = configure_session(payloads.sparkSession), trigger or {"processingTime": "10 seconds"}
 
@@ -45,7 +46,7 @@ def service_stages(
         return f"{root}/{name}", f"{root}/checkpoints/{name}", trigger
 
     def produce() -> StreamingQuery:
-        stamped = I.stamp_envelope(payloads).select(F.lit(0).alias("topic_partition"), F.col("payload_id").alias("msg_offset"), "message")
+        stamped = I.stamp_envelope(payloads).select(*I.position_of("payload_id"), "message")
         return publish(stamped, *place("sensor-data"))
 
     def validated() -> DataFrame:
@@ -92,6 +93,6 @@ def payloads_through_topics(spark: SparkSession, data_dir: str, scorer: S.Scorer
     for start in service_stages(payloads, root, scorer, trigger=ONCE).values():
         start().awaitTermination()
     return reduce(DataFrame.unionByName, (
-        read_topic(spark, f"{root}/{topic}").select(F.lit(topic).alias("topic"), F.col("msg_offset").alias("payload_id"), F.col("raw").alias("message"))
+        read_topic(spark, f"{root}/{topic}").select(F.lit(topic).alias("topic"), I.row_id(F.col("topic_partition"), F.col("msg_offset")).alias("payload_id"), F.col("raw").alias("message"))
         for topic in TOPICS
     ))

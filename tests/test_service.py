@@ -49,3 +49,13 @@ def test_new_payloads_are_added(spark, scratch_dir):
         rows.write.mode("append").parquet(f"{folder}/raw_payloads.parquet")
         got = service.payloads_through_topics(spark, folder, StandInScorer(), f"{folder}/service").collect()
         assert Counter(r.topic for r in got) == dict.fromkeys(service.TOPICS, payload_id)
+
+
+def test_payload_ids_may_be_large(spark, scratch_dir):
+    # Payloads made up for the test.
+    folder, ids = f"{scratch_dir}/large-ids", [7, 2**40 - 1, 2**40, 2**40 + 7, 2**63 - 1]
+    spark.createDataFrame([(i,) for i in ids], "payload_id bigint").selectExpr(
+        "payload_id", "timestamp_ntz '2024-01-01 00:00:00' emitted_at", "7L device_no", "'{\"smoke\": 0.9}' payload"
+    ).write.parquet(f"{folder}/raw_payloads.parquet")
+    got = service.payloads_through_topics(spark, folder, StandInScorer()).collect()
+    assert sorted((r.topic, r.payload_id) for r in got) == sorted((t, i) for t in service.TOPICS for i in ids)
