@@ -135,8 +135,13 @@ def test_samples_are_reduced_before_they_are_copied_to_steps(spark, small_dir):
         assert "partial_max(struct(ts" in below
 
 
+def cleaned_readings(spark, data_dir):
+    """What location_climate_history writes first."""
+    return climate.clean_readings(*(spark.read.parquet(f"{data_dir}/{t}.parquet") for t in ("sensor_rows", "placements")))
+
+
 @pytest.mark.parametrize("job", [
-    climate.find_miscalibrated_sensors, climate.location_climate_history,
+    climate.find_miscalibrated_sensors, cleaned_readings,
 ])
 def test_placements_in_force_are_not_broadcast(spark, small_dir, job):
     # They grow with the assets and the time covered, not only with the log.
