@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from emberflow.plans import climate, detection, ingest, monitoring, scoring
+from emberflow.plans import climate, detection, incidents, ingest, monitoring, scoring
 
 
 def _plan(df) -> str:
@@ -142,6 +142,7 @@ def cleaned_readings(spark, data_dir):
 
 @pytest.mark.parametrize("job", [
     climate.find_miscalibrated_sensors, cleaned_readings,
+    incidents.fire_detections_by_location,
 ])
 def test_placements_in_force_are_not_broadcast(spark, small_dir, job):
     # They grow with the assets and the time covered, not only with the log.
