@@ -143,6 +143,7 @@ def cleaned_readings(spark, data_dir):
 @pytest.mark.parametrize("job", [
     climate.find_miscalibrated_sensors, cleaned_readings,
     incidents.fire_detections_by_location,
+    incidents.location_fire_incidents,
     incidents.fire_incident_dossiers,
 ])
 def test_placements_in_force_are_not_broadcast(spark, small_dir, job):
