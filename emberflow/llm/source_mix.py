@@ -130,7 +130,7 @@ def document_sizes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
 
 
-@sparing("_id", "_hash", "_times", "_row", "_copy")
+@sparing("_id", "_times", "_row", "_copy")
 def mix_sources(docs: DataFrame, weights: list[float], share: float, most: float = 2.0, seed: int = 0) -> DataFrame:
     """The mixed corpus: rows of ``docs`` (``doc_id``, ``text``, ``source`` and others), each as often as taken.
 
@@ -138,7 +138,8 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float, most: float
     copies, and come out with the other columns of one of them.
     """
     taken = copies_by_document(document_sizes(docs), weights, share, most, seed)
-    times = taken.groupBy(F.col("doc_id").alias("_id"), F.col("row_hash").alias("_hash")).agg(F.sum("copies").cast("int").alias("_times"))
-    keyed = docs.withColumn("_row", F.xxhash64("text")).dropDuplicates(["doc_id", "_row"])
-    joined = keyed.join(times.filter("_times > 0"), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_row") == F.col("_hash")))
+    # Structs of two null ids are equal, so the join takes the keys that the rows are already dealt by, and texts move once.
+    times = taken.groupBy(F.struct("doc_id").alias("_id"), F.col("row_hash").alias("_row")).agg(F.sum("copies").cast("int").alias("_times"))
+    keyed = docs.withColumns({"_id": F.struct("doc_id"), "_row": F.xxhash64("text")}).dropDuplicates(["_id", "_row"])
+    joined = keyed.join(times.filter("_times > 0"), ["_id", "_row"])
     return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns)

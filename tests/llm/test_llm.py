@@ -1,8 +1,11 @@
 """The training-data operators against plain restatements, on small rows made up for these tests."""
 
 import collections
+import contextlib
 import hashlib
+import io
 import os
+import re
 
 import numpy as np
 import pytest
@@ -316,3 +319,23 @@ def test_vectors_in_several_cells_equal_brute_force(spark, monkeypatch):
         least = spread
     assert [got[i].n_links for i in range(360)] == (linked.sum(axis=1) - 1).tolist()
     assert [got[i].component_id for i in range(360)] == least.tolist()
+
+
+def test_mixing_sources_moves_texts_once(spark):
+    rows = [(None, "a b", "x"), (None, None, "x"), (1, "a b", None), (1, "a b", None), (1, "c", "x")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        mixed = source_mix.mix_sources(docs, [1.0], 2.0)
+        plan = io.StringIO()
+        with contextlib.redirect_stdout(plan):
+            mixed.explain("formatted")
+        found = collections.Counter(map(tuple, mixed.collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan.getvalue())
+    # Rows that lose their copies carry their text as the first one of its group.
+    assert sum("text#" in columns or "first#" in columns for columns in moved) == 1
+    # Rows without words count nothing and are rounded by themselves.
+    assert {row: n for row, n in found.items() if row[1]} == {(None, "a b", "x"): 2, (1, "a b", None): 4, (1, "c", "x"): 2}
