@@ -111,8 +111,8 @@ def _sketch_rows(docs: DataFrame, words: int) -> DataFrame:
     ))
 
 
-def _full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """``doc_id`` and the whole set ``shingles`` of the documents in ``wanted``."""
+def _full_sets(docs: DataFrame, words: int) -> DataFrame:
+    """``doc_id`` and the whole set ``shingles`` of all documents."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def full(batches: Iterator[Columns]) -> Iterator[Columns]:
@@ -122,13 +122,12 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
                 known.clear()
             yield {"doc_id": batch["doc_id"], "shingles": [shingle_set(t, words, known).tobytes() for t in batch["text"]]}
 
-    needed = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
-    return materialize(map_columns(needed, full, f"doc_id {id_type}, shingles binary"), "shingles")
+    return materialize(map_columns(docs, full, f"doc_id {id_type}, shingles binary"), "shingles")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose full sets are similar enough."""
-    id_type = docs.schema["doc_id"].dataType.simpleString()
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose full ``sets`` are similar enough."""
+    id_type = sets.schema["doc_id"].dataType.simpleString()
 
     def compare(batches: Iterator[Columns]) -> Iterator[Columns]:
         for batch in batches:
@@ -139,7 +138,6 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> D
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield {k: [v for v, good in zip(batch[k], keep, strict=True) if good] for k in ("a", "b")}
 
-    sets = _full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), words)
     first = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("first"))
     second = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("second"))
     return map_columns(pairs.join(first, "a").join(second, "b"), compare, f"a {id_type}, b {id_type}")
@@ -259,7 +257,9 @@ def near_duplicate_groups(
     shared = materialize(buckets.join(leaders, ["band", "key"]), "buckets")
     met = shared.filter("a <> doc_id").select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
     unique = texts.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text"))
-    links = materialize(_confirmed(met, unique, words, percent), "links")
+    # All later comparisons read these sets, so the texts are moved once.
+    sets = _full_sets(unique, words)
+    links = materialize(_confirmed(met, sets, percent), "links")
     groups = connected_components(links)
     # Second pass: documents of one bucket that are still in different groups.
     placed = shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
@@ -281,10 +281,10 @@ def near_duplicate_groups(
     stars = crowded.join(hubs, ["band", "key"]).select(F.col("hub.doc_id").alias("hub"), "doc_id", "component").distinct()
     stars = materialize(stars, "stars")
     if not stars.isEmpty():
-        rest = rest.unionByName(star_candidates(stars, _full_sets(unique, stars, words), percent)).distinct()
+        rest = rest.unionByName(star_candidates(stars, sets, percent)).distinct()
     rest = materialize(rest.join(met, ["a", "b"], "left_anti"), "rest")
     if not rest.isEmpty():
-        groups = connected_components(links.unionByName(_confirmed(rest, unique, words, percent)))
+        groups = connected_components(links.unionByName(_confirmed(rest, sets, percent)))
     of_class = classes.withColumnRenamed("doc_id", "least_id").join(
         groups.withColumnRenamed("node", "least_id"), "least_id", "left"
     ).select("set_hash", F.coalesce("component", "least_id").alias("component_id"))

@@ -151,6 +151,15 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, make, crowded):
         (len(s), g, g == i) for i, (s, g) in enumerate(zip(sets, group, strict=True))]
 
 
+def test_near_duplicates_make_full_sets_once(spark, monkeypatch):
+    written, write = [], minhash.materialize
+    monkeypatch.setattr(minhash, "materialize", lambda rows, name: written.append(name) or write(rows, name))
+    monkeypatch.setattr(minhash, "CROWDED", 2)
+    texts = list(enumerate(copies_of_one_text(np.random.default_rng(3))))
+    minhash.near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string"), words=4)
+    assert written.count("stars") == written.count("shingles") == 1
+
+
 def test_star_candidates_connect_all_linked_documents(spark):
     """Without the leaders' pass before it: every link found by comparing all pairs lies within one group."""
     texts = list(copies_of_one_text(np.random.default_rng(5)))
