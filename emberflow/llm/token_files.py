@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberflow.llm.batches import Columns, by_column, map_columns
-from emberflow.llm.bpe_words import WordEncoder
+from emberflow.llm.bpe_words import shared_encoder
 from emberflow.llm.id_coder import BLOCK_IDS, decode_block, encode_block
 
 RUN_IDS = 4 * BLOCK_IDS
@@ -45,7 +45,7 @@ def write_token_files(
     )
 
     def pack(batches: Iterator[Columns]) -> Iterator[Columns]:
-        encoder = WordEncoder(tokenizer_file)
+        encoder = shared_encoder(tokenizer_file)
         if encoder.dtype != np.dtype("<u2"):
             raise ValueError("token files hold ids below 65,536 only")
         end = np.array([end_id], "<u2").tobytes()

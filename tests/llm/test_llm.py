@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from emberflow.llm import (
-    bpe_table, gram_table, id_coder, language_id, line_dedup, minhash, ppm, prefix_hash, quality_rules, source_mix,
+    bpe_table, bpe_words, gram_table, id_coder, language_id, line_dedup, minhash, ppm, prefix_hash, quality_rules, source_mix,
     token_files, vector_join,
 )
 
@@ -76,6 +76,23 @@ def test_word_table_encodes_and_decodes_like_the_tokenizer(docs):
     assert bpe_table.encode_texts(docs.limit(0), path).count() == 0
 
 
+class KnowsNothing:
+    def encode_batch_fast(self, texts, add_special_tokens):
+        assert not texts
+        return []
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_later_tasks_know_encoded_words(monkeypatch, name):
+    path, tokenizer = vocabulary(name)
+    words = [*{w for _, t in in_order() for w in bpe_table._WORDS.findall(t)}, *(f" word{i}," for i in range(2500)), "", "\x00", "e\u0301"]
+    encoder = bpe_words.shared_encoder(path)
+    expected = [np.array(tokenizer.encode(w, add_special_tokens=False).ids, "<u2").tobytes() for w in words]
+    assert encoder.encode(words) == expected
+    monkeypatch.setattr(encoder, "tokenizer", KnowsNothing())
+    assert bpe_words.shared_encoder(path).encode(words) == expected
+
+
 def test_prefix_hashes_compare_spans():
     one, two = prefix_hash.PrefixHashes("abcabcabd"), prefix_hash.PrefixHashes("xabcabX")
     assert one.span(0, 3) == one.span(3, 3) != one.span(6, 3)
