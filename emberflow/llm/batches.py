@@ -17,13 +17,15 @@ from pyspark.sql.types import StructType
 Columns = dict[str, list]
 
 
-def map_columns(rows: DataFrame, function: Callable[[Iterator[Columns]], Iterator[Columns]], schema: str) -> DataFrame:
-    """``rows.mapInArrow`` for a function from batches of column lists to batches of columns."""
+def map_columns(
+    rows: DataFrame, function: Callable[[Iterator[Columns]], Iterator[Columns]], schema: str, at_once: int | None = None
+) -> DataFrame:
+    """``rows.mapInArrow`` for a function from batches of column lists to batches of columns, of ``at_once`` rows at most if given."""
     struct = StructType.fromDDL(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrow = to_arrow_schema(struct)
-        for columns in function(b.to_pydict() for b in batches):
+        for columns in function(part.to_pydict() for b in batches for part in _parts(b, at_once)):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(columns[f.name], f.type) for f in arrow], schema=arrow
             )
@@ -31,6 +33,10 @@ def map_columns(rows: DataFrame, function: Callable[[Iterator[Columns]], Iterato
     return rows.mapInArrow(run, struct)
 
 
+def _parts(batch: pa.RecordBatch, at_once: int | None) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(i, at_once) for i in range(0, len(batch), at_once)) if at_once else iter([batch])
+
+
 def sparing(*names: str) -> Callable:
     """For operators that add columns of these names while they work: the input's own such columns pass through unchanged."""
 

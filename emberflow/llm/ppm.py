@@ -9,28 +9,34 @@ Every continuation counts, however rare, so the counts grow with the corpus and
 depends only on itself and the five bytes before it. Each slice of documents therefore lists its distinct runs of six bytes, and
 all runs get their probability at once, from short contexts to long ones. A context has at most 256 continuations, so no key is
 frequent. The probabilities then return to their slices, where each document's are summed over its whole text.
+
+Between slices and counts, words and runs travel packed, one row for each slice and bucket of keys: a row for each would
+take several times the disk that the texts do.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberflow.llm.batches import Columns, Numbers, map_columns
+from emberflow.llm.batches import Columns, Numbers, by_column, map_columns
 from emberflow.llm.gram_table import GramTable
 from emberflow.sources.tables import materialize
 
 ORDER = 5
 END = b"\n"
-_CHUNK = 1 << 22
+_CHUNK = 1 << 20
+_TEXTS = 125
 _SLICE_BYTES = 24_000_000
+_MERGED_AT = 1 << 19
 
 
 def _pieces(texts: list[bytes]) -> Iterator[tuple[list[int], list[bytes]]]:
@@ -69,12 +75,37 @@ def _joined(words: list[bytes]) -> bytes:
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """Word numbers as all their first bytes, all their second ones and so on, compressed."""
-    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    """Numbers as all their first bytes, all their second ones and so on, compressed."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
+
+
+def _unpacked(data: bytes, kind: str = "<u8") -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Ascending keys by the gaps between them."""
+    return _packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data), dtype=np.uint64)
+
+
+def _dealt(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``keys`` by bucket, ascending within each, and where each bucket ends. Grams with the same context share one."""
+    bucket = (keys >> np.uint64(8)) % np.uint64(buckets)
+    return np.lexsort((keys, bucket)), np.cumsum(np.bincount(bucket.astype(np.int64), minlength=buckets))
+
 
+def _word_keys(words: Iterable[bytes]) -> np.ndarray:
+    return np.array([xxhash.xxh3_64_intdigest(w) for w in words], np.uint64)
 
-def _unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+
+def _total(keys: list[bytes], uses: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys of one bucket's rows, how often each is used in all of them, and each row's keys' places among them, end to end."""
+    distinct, place = np.unique(np.concatenate([_unpacked_keys(k) for k in keys]), return_inverse=True)
+    return distinct, np.bincount(place, np.concatenate([_unpacked(n) for n in uses])).astype(np.uint64), place
 
 
 def _distinct(texts: list[bytes], trains: list[bool]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -85,6 +116,12 @@ def _distinct(texts: list[bytes], trains: list[bool]) -> Iterator[tuple[np.ndarr
             yield grams, n * counts
 
 
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct grams of all parts, and how often each occurs in them together."""
+    distinct, place = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
+    return distinct, np.bincount(place, np.concatenate([n for _, n in parts])).astype(np.int64)
+
+
 def log10_probabilities(grams: DataFrame) -> DataFrame:
     """``gram`` and ``log_p``: log10 probability of the last byte of each packed gram of ``ORDER`` + 1 bytes, given the others.
 
@@ -135,70 +172,90 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
         F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"),
     )
 
-    def cut(batches: Iterator[Columns]) -> Iterator[Columns]:
-        """Rows of documents, with words as numbers, and one row per slice with its distinct words and grams."""
-        slice_no, numbers, known, grams, size = TaskContext.get().partitionId() << 24, Numbers(), [], [], 0
+    # As many as there are shuffle partitions, so that a bucket needn't grow with the corpus; odd, so that all bytes of a gram count.
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) | 1
 
-        def slice_row() -> Columns:
-            hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in numbers], np.uint64).view(np.int64)
-            counts = np.bincount(np.concatenate([*known, np.zeros(0, np.int64)]), minlength=len(numbers))
-            distinct, place = np.unique(np.concatenate([g for g, _ in grams]), return_inverse=True)
-            uses = np.bincount(place, np.concatenate([n for _, n in grams])).astype(np.int64)
-            own = [[slice_no], [hashes], [counts], [b" ".join(numbers)], [distinct.astype(np.int64)], [uses]]
-            return dict(zip(columns, own, strict=False)) | {c: [None] for c in columns[6:]}
+    def cut(batches: Iterator[Columns]) -> Iterator[Columns]:
+        """Documents with words as numbers, and for each slice its distinct words, and the keys of its words and grams by bucket."""
+        slice_no, numbers, uses, grams, size = TaskContext.get().partitionId() << 24, Numbers(), np.zeros(0, np.int64), [], 0
+
+        def slice_rows() -> Columns:
+            rows = [(slice_no, "spelled", None, None, None, zstandard.compress(b" ".join(numbers), 1), None)]
+            for kind, keys, n in (("words", _word_keys(numbers), uses), ("grams", *_merged(grams))):
+                order, ends = _dealt(keys, buckets)
+                for bucket, (begin, end) in enumerate(zip([0, *ends], ends, strict=False)):
+                    if end > begin:
+                        own = order[begin:end]
+                        rows.append((slice_no, kind, bucket, None, None, _packed_keys(keys[own]), _packed(n[own].astype("<u8"))))
+            return by_column(columns, rows)
 
         for batch in batches:
-            for begin in range(0, len(batch["text"]), 250):
-                end = begin + 250
-                tokens, trains = [[*_normal(t), END] for t in batch["text"][begin:end]], batch["training"][begin:end]
-                grams += _distinct([_joined(t) for t in tokens], trains)
-                coded = []
-                for words, counts in zip(tokens, trains, strict=True):
-                    coded.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
-                    size += sum(map(len, words))
-                    if counts:
-                        known.append(coded[-1])
-                n = len(coded)
-                yield {c: [None] * n for c in columns[1:6]} | {
-                    "slice": [slice_no] * n, "doc_id": batch["doc_id"][begin:end], "training": trains,
-                    "tokens": [_packed(c) for c in coded],
-                }
-                if size >= _SLICE_BYTES:
-                    yield slice_row()
-                    slice_no, numbers, known, grams, size = slice_no + 1, Numbers(), [], [], 0
+            tokens, trains = [[*_normal(t), END] for t in batch["text"]], batch["training"]
+            grams += _distinct([_joined(t) for t in tokens], trains)
+            if sum(len(g) for g, _ in grams[1:]) > max(_MERGED_AT, len(grams[0][0])):
+                grams = [_merged(grams)]  # else a slice would hold most grams many times
+            coded = []
+            for words in tokens:
+                coded.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
+                size += sum(map(len, words))
+            known = [own for own, counts in zip(coded, trains, strict=True) if counts]
+            before, uses = uses, np.bincount(np.concatenate([*known, np.zeros(0, np.int64)]), minlength=len(numbers))
+            uses[: len(before)] += before
+            yield by_column(columns, [
+                (slice_no, "text", None, doc_id, counts, _packed(own.astype("<u4")), None)
+                for doc_id, counts, own in zip(batch["doc_id"], trains, coded, strict=True)
+            ])
+            if size >= _SLICE_BYTES:
+                yield slice_rows()
+                slice_no, numbers, uses, grams, size = slice_no + 1, Numbers(), np.zeros(0, np.int64), [], 0
         if numbers:
-            yield slice_row()
+            yield slice_rows()
 
-    document = f"doc_id {id_type}, training boolean, tokens binary"
-    schema = f"slice bigint, words array<bigint>, counts array<bigint>, spelled binary, grams array<bigint>, uses array<bigint>, {document}"
+    schema = f"slice bigint, kind string, bucket int, doc_id {id_type}, training boolean, payload binary, uses binary"
     columns = [c.split()[0] for c in schema.split(", ")]
-    cut_up = materialize(map_columns(rows, cut, schema), "scored-slices")
-    words = cut_up.filter("words is not null").select("slice", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "w"))
-    same = Window.partitionBy("word")
-    counted = materialize(
-        words.select("slice", "place", F.col("w.words").alias("word"), F.col("w.counts").alias("n")).select(
-            "slice", "place", F.sum("n").over(same).alias("n"), (F.row_number().over(same.orderBy("slice")) == 1).alias("first"),
-        ), "word-counts",
-    )
-    distinct = counted.agg(F.count_if(F.col("first") & (F.col("n") > 0))).first()[0]
-    total = counted.filter("first").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    cut_up = materialize(map_columns(rows, cut, schema, at_once=_TEXTS), "scored-slices")
+
+    def count_words(rows: pa.Table) -> pa.Table:
+        """Counts over all slices of one bucket's words, for each slice; the first row also says how many words are known and their sum."""
+        _, n, place = _total(rows["payload"].to_pylist(), rows["uses"].to_pylist())
+        ends = np.cumsum([len(_unpacked(u)) for u in rows["uses"].to_pylist()])
+        rest = [0] * (len(ends) - 1)
+        return pa.table({
+            "slice": rows["slice"], "kind": rows["kind"], "bucket": rows["bucket"],
+            "payload": [_packed(n[p]) for p in np.split(place, ends[:-1])],
+            "known": [int(np.count_nonzero(n)), *rest], "total": [int(n.sum()), *rest],
+        })
+
+    def count_grams(rows: pa.Table) -> pa.Table:
+        grams, n, _ = _total(rows["payload"].to_pylist(), rows["uses"].to_pylist())
+        return pa.table({"gram": grams.astype(np.int64), "n": n.astype(np.int64)})
+
+    def look_up(rows: pa.Table, known: pa.Table) -> pa.Table:
+        """One bucket's grams of each slice, with their probabilities."""
+        table, log_p = GramTable(known["gram"].to_numpy().astype(np.uint64)), known["log_p"].to_numpy()
+        found = [_packed(log_p[table.find(_unpacked_keys(k))]) for k in rows["payload"].to_pylist()]
+        return pa.table({**{c: rows[c] for c in ("slice", "kind", "bucket", "payload")}, "logs": pa.array(found, pa.binary())})
+
+    packed = "slice bigint, kind string, bucket int, payload binary"
+    words, grams = (cut_up.filter(F.col("kind") == kind).select("slice", "kind", "bucket", "payload", "uses") for kind in ("words", "grams"))
+    counted = materialize(words.groupBy("bucket").applyInArrow(count_words, f"{packed}, known bigint, total bigint"), "word-counts")
+    distinct, total = counted.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("known", "total")]).first()
     unit = np.log10(total + 0.1 * (distinct + 1))
-
-    runs = cut_up.filter("words is not null").select("slice", F.explode(F.arrays_zip("grams", "uses")).alias("g")).select(
-        "slice", F.col("g.grams").alias("gram"), F.col("g.uses").alias("n")
-    )
-    logs = log10_probabilities(runs.groupBy("gram").agg(F.sum("n").alias("n")))
-
-    def add_up(rows: pa.Table, probabilities: pa.Table) -> pa.Table:
-        """Scores of one slice's documents, from its word counts, its words and the probabilities of its grams."""
-        table = rows.filter(rows["table"].is_valid())
-        n, words = table["table"].combine_chunks().flatten().to_numpy(), table["spelled"][0].as_py().split(b" ")
+    logs = log10_probabilities(grams.groupBy("bucket").applyInArrow(count_grams, "gram bigint, n bigint"))
+    same_bucket = logs.groupBy((F.shiftright("gram", 8) % buckets).cast("int").alias("bucket"))
+    scored = grams.drop("uses").groupBy("bucket").cogroup(same_bucket).applyInArrow(look_up, f"{packed}, logs binary")
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        """Scores of one slice's documents, from its words, their counts and the probabilities of its grams."""
+        of = {kind: rows.filter(pc.equal(rows["kind"], kind)).sort_by("bucket") for kind in ("spelled", "words", "grams", "text")}
+        words = zstandard.decompress(of["spelled"]["payload"][0].as_py()).split(b" ")
+        n = np.empty(len(words), np.int64)
+        n[_dealt(_word_keys(words), buckets)[0]] = np.concatenate([_unpacked(c) for c in of["words"]["payload"].to_pylist()])
         log_p = np.log10(n + 0.1) - unit
-        found = GramTable(probabilities["gram"].to_numpy().astype(np.uint64))
-        logs, out = probabilities["log_p"].to_numpy(), []
-        texts = rows.filter(rows["table"].is_null()).select(["doc_id", "training", "tokens"])
-        for batch in texts.to_batches(max_chunksize=250):
-            coded = [_unpacked(t) for t in batch["tokens"].to_pylist()]
+        found = GramTable(np.concatenate([_unpacked_keys(k) for k in of["grams"]["payload"].to_pylist()]))
+        logs, out = np.concatenate([_unpacked(p, "<f8") for p in of["grams"]["logs"].to_pylist()]), []
+        for batch in of["text"].select(["doc_id", "training", "payload"]).to_batches(max_chunksize=_TEXTS):
+            coded = [_unpacked(t, "<u4") for t in batch["payload"].to_pylist()]
             scores = np.zeros(len(coded))
             for numbers, pieces in _pieces([_joined([words[i] for i in own.tolist()]) for own in coded]):
                 grams, owner = _grams(pieces)
@@ -210,12 +267,8 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
             }))
         return pa.concat_tables(out)
 
-    in_order = F.transform(F.array_sort(F.collect_list(F.struct("place", "n"))), lambda x: x["n"])
-    tables = counted.groupBy("slice").agg(in_order.alias("table"))
-    spelled = cut_up.filter("words is not null").select("slice", "spelled")
-    texts = cut_up.filter("words is null").select("slice", "doc_id", "training", "tokens")
-    both = tables.join(spelled, "slice").unionByName(texts, allowMissingColumns=True)
-    probabilities = runs.select("slice", "gram").join(logs, "gram")
-    return both.groupBy("slice").cogroup(probabilities.groupBy("slice")).applyInArrow(add_up, (
+    texts = cut_up.filter(F.col("kind").isin("text", "spelled")).drop("uses")
+    parts = texts.unionByName(counted.drop("known", "total"), allowMissingColumns=True).unionByName(scored, allowMissingColumns=True)
+    return parts.groupBy("slice").applyInArrow(add_up, (
         f"doc_id {id_type}, training boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     ))

@@ -274,6 +274,27 @@ def test_scores_of_null_and_seen_texts(spark):
     assert got[4].score > got[3].score
 
 
+def test_word_counts_travel_packed(spark, monkeypatch):
+    # Words made up for this test; each of three slices has a thousand of its own and a thousand that all share.
+    texts = [" ".join([*(f"own{i}x{k}" for k in range(1000)), *(f"shared{k}" for k in range(1000))]) for i in range(3)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3, "doc_id")
+    written = {}
+
+    def spy(rows, name, put=ppm.materialize):
+        written[name] = put(rows, name)
+        return written[name]
+
+    monkeypatch.setattr(ppm, "materialize", spy)
+    got = {r.doc_id: r for r in ppm.score_texts(docs, docs["doc_id"] < 2).collect()}
+    counts = collections.Counter(w for t in texts[:2] for w in [*t.split(), "\n"])
+    unit = np.log10(counts.total() + 0.1 * (len(counts) + 1))
+    for i, text in enumerate(texts):
+        assert got[i].base_score == pytest.approx(sum(np.log10(counts[w] + 0.1) - unit for w in [*text.split(), "\n"]))
+        assert (got[i].n_known, got[i].train_tokens) == (2001 if i < 2 else 1001, 4002)
+    # A row for each slice and bucket, not for each of the 6,000 words.
+    assert written["word-counts"].count() < 100
+
+
 def test_languages_are_told_apart(spark):
     rows = [(i, t, x) for i, (t, x) in enumerate([("the house and the tree", "en"), ("das haus und der baum", "de")] * 10)]
     docs = spark.createDataFrame([*rows, (90, None, "en"), (91, "12 !", None), (92, "und das", None)], "doc_id long, text string, lang string")
